@@ -73,13 +73,13 @@ class StoredTable:
         except AnalysisException:
             return None
 
-    def current(self) -> tuple[int, str, str] | None:
-        """(version, folder, schema) of the latest commit, or None before the first."""
+    def current(self) -> tuple[int, list[str], str] | None:
+        """(version, data folders, schema) of the latest commit, or None before the first."""
         log = self._log()
         if log is None:
             return None
-        row = log.orderBy(F.col("version").desc()).select("version", "folder", "schema").first()
-        return None if row is None else (row["version"], row["folder"], row["schema"])
+        row = log.orderBy(F.col("version").desc()).select("version", "folders", "schema").first()
+        return None if row is None else (row["version"], json.loads(row["folders"]), row["schema"])
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -97,11 +97,17 @@ class StoredTable:
         head = self.current()
         if head is None:
             raise FileNotFoundError(f"no committed version at {self.location}")
-        _, folder, ddl = head
-        return self.spark.read.schema(StructType.fromJson(json.loads(ddl))).parquet(folder)
+        _, folders, ddl = head
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(ddl)))
+        if self.partition_by:
+            reader = reader.option("basePath", folders[0]) if len(folders) == 1 else reader
+        return reader.parquet(*folders)
 
-    def commit(self, df: DataFrame, codec: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version, then make it current; returns the stored rows."""
+    def data_folders(self) -> list[str]:
+        head = self.current()
+        return [] if head is None else head[1]
+
+    def _write(self, df: DataFrame, codec: str | None) -> tuple[DataFrame, str, int, list[str]]:
         if self.schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         head = self.current()
@@ -113,11 +119,30 @@ class StoredTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(folder)
+        return df, folder, version, [] if head is None else head[1]
+
+    def _record(self, version: int, folders: list[str], schema: StructType) -> None:
         record = self.spark.createDataFrame(
-            [(version, folder, df.schema.json(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version INT, folder STRING, schema STRING, committed_at TIMESTAMP_NTZ",
+            [(version, json.dumps(folders), schema.json(),
+              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            "version INT, folders STRING, schema STRING, committed_at TIMESTAMP_NTZ",
         )
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def commit(self, df: DataFrame, codec: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version that replaces the table; returns the stored rows."""
+        df, folder, version, _ = self._write(df, codec)
+        self._record(version, [folder], df.schema)
+        return self.read()
+
+    def append(self, df: DataFrame, codec: str | None = None) -> DataFrame:
+        """Add ``df``'s rows as a new version that keeps every earlier row.
+
+        Only the new rows are written; the version lists the earlier data folders plus
+        the new one, so an append costs the batch, not the table.
+        """
+        df, folder, version, earlier = self._write(df, codec)
+        self._record(version, [*earlier, folder], df.schema)
         return self.read()
 
     def view(self, name: str) -> DataFrame:
@@ -125,4 +150,3 @@ class StoredTable:
         df = self.read()
         df.createOrReplaceTempView(name)
         return df
-
