@@ -22,20 +22,25 @@ CONTROL_TOTALS = (
 )
 
 
-def control_total_columns() -> list[Column]:
+def control_total_columns(where: Column | None = None, suffix: str = "") -> list[Column]:
     """The six load control totals of the order fact, as aggregate columns.
 
     Conditional counts are sums, so over no rows they are null while the row count
-    and the distinct count are 0.
+    and the distinct count are 0. With ``where`` every total only sees matching
+    rows, so totals of several days come from one pass.
     """
+    def only(c: Column) -> Column:
+        return c if where is None else F.when(where, c)
+
+    picked = F.col("picked_date").isNotNull()
+    same_day = F.col("picked_date").isNull() | (F.col("picked_date") != F.col("order_date"))
     return [
-        F.count(F.lit(1)).alias("row_count"),
-        count_when(F.col("picked_date").isNotNull()).cast("long").alias("picked_rows"),
-        F.count_distinct("salesperson_key").alias("distinct_salespeople"),
-        F.sum("quantity").cast("long").alias("quantity_total"),
-        F.sum("total_excluding_tax").cast(DecimalType(28, 2)).alias("total_excluding_tax"),
-        count_when(F.col("picked_date").isNull() | (F.col("picked_date") != F.col("order_date")))
-        .cast("long").alias("rows_not_picked_same_day"),
+        F.count(only(F.lit(1))).alias(f"row_count{suffix}"),
+        F.sum(only(F.when(picked, 1).otherwise(0))).cast("long").alias(f"picked_rows{suffix}"),
+        F.count_distinct(only(F.col("salesperson_key"))).alias(f"distinct_salespeople{suffix}"),
+        F.sum(only(F.col("quantity"))).cast("long").alias(f"quantity_total{suffix}"),
+        F.sum(only(F.col("total_excluding_tax"))).cast(DecimalType(28, 2)).alias(f"total_excluding_tax{suffix}"),
+        F.sum(only(F.when(same_day, 1).otherwise(0))).cast("long").alias(f"rows_not_picked_same_day{suffix}"),
     ]
 
 
@@ -49,26 +54,25 @@ def daily_control_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_date").agg(*control_total_columns())
 
 
-def drift_columns(cur: str = "c", base: str = "b") -> list[Column]:
+def drift_columns(cur: str = "c_", base: str = "b_") -> list[Column]:
     """Difference and percent difference of each control total, current against baseline."""
     out = []
     for m in CONTROL_TOTALS:
-        c, b = F.col(f"{cur}.{m}"), F.col(f"{base}.{m}")
-        delta = c - b
-        if m == "total_excluding_tax":
-            delta = delta.cast(DecimalType(29, 2))
-        else:
-            delta = delta.cast("long")
+        c, b = F.col(f"{cur}{m}"), F.col(f"{base}{m}")
+        delta = (c - b).cast(DecimalType(29, 2) if m == "total_excluding_tax" else "long")
         out.append(delta.alias(f"{m}_delta"))
         out.append(percent_drift(c, b).cast(DecimalType(38, 6)).alias(f"{m}_percent_delta"))
     return out
 
 
 def validate_drift(fact: DataFrame, day: Column, baseline: Column) -> DataFrame:
-    """One row comparing a day's control totals with a baseline day's."""
-    cur = validate_day(fact, day).alias("c")
-    base = validate_day(fact, baseline).alias("b")
-    return cur.crossJoin(base).select(*drift_columns())
+    """One row comparing a day's control totals with a baseline day's, from one scan of both days."""
+    both = fact.where(F.col("order_date").isin(day, baseline))
+    totals = both.agg(*control_total_columns(F.col("order_date") == day),
+                      *control_total_columns(F.col("order_date") == baseline, "_base"))
+    renamed = totals.select(*[F.col(m).alias(f"c_{m}") for m in CONTROL_TOTALS],
+                            *[F.col(f"{m}_base").alias(f"b_{m}") for m in CONTROL_TOTALS])
+    return renamed.select(*drift_columns())
 
 
 def daily_drift(fact: DataFrame, lag_days: int = 7) -> DataFrame:
@@ -90,13 +94,7 @@ def daily_drift(fact: DataFrame, lag_days: int = 7) -> DataFrame:
         *[(F.coalesce(F.col(f"b.{m}"), F.lit(0).cast("long")) if m in ("row_count", "distinct_salespeople")
            else F.col(f"b.{m}")).alias(f"b_{m}") for m in CONTROL_TOTALS],
     )
-    cols = []
-    for m in CONTROL_TOTALS:
-        c, b = F.col(f"c_{m}"), F.col(f"b_{m}")
-        delta = (c - b).cast(DecimalType(29, 2) if m == "total_excluding_tax" else "long")
-        cols += [delta.alias(f"{m}_delta"),
-                 percent_drift(c, b).cast(DecimalType(38, 6)).alias(f"{m}_percent_delta")]
-    return filled.select("order_date", *cols)
+    return filled.select("order_date", *drift_columns())
 
 
 def profile_lengths(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,13 +12,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.functions import date_lit, is_current, ts_lit
 from martkit.operators.changes import (assign_keys, delete_where, insert_rows, latest_versions,
                                        update_keys)
 from martkit.session import run_folder
 from martkit.sources.store import ConstraintError, StoredTable
-from martkit.sources.tables import SCHEMAS, Warehouse
+from martkit.sources.tables import Warehouse, schema_of
 
 ORDER_KEY = ("order_id",)
 
@@ -28,9 +29,16 @@ def current_orders(headers: DataFrame) -> DataFrame:
     return latest_versions(headers, "order_id", "last_edited_when")
 
 
-def current_orders_table(spark: SparkSession, location: str) -> StoredTable:
-    """The stored current-orders table, keyed by order id, with the header columns."""
-    return StoredTable(spark, location, SCHEMAS["order_headers"], key=ORDER_KEY)
+def current_orders_table(spark: SparkSession, location: str,
+                         columns: Sequence[str] | None = None) -> StoredTable:
+    """The stored current-orders table, keyed by order id, with the header columns.
+
+    ``columns`` narrows it, for instance to the extract columns a pull carries.
+    """
+    schema = schema_of("order_headers")
+    if columns is not None:
+        schema = StructType([schema[c] for c in columns])
+    return StoredTable(spark, location, schema, key=ORDER_KEY)
 
 
 def merge_batches(table: StoredTable, batches: Iterable[DataFrame]) -> DataFrame:
