@@ -78,20 +78,27 @@ def validate_drift(fact: DataFrame, day: Column, baseline: Column) -> DataFrame:
 def daily_drift(fact: DataFrame, lag_days: int = 7) -> DataFrame:
     """Drift of every order date's control totals against the date ``lag_days`` earlier.
 
-    The daily totals are joined to themselves shifted by the lag (Spark reuses the one
-    aggregate exchange for both sides); a baseline date without rows gets the totals
-    of an empty day (counts 0, sums null).
+    The fact is aggregated once per order date. Each daily row is then emitted
+    twice, as the current totals of its own date and as the baseline of the date
+    ``lag_days`` later, and the two roles are gathered per date by one small
+    grouping, so there is no self-join and a single scan of the fact. A baseline
+    date without rows gets the totals of an empty day (counts 0, sums null).
     """
     daily = daily_control_totals(fact)
-    base = daily.select(
-        F.date_add("order_date", lag_days).alias("order_date"),
-        *[F.col(m) for m in CONTROL_TOTALS],
-    )
-    joined = daily.alias("c").join(base.alias("b"), "order_date", "left")
-    filled = joined.select(
+    totals = F.struct(*[F.col(m) for m in CONTROL_TOTALS])
+    roles = daily.select(F.explode(F.array(
+        F.struct(F.col("order_date").alias("d"), F.lit(True).alias("cur"), totals.alias("t")),
+        F.struct(F.date_add("order_date", lag_days).alias("d"), F.lit(False).alias("cur"), totals.alias("t")),
+    )).alias("r")).select("r.*")
+    gathered = roles.groupBy(F.col("d").alias("order_date")).agg(
+        F.max(F.when(F.col("cur"), F.col("t"))).alias("c"),
+        F.max(F.when(~F.col("cur"), F.col("t"))).alias("b"),
+    ).where(F.col("c").isNotNull())
+    zero_when_absent = ("row_count", "distinct_salespeople")
+    filled = gathered.select(
         "order_date",
         *[F.col(f"c.{m}").alias(f"c_{m}") for m in CONTROL_TOTALS],
-        *[(F.coalesce(F.col(f"b.{m}"), F.lit(0).cast("long")) if m in ("row_count", "distinct_salespeople")
+        *[(F.coalesce(F.col(f"b.{m}"), F.lit(0).cast("long")) if m in zero_when_absent
            else F.col(f"b.{m}")).alias(f"b_{m}") for m in CONTROL_TOTALS],
     )
     return filled.select("order_date", *drift_columns())

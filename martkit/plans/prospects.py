@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, ShortType, StringType, StructField, StructType
 
 from martkit.functions import text_length
 from martkit.operators import quality
@@ -19,10 +19,11 @@ from martkit.sources.remote import FileSource, Source
 from martkit.sources.store import ConstraintError, StoredTable, stage
 from martkit.sources.tables import Warehouse
 
-PROSPECT_TARGET = StructType.fromDDL(
-    "id INT, name STRING, address STRING, zip_code STRING, phone STRING, city STRING, "
-    "country STRING, notes STRING, sid SMALLINT"
-)
+PROSPECT_TARGET = StructType([
+    StructField("id", IntegerType()), StructField("name", StringType()), StructField("address", StringType()),
+    StructField("zip_code", StringType()), StructField("phone", StringType()), StructField("city", StringType()),
+    StructField("country", StringType()), StructField("notes", StringType()), StructField("sid", ShortType()),
+])
 # Character widths of the typed target's text columns.
 PROSPECT_WIDTHS = {"name": 50, "address": 100, "zip_code": 5, "phone": 12, "city": 40, "country": 60,
                    "notes": 10}
