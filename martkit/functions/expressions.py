@@ -37,6 +37,7 @@ __all__ = [
     "parse_mdy",
     "default",
     "strip_suffix",
+    "distinct_estimate",
 ]
 
 # The open end of a current dimension version.
@@ -152,3 +153,14 @@ def percent_drift(current: Column, baseline: Column) -> Column:
     base = half_away(baseline)
     return F.when(current.isNotNull() & baseline.isNotNull() & (base != 0),
                   rounded_ratio(delta * 100, base, 6))
+
+
+def distinct_estimate(col: str | Column, lg_config_k: int = 12) -> Column:
+    """Estimated distinct count from a mergeable HLL sketch (Apache DataSketches).
+
+    While a set is small the sketch keeps its hashed values exactly, so small counts
+    come out exact; at ``lg_config_k=12`` large counts have a relative standard
+    error of about 1.6%. Sketch buffers are partially aggregated per task, so no
+    distinct values are shuffled.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))

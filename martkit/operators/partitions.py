@@ -34,17 +34,19 @@ def partition_number(col: Column, boundaries: Sequence[str]) -> Column:
 
 
 def range_partition(df: DataFrame, target: str, col: str, boundaries: Sequence[str],
-                    files_per_task: int | None = None) -> DataFrame:
+                    files_per_task: int | None = None, tiebreak: Sequence[str] = ("order_key",)) -> DataFrame:
     """Write ``df`` with one storage partition per range partition and read it back.
 
-    Rows are range-partitioned on (partition number, date) before the write, so
-    every task writes a contiguous slice of one or two partitions rather than a
-    file for every partition.
+    Rows are range-partitioned on (partition number, date, key) before the write,
+    so every task writes a contiguous slice of one or two partitions rather than a
+    file for every partition, and a date held by many rows still spreads over
+    several tasks.
     """
     spark = df.sparkSession
     n = files_per_task or int(spark.conf.get("spark.sql.shuffle.partitions"))
     labelled = df.withColumn("partition_number", partition_number(F.col(col), boundaries))
-    ordered = labelled.repartitionByRange(n, "partition_number", col).sortWithinPartitions(col)
+    keys = [col, *[c for c in tiebreak if c in df.columns]]
+    ordered = labelled.repartitionByRange(n, "partition_number", *keys).sortWithinPartitions(*keys)
     ordered.write.mode("errorifexists").partitionBy("partition_number").parquet(target)
     return spark.read.schema(labelled.schema).parquet(target)
 
@@ -79,18 +81,20 @@ class YearlyMembers:
         """Fill every member from ``df`` in one pass; rows outside all members are not written.
 
         Each member's (date, key) pairs are checked unique before anything is written.
+        ``df`` is read twice (check, then write), so it must be a stable table; stage
+        anything computed from a changing source first.
         """
         labelled = df.withColumn("table_year", year_label(F.col(self.col), self.years)).where(
             F.col("table_year").isNotNull())
-        staged = stage(labelled)
-        if check_primary_key(staged, ["table_year", *self.key]).limit(1).count():
+        if check_primary_key(labelled, ["table_year", *self.key]).limit(1).count():
             raise ConstraintError("repeated (date, key) pair within a member")
-        self._write(staged, "errorifexists")
+        self._write(labelled, "errorifexists")
         return self.union()
 
     def _write(self, labelled: DataFrame, mode: str) -> None:
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = labelled.repartitionByRange(n, "table_year", self.col).sortWithinPartitions(self.col)
+        keys = [self.col, *[k for k in self.key if k != self.col]]
+        ordered = labelled.repartitionByRange(n, "table_year", *keys).sortWithinPartitions(*keys)
         ordered.write.mode(mode).partitionBy("table_year").parquet(self.root)
 
     def _member(self, year: int, schema) -> DataFrame | None:
@@ -101,13 +105,20 @@ class YearlyMembers:
         return df.select(F.lit(year).alias("table_year"), *df.columns)
 
     def members(self, years: Sequence[int] | None = None) -> list[DataFrame]:
-        schema = self._schema()
-        out = [self._member(y, schema) for y in (self.years if years is None else years)]
+        """The requested members (all by default); only their folders are listed."""
+        years = list(self.years if years is None else years)
+        schema = self._schema(years)
+        out = [self._member(y, schema) for y in years]
         return [m for m in out if m is not None]
 
-    def _schema(self):
-        probe = self.spark.read.parquet(self.root)
-        return probe.drop("table_year").schema
+    def _schema(self, years: Sequence[int]):
+        """The members' column schema, read from the first requested member that exists."""
+        for y in years:
+            try:
+                return self.spark.read.parquet(self.member_path(y)).schema
+            except AnalysisException:
+                continue
+        raise FileNotFoundError(f"no member table under {self.root} for {list(years)}")
 
     def union(self, years: Sequence[int] | None = None, view: str | None = None) -> DataFrame:
         """The members' union with each row's ``table_year``, optionally as a named view."""
@@ -128,7 +139,7 @@ class YearlyMembers:
         """Rows with ``lo <= date < hi``, reading only the overlapping members."""
         years = self.overlapping(lo, hi)
         if not years:
-            return self.spark.createDataFrame([], self._schema())
+            return self.spark.createDataFrame([], self._schema(self.years))
         rows = self.union(years).where((F.col(self.col) >= date_lit(lo)) & (F.col(self.col) < date_lit(hi)))
         return rows.drop("table_year")
 

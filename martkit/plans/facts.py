@@ -97,3 +97,29 @@ SELECT h.stock_item_key, h.quantity_on_hand, h.bin_location, h.last_stocktake_qu
        i.lineage_key AS item_lineage_key
 FROM stock_holdings h JOIN stock_item_versions i ON h.stock_item_key = i.stock_item_key
 """
+
+
+def below_reorder_level(holdings: DataFrame, items: DataFrame) -> DataFrame:
+    """Stock items whose quantity on hand is below their reorder level, with the shortfall.
+
+    The shortfall is what brings the holding back up to its target level.
+    """
+    low = holdings.where(F.col("quantity_on_hand") < F.col("reorder_level"))
+    named = low.join(items.select("stock_item_key", "stock_item"), "stock_item_key")
+    return named.select("stock_item_key", "stock_item", "quantity_on_hand", "reorder_level", "target_stock_level",
+                        (F.col("target_stock_level") - F.col("quantity_on_hand")).alias("shortfall"))
+
+
+def stock_below_reorder_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Current stock holdings below their reorder level."""
+    w = Warehouse(spark, folder)
+    return below_reorder_level(w.stock_holdings, w.stock_item_versions)
+
+
+# DuckDB: holdings below their reorder level.
+STOCK_BELOW_REORDER_LEVEL_SQL = """
+SELECT h.stock_item_key, i.stock_item, h.quantity_on_hand, h.reorder_level, h.target_stock_level,
+       h.target_stock_level - h.quantity_on_hand AS shortfall
+FROM stock_holdings h JOIN stock_item_versions i ON i.stock_item_key = h.stock_item_key
+WHERE h.quantity_on_hand < h.reorder_level
+"""

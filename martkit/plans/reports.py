@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martkit.functions import date_lit, days_between, trunc_div
+from martkit.functions import date_lit, days_between, distinct_estimate, trunc_div
 from martkit.operators.quality import write_checked
 from martkit.plans.orders import current_orders
 from martkit.session import run_folder
@@ -45,10 +45,9 @@ def order_line_rows(headers: DataFrame, lines: DataFrame, first: str | None = No
     return orders.join(renamed, "order_id")
 
 
-def sales_metric_columns(approx_rsd: float | None = None) -> list[Column]:
+def sales_metric_columns(approx_lg_k: int | None = None) -> list[Column]:
     """Line count, distinct orders, unit price sum (quantity ignored) and line-weighted delivery days."""
-    orders = (F.approx_count_distinct("order_id", approx_rsd) if approx_rsd
-              else F.count_distinct("order_id"))
+    orders = distinct_estimate("order_id", approx_lg_k) if approx_lg_k else F.count_distinct("order_id")
     return [
         F.count(F.lit(1)).alias("line_count"),
         orders.alias("order_count"),
@@ -90,19 +89,20 @@ SCORECARD_EXTRA = ("backorder_lines", "distinct_contacts", "edited_after_deliver
                    "avg_tax_rate", "picked_quantity", "latest_line_edit")
 
 
-def scorecard(rows: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def scorecard(rows: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """The daily sales metrics plus backorders, contacts, late edits, items, tax rate, picks, last edit.
 
     ``edited_after_delivery`` compares the order's edit stamp with midnight starting
     the expected delivery date, so an edit later that day counts. With
-    ``approx_rsd`` the three distinct counts are HyperLogLog++ estimates.
+    ``approx_lg_k`` the three distinct counts are HLL sketch estimates, so no
+    Expand of the rows per distinct column is needed.
     """
     def distinct(c: str) -> Column:
-        return F.approx_count_distinct(c, approx_rsd) if approx_rsd else F.count_distinct(c)
+        return distinct_estimate(c, approx_lg_k) if approx_lg_k else F.count_distinct(c)
 
     keys = ["order_date", "salesperson_id"]
     grouped = rows.groupBy(*keys).agg(
-        *sales_metric_columns(approx_rsd),
+        *sales_metric_columns(approx_lg_k),
         F.count("backorder_id").alias("backorder_lines"),
         distinct("contact_id").alias("distinct_contacts"),
         F.count_if(F.col("last_edited_when") > F.col("expected_delivery_date").cast("timestamp_ntz"))
@@ -122,10 +122,10 @@ def sales_scorecard(spark: SparkSession, folder: str, first: str = "2016-05-01",
     return scorecard(order_line_rows(w.order_headers, w.order_lines, first, last))
 
 
-def sales_scorecard_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def sales_scorecard_approx(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
     """Daily salesperson scorecard over every order date, distinct counts estimated."""
     w = Warehouse(spark, folder)
-    return scorecard(order_line_rows(w.order_headers, w.order_lines), approx_rsd=rsd)
+    return scorecard(order_line_rows(w.order_headers, w.order_lines), approx_lg_k=lg_k)
 
 
 def store_daily_sales(table: StoredTable, rows: DataFrame) -> DataFrame:

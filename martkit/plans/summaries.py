@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructType
 
-from martkit.functions import date_lit, days_between, rounded_mean, text_length, trunc_div
+from martkit.functions import date_lit, days_between, distinct_estimate, rounded_mean, text_length, trunc_div
 from martkit.operators.quality import write_checked
 from martkit.session import run_folder
 from martkit.sources.store import StoredTable
@@ -89,13 +89,13 @@ def finish_monthly(partials: DataFrame, keys=MONTH_KEY) -> DataFrame:
     )
 
 
-def monthly_metrics(joined: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def monthly_metrics(joined: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Monthly metrics over fact rows that already carry their calendar year and month.
 
-    With ``approx_rsd`` the distinct customer count is a HyperLogLog++ estimate with
-    that relative standard deviation, which needs no shuffle of distinct values.
+    With ``approx_lg_k`` the distinct customer count is an HLL sketch estimate of
+    that precision, which needs no shuffle of distinct values.
     """
-    distinct = (F.approx_count_distinct("customer_key", approx_rsd) if approx_rsd
+    distinct = (distinct_estimate("customer_key", approx_lg_k) if approx_lg_k
                 else F.count_distinct("customer_key"))
     partials = joined.groupBy(*MONTH_KEY).agg(*monthly_partial_columns(),
                                               distinct.alias("distinct_customers"))
@@ -109,10 +109,10 @@ def monthly_order_metrics(spark: SparkSession, folder: str, lo: str = "2015-05-0
     return monthly_metrics(fact_with_calendar(w.order_fact, w.calendar_days, lo, hi))
 
 
-def monthly_order_metrics_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def monthly_order_metrics_approx(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
     """Monthly order metrics for every month, with an estimated distinct customer count."""
     w = Warehouse(spark, folder)
-    return monthly_metrics(fact_with_calendar(w.order_fact, w.calendar_days), approx_rsd=rsd)
+    return monthly_metrics(fact_with_calendar(w.order_fact, w.calendar_days), approx_lg_k=lg_k)
 
 
 def monthly_summary_table(spark: SparkSession, location: str) -> StoredTable:

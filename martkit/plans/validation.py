@@ -118,3 +118,47 @@ CHECK_PRIMARY_KEY_SQL = """
 SELECT order_line_id, COUNT(*) AS batch_rows, CAST(0 AS BIGINT) AS existing_rows
 FROM order_lines GROUP BY order_line_id HAVING COUNT(*) > 1
 """
+
+# Columns that identify an order line's content in the fact: everything but the load's
+# own surrogate key and batch.
+LINE_CONTENT = ("city_key", "customer_key", "stock_item_key", "order_date", "picked_date", "salesperson_key",
+                "picker_key", "order_id", "backorder_id", "description", "package", "quantity", "unit_price",
+                "tax_rate", "total_excluding_tax", "tax_amount", "total_including_tax")
+
+
+def reloaded_lines(fact: DataFrame, content=LINE_CONTENT) -> DataFrame:
+    """Fact rows that repeat an earlier-loaded line under a newer order key.
+
+    Rows with the same content (nulls equal) form a group; the smallest order key
+    is the original and every other row is a repeat. The groups are found by an
+    aggregate (one row per repeated content, partially aggregated per task) joined
+    back on the content, so no group is gathered into one task.
+    """
+    keyed = fact.withColumn("__line", F.struct(*content))
+    firsts = (keyed.groupBy("__line")
+              .agg(F.min("order_key").alias("original_order_key"), F.count(F.lit(1)).alias("__copies"))
+              .where(F.col("__copies") > 1).drop("__copies"))
+    originals = keyed.select(F.col("order_key").alias("original_order_key"),
+                             F.col("lineage_key").alias("original_lineage_key"))
+    repeats = keyed.join(firsts, "__line").where(F.col("order_key") != F.col("original_order_key"))
+    return repeats.join(originals, "original_order_key").select(
+        "order_key", "original_order_key", "order_id", "stock_item_key", "order_date", "lineage_key",
+        "original_lineage_key")
+
+
+def reloaded_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines repeated by a re-run load, with the order key and batch they repeat."""
+    return reloaded_lines(Warehouse(spark, folder).order_fact)
+
+
+# DuckDB: fact rows whose content repeats a row with a smaller order key.
+RELOADED_FACT_LINES_SQL = f"""
+WITH k AS (
+    SELECT *, min(order_key) OVER (PARTITION BY {', '.join(LINE_CONTENT)}) AS original_order_key
+    FROM order_fact
+)
+SELECT k.order_key, k.original_order_key, k.order_id, k.stock_item_key, k.order_date, k.lineage_key,
+       o.lineage_key AS original_lineage_key
+FROM k JOIN order_fact o ON o.order_key = k.original_order_key
+WHERE k.order_key <> k.original_order_key
+"""
