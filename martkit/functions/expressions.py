@@ -38,6 +38,7 @@ __all__ = [
     "default",
     "strip_suffix",
     "distinct_estimate",
+    "edit_stamp",
 ]
 
 # The open end of a current dimension version.
@@ -66,6 +67,11 @@ def ts_lit(value: str | dt.datetime) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def edit_stamp(now: str | dt.datetime | None = None) -> Column:
+    """The edit stamp of changed rows: the given instant, or the session's local time."""
+    return F.localtimestamp() if now is None else ts_lit(now)
+
+
 def parse_mdy(text: Column) -> Column:
     """Month/day/year text such as ``5/7/2016`` read as a date."""
     return F.to_date(text, "M/d/yyyy")

@@ -77,6 +77,33 @@ def update_keys(df: DataFrame, key: str, ids: Iterable | DataFrame, assignments:
     return update_where(df, assignments, F.col(key).isin(ids))
 
 
+def update_from(df: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                check_keys: bool = True) -> DataFrame:
+    """Set ``columns`` from the source row with the same key; unmatched rows keep theirs.
+
+    A matched source null overwrites (a match flag, not the value, decides), and
+    nothing is inserted. A key held by two source rows would make the result
+    depend on which row wins, so ``check_keys`` raises ``ConstraintError`` for it.
+    """
+    keys, columns = list(keys), list(columns)
+    if check_keys and check_primary_key(source, keys).limit(1).count():
+        raise ConstraintError("update source repeats a key")
+    src = source.select(*keys, *[F.col(c).alias(f"__src_{c}") for c in columns], F.lit(True).alias("__matched"))
+    joined = df.join(src, keys, "left")
+    return joined.select(*[
+        F.when(F.col("__matched"), F.col(f"__src_{c}")).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c)
+        if c in columns else F.col(c) for c in df.columns
+    ])
+
+
+def add_columns(df: DataFrame, fields: Mapping) -> DataFrame:
+    """Add nullable columns (name to type) that existing rows hold as null; present ones are kept."""
+    for name, dtype in fields.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(dtype))
+    return df
+
+
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows for which the predicate is not true; unknown keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

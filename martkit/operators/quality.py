@@ -221,3 +221,15 @@ def write_checked(table: StoredTable, df: DataFrame, not_null: Iterable[str] | N
     if problems:
         raise ConstraintError(f"batch rejected for {table.location}: {problems}", problems)
     return table.commit(staged)
+
+
+def store_or_keep(table: StoredTable, write) -> DataFrame:
+    """Run a checked write; when a rule breaks, log it and return the table as it was."""
+    import logging
+
+    try:
+        return write()
+    except ConstraintError as err:
+        logging.getLogger("martkit").warning("%s", err)
+        table.create() if table.schema is not None else None
+        return table.read()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.functions import date_lit, is_current, ts_lit
+from martkit.functions import date_lit, edit_stamp, is_current
 from martkit.operators.changes import (assign_keys, delete_where, insert_rows, latest_versions,
                                        update_keys)
 from martkit.session import run_folder
@@ -63,24 +63,24 @@ def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
     return merge_batches(table, [w.order_headers])
 
 
-def insert_orders(table: StoredTable, batch: DataFrame, now: dt.datetime | str) -> DataFrame:
+def insert_orders(table: StoredTable, batch: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """Add new orders stamped ``last_edited_when = now``; a known or repeated id rejects the batch.
 
     On rejection ``ConstraintError`` is raised and the stored table is unchanged.
     """
     current = table.read()
-    added = insert_rows(current, batch, list(ORDER_KEY), {"last_edited_when": ts_lit(now)})
+    added = insert_rows(current, batch, list(ORDER_KEY), {"last_edited_when": edit_stamp(now)})
     return table.commit(added)
 
 
 def update_orders(current: DataFrame, ids: Iterable | DataFrame, instructions: str, comment: str,
-                  now: dt.datetime | str, editor: int = 3) -> DataFrame:
+                  now: dt.datetime | str | None = None, editor: int = 3) -> DataFrame:
     """Set delivery instructions, internal comments, editor and edit stamp on the chosen orders."""
     return update_keys(current, "order_id", ids, {
         "delivery_instructions": F.lit(instructions),
         "internal_comments": F.lit(comment),
         "last_edited_by": F.lit(editor),
-        "last_edited_when": ts_lit(now),
+        "last_edited_when": edit_stamp(now),
     })
 
 

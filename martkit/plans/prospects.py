@@ -16,7 +16,7 @@ from martkit.functions import text_length
 from martkit.operators import quality
 from martkit.session import run_folder
 from martkit.sources.remote import FileSource, Source
-from martkit.sources.store import ConstraintError, StoredTable, stage
+from martkit.sources.store import StoredTable, stage
 from martkit.sources.tables import Warehouse
 
 PROSPECT_TARGET = StructType([
@@ -92,11 +92,15 @@ def quarantine_prospects(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(prospects, target, rejects)
 
 
-def load_typed(df: DataFrame, target: StoredTable) -> DataFrame:
+def load_typed(df: DataFrame, target: StoredTable, renames: dict[str, str] | None = None) -> DataFrame:
     """Check the whole batch, then write it to the typed target, or write nothing.
 
-    Raises ``ConstraintError`` naming the broken rules when any row fails.
+    ``renames`` maps source column names to target names (a source may spell a
+    column differently). Raises ``ConstraintError`` naming the broken rules when
+    any row fails.
     """
+    for src, dst in (renames or {}).items():
+        df = df.withColumnRenamed(src, dst)
     target.create()
     return quality.write_checked(target, df, widths=PROSPECT_WIDTHS)
 
@@ -105,10 +109,7 @@ def load_prospects_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the prospect list in its typed table; a failed check leaves the table as it was."""
     prospects = Warehouse(spark, folder).prospect_list
     target = StoredTable(spark, run_folder(spark, "prospects_typed"), PROSPECT_TARGET, key=("id",))
-    try:
-        return load_typed(prospects, target)
-    except ConstraintError:
-        return target.read()
+    return quality.store_or_keep(target, lambda: load_typed(prospects, target))
 
 
 # DuckDB: longest value per prospect column.

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from martkit.functions import date_lit, days_between, distinct_estimate, trunc_div
-from martkit.operators.quality import write_checked
+from martkit.operators.quality import store_or_keep, write_checked
 from martkit.plans.orders import current_orders
 from martkit.session import run_folder
-from martkit.sources.store import ConstraintError, StoredTable
+from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
 LINE_COLUMNS = ("order_line_id", "stock_item_id", "description", "package_type", "quantity", "unit_price",
@@ -144,10 +144,7 @@ def materialize_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     table = StoredTable(spark, run_folder(spark, "daily_sales"), DAILY_SALES_SCHEMA,
                         key=("order_date", "salesperson_id"))
-    try:
-        return store_daily_sales(table, order_line_rows(w.order_headers, w.order_lines))
-    except ConstraintError:
-        return table.read()
+    return store_or_keep(table, lambda: store_daily_sales(table, order_line_rows(w.order_headers, w.order_lines)))
 
 
 def month_sales(fact: DataFrame, current: tuple[str, str], previous: tuple[str, str]) -> DataFrame:

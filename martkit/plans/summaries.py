@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructType
 
 from martkit.functions import date_lit, days_between, distinct_estimate, rounded_mean, text_length, trunc_div
-from martkit.operators.quality import write_checked
+from martkit.operators.changes import add_columns, update_from
+from martkit.operators.quality import store_or_keep, write_checked
 from martkit.session import run_folder
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
@@ -134,10 +135,14 @@ def store_monthly_metrics(spark: SparkSession, fact: DataFrame, calendar: DataFr
 
 
 def materialize_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the all-history monthly metrics in a keyed summary table and read it back."""
+    """Store the all-history monthly metrics in a keyed summary table and read it back.
+
+    A batch that breaks a rule is not written; the table is then read as it was.
+    """
     w = Warehouse(spark, folder)
-    return store_monthly_metrics(spark, w.order_fact, w.calendar_days,
-                                 f"{run_folder(spark, 'monthly_summary')}")
+    location = run_folder(spark, "monthly_summary")
+    return store_or_keep(monthly_summary_table(spark, location),
+                         lambda: store_monthly_metrics(spark, w.order_fact, w.calendar_days, location))
 
 
 def backfill_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -147,15 +152,12 @@ def backfill_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) -
     all fact rows and attached by a left join on the month key, so a stored month
     without fact rows keeps nulls and no month is added. The result is a new version.
     """
-    stored = table.read()
-    for name, dtype in BACKFILL_COLUMNS.items():
-        if name not in stored.columns:
-            stored = stored.withColumn(name, F.lit(None).cast(dtype))
+    stored = add_columns(table.read(), BACKFILL_COLUMNS)
     extra = fact_with_calendar(fact, calendar).groupBy(*MONTH_KEY).agg(
         F.count_distinct("picker_key").cast("int").alias("distinct_pickers"),
         F.count_distinct("stock_item_key").cast("int").alias("distinct_items"),
     )
-    updated = update_from(stored, extra, list(MONTH_KEY), list(BACKFILL_COLUMNS))
+    updated = update_from(stored, extra, list(MONTH_KEY), list(BACKFILL_COLUMNS), check_keys=False)
     schema = StructType(list(table.schema.fields)) if table.schema is not None else stored.schema
     for name, dtype in BACKFILL_COLUMNS.items():
         if name not in schema.fieldNames():
@@ -165,21 +167,6 @@ def backfill_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) -
                                                       if c not in BACKFILL_COLUMNS])
 
 
-def update_from(df: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Set ``columns`` from the source row with the same key; unmatched rows keep theirs.
-
-    A matched source null overwrites (the match flag, not the value, decides). The
-    source must hold each key at most once, which its grouping here guarantees.
-    """
-    src = source.select(*keys, *[F.col(c).alias(f"__src_{c}") for c in columns],
-                        F.lit(True).alias("__matched"))
-    joined = df.join(src, keys, "left")
-    return joined.select(
-        *[F.when(F.col("__matched"), F.col(f"__src_{c}")).otherwise(F.col(c)).alias(c)
-          if c in columns else F.col(c) for c in df.columns]
-    )
-
-
 def backfill_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly metrics, then backfill distinct pickers and items into them."""
     w = Warehouse(spark, folder)
@@ -269,9 +256,9 @@ def weekly_recap(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     table = StoredTable(spark, run_folder(spark, "weekly_recap"), WEEKLY_RECAP_SCHEMA,
                         key=("report_date",)).create()
-    return write_checked(table, weekly_recap_frame(w.order_fact, w.calendar_days),
-                         not_null=["report_date", "row_count", "distinct_cities", "total_quantity",
-                                   "backordered_rows"])
+    return store_or_keep(table, lambda: write_checked(
+        table, weekly_recap_frame(w.order_fact, w.calendar_days),
+        not_null=["report_date", "row_count", "distinct_cities", "total_quantity", "backordered_rows"]))
 
 
 # DuckDB over the warehouse tables: the monthly metrics for one date range.

@@ -62,6 +62,7 @@ class StoredTable:
         self.schema = _as_schema(schema)
         self.key = tuple(key)
         self.partition_by = tuple(partition_by)
+        self._head: tuple[int, list[str], str] | None = None
 
     @property
     def log_path(self) -> str:
@@ -74,12 +75,18 @@ class StoredTable:
             return None
 
     def current(self) -> tuple[int, list[str], str] | None:
-        """(version, data folders, schema) of the latest commit, or None before the first."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("version", "folders", "schema").first()
-        return None if row is None else (row["version"], json.loads(row["folders"]), row["schema"])
+        """(version, data folders, schema) of the latest commit, or None before the first.
+
+        The log is read once per object; later commits through the same object
+        update the remembered head (one writer per table).
+        """
+        if self._head is None:
+            log = self._log()
+            row = None if log is None else (
+                log.orderBy(F.col("version").desc()).select("version", "folders", "schema").first())
+            if row is not None:
+                self._head = (row["version"], json.loads(row["folders"]), row["schema"])
+        return self._head
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -107,9 +114,19 @@ class StoredTable:
         head = self.current()
         return [] if head is None else head[1]
 
-    def _write(self, df: DataFrame, codec: str | None) -> tuple[DataFrame, str, int, list[str]]:
-        if self.schema is not None:
-            df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+    def align(self, df: DataFrame, by_position: bool = False) -> DataFrame:
+        """``df`` cast to the declared schema, matching columns by name or by position."""
+        if self.schema is None:
+            return df
+        if by_position:
+            if len(df.columns) != len(self.schema):
+                raise ValueError("column count differs from the table's")
+            return df.select([F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, self.schema)])
+        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+
+    def _write(self, df: DataFrame, codec: str | None, by_position: bool = False
+               ) -> tuple[DataFrame, str, int, list[str]]:
+        df = self.align(df, by_position)
         head = self.current()
         version = 1 if head is None else head[0] + 1
         folder = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -128,20 +145,22 @@ class StoredTable:
             "version INT, folders STRING, schema STRING, committed_at TIMESTAMP_NTZ",
         )
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._head = (version, list(folders), schema.json())
 
-    def commit(self, df: DataFrame, codec: str | None = None) -> DataFrame:
+    def commit(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
         """Write ``df`` as a new version that replaces the table; returns the stored rows."""
-        df, folder, version, _ = self._write(df, codec)
+        df, folder, version, _ = self._write(df, codec, by_position)
         self._record(version, [folder], df.schema)
         return self.read()
 
-    def append(self, df: DataFrame, codec: str | None = None) -> DataFrame:
+    def append(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
         """Add ``df``'s rows as a new version that keeps every earlier row.
 
         Only the new rows are written; the version lists the earlier data folders plus
-        the new one, so an append costs the batch, not the table.
+        the new one, so an append costs the batch, not the table. Columns match the
+        declared schema by name, or by position with ``by_position``.
         """
-        df, folder, version, earlier = self._write(df, codec)
+        df, folder, version, earlier = self._write(df, codec, by_position)
         self._record(version, [*earlier, folder], df.schema)
         return self.read()
 

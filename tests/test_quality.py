@@ -90,3 +90,12 @@ def test_checked_write_rejects_and_keeps_earlier_version(spark, scratch):
     assert [tuple(r) for r in table.read().collect()] == [(1, 10)]
     quality.write_checked(table, spark.createDataFrame([(5, 50)], "k BIGINT, v INT"))
     assert [tuple(r) for r in table.read().collect()] == [(5, 50)]
+
+
+def test_append_by_position_and_reread_from_a_new_handle(spark, scratch):
+    table = StoredTable(spark, f"{scratch}/p", "k INT, v STRING").create()
+    table.append(spark.createDataFrame([(1, "a")], "x BIGINT, y STRING"), by_position=True)
+    table.append(spark.createDataFrame([("b", 2)], "v STRING, k INT"))
+    fresh = StoredTable(spark, f"{scratch}/p")
+    assert sorted(tuple(r) for r in fresh.read().collect()) == [(1, "a"), (2, "b")]
+    assert fresh.current()[0] == 3
