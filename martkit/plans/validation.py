@@ -131,17 +131,18 @@ def reloaded_lines(fact: DataFrame, content=LINE_CONTENT) -> DataFrame:
 
     Rows with the same content (nulls equal) form a group; the smallest order key
     is the original and every other row is a repeat. The groups are found by an
-    aggregate (one row per repeated content, partially aggregated per task) joined
-    back on the content, so no group is gathered into one task.
+    aggregate (one row per repeated content, partially aggregated per task, which
+    also picks the original's batch) joined back on the content, so no group is
+    gathered into one task.
     """
     keyed = fact.withColumn("__line", F.struct(*content))
     firsts = (keyed.groupBy("__line")
-              .agg(F.min("order_key").alias("original_order_key"), F.count(F.lit(1)).alias("__copies"))
+              .agg(F.min("order_key").alias("original_order_key"),
+                   F.min_by("lineage_key", "order_key").alias("original_lineage_key"),
+                   F.count(F.lit(1)).alias("__copies"))
               .where(F.col("__copies") > 1).drop("__copies"))
-    originals = keyed.select(F.col("order_key").alias("original_order_key"),
-                             F.col("lineage_key").alias("original_lineage_key"))
     repeats = keyed.join(firsts, "__line").where(F.col("order_key") != F.col("original_order_key"))
-    return repeats.join(originals, "original_order_key").select(
+    return repeats.select(
         "order_key", "original_order_key", "order_id", "stock_item_key", "order_date", "lineage_key",
         "original_lineage_key")
 

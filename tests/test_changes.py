@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.changes import assign_keys, delete_where, insert_rows, latest_versions, update_where
+from martkit.operators.changes import assign_keys, delete_where, latest_versions, update_where
 from martkit.plans.orders import current_orders_table, insert_orders, merge_batches
 from martkit.sources.store import ConstraintError
 from martkit.sources.tables import schema_of

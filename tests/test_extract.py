@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from conftest import data_dir
 from martkit.plans.extract import IncrementalExtract, source_orders
 from martkit.plans.prospects import sample
