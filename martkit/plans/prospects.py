@@ -56,9 +56,13 @@ def check_columns(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_columns(Warehouse(spark, folder).prospect_list, PROSPECT_TARGET, PROSPECT_WIDTHS)
 
 
-def problems(df: DataFrame, widths: dict[str, int] = PROSPECT_WIDTHS, key: str = "id") -> DataFrame:
+def problems(df: DataFrame, widths: dict[str, int] = PROSPECT_WIDTHS, key: str = "id",
+             target: StructType = PROSPECT_TARGET) -> DataFrame:
     """Each row with ``problems`` (sorted, distinct rule names) and ``accepted``.
 
+    Rules: ``null:<column>``, ``too_long:<column>`` (trailing blanks not counted),
+    ``duplicate_id``, and ``bad_type:<column>`` for a value the typed target cannot
+    hold (an id beyond ``INT``), so every accepted row can be written as typed.
     Key repeats are counted by a grouped aggregate joined back on the key, so a
     key held by many rows is split by adaptive skew handling rather than a window.
     """
@@ -67,6 +71,9 @@ def problems(df: DataFrame, widths: dict[str, int] = PROSPECT_WIDTHS, key: str =
     rules: list[Column] = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in df.columns]
     rules += [F.when(text_length(F.col(c)) > w, F.lit(f"too_long:{c}")) for c, w in widths.items()]
     rules.append(F.when(F.col("__key_rows") > 1, F.lit("duplicate_id")))
+    rules += [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
+                     F.lit(f"bad_type:{f.name}"))
+              for f in target if f.name in df.columns and f.dataType != df.schema[f.name].dataType]
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*rules))))
     return rows.select(*df.columns, found.alias("problems")).withColumn("accepted", F.size("problems") == 0)
 

@@ -31,3 +31,9 @@ def test_typed_load_is_all_or_nothing(spark, scratch):
     assert target.read().count() == 0
     loaded = load_typed(spark.createDataFrame([GOOD], SCHEMA), target).collect()
     assert [tuple(r) for r in loaded] == [GOOD]
+
+
+def test_an_id_beyond_int_is_named_and_not_accepted(spark):
+    wide = (2**40, "Di", "5 Road", "12345", "555-0103", "Oslo", "Norway", "", 1)
+    row = problems(spark.createDataFrame([wide], SCHEMA)).first()
+    assert (row["problems"], row["accepted"]) == (["bad_type:id"], False)
