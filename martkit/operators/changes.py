@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.quality import check_primary_key
+from martkit.session import task_count
 from martkit.sources.store import ConstraintError, stage
 
 
@@ -119,8 +120,7 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], start: int = 1, step: in
     partitions, a table of one row per partition) plus its position in the
     partition. The result depends only on the ordering, so reruns give the same keys.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(df)
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     part = F.spark_partition_id().cast("long")
     positioned = stage(ordered.withColumn("__part", part).withColumn(

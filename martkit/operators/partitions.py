@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import date_lit
 from martkit.operators.quality import check_primary_key
+from martkit.session import task_count
 from martkit.sources.store import ConstraintError, stage
 
 
@@ -34,7 +35,7 @@ def partition_number(col: Column, boundaries: Sequence[str]) -> Column:
 
 
 def range_partition(df: DataFrame, target: str, col: str, boundaries: Sequence[str],
-                    files_per_task: int | None = None, tiebreak: Sequence[str] = ("order_key",)) -> DataFrame:
+                    tasks: int | None = None, tiebreak: Sequence[str] = ("order_key",)) -> DataFrame:
     """Write ``df`` with one storage partition per range partition and read it back.
 
     Rows are range-partitioned on (partition number, date, key) before the write,
@@ -43,7 +44,7 @@ def range_partition(df: DataFrame, target: str, col: str, boundaries: Sequence[s
     several tasks.
     """
     spark = df.sparkSession
-    n = files_per_task or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = tasks or task_count(df)
     labelled = df.withColumn("partition_number", partition_number(F.col(col), boundaries))
     keys = [col, *[c for c in tiebreak if c in df.columns]]
     ordered = labelled.repartitionByRange(n, "partition_number", *keys).sortWithinPartitions(*keys)
@@ -92,7 +93,7 @@ class YearlyMembers:
         return self.union()
 
     def _write(self, labelled: DataFrame, mode: str) -> None:
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n = task_count(labelled)
         keys = [self.col, *[k for k in self.key if k != self.col]]
         ordered = labelled.repartitionByRange(n, "table_year", *keys).sortWithinPartitions(*keys)
         ordered.write.mode(mode).partitionBy("table_year").parquet(self.root)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -46,3 +47,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def task_count(df: DataFrame, minimum: int | None = None) -> int:
+    """Tasks for a repartition of ``df``: its own partition count, at least ``shuffle.partitions``.
+
+    A scan's partitions are file splits of at most ``spark.sql.files.maxPartitionBytes``,
+    so range-partitioning into as many tasks keeps each task about one split in size
+    however large the table grows.
+    """
+    floor = minimum or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, df.rdd.getNumPartitions())
