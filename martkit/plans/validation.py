@@ -163,3 +163,37 @@ SELECT k.order_key, k.original_order_key, k.order_id, k.stock_item_key, k.order_
 FROM k JOIN order_fact o ON o.order_key = k.original_order_key
 WHERE k.order_key <> k.original_order_key
 """
+
+
+def orphan_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Distinct order lines whose order id has no header row at all."""
+    return lines.dropDuplicates().join(headers.select("order_id"), "order_id", "left_anti").select(*lines.columns)
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that arrived without their order header."""
+    w = Warehouse(spark, folder)
+    return orphan_lines(w.order_lines, w.order_headers)
+
+
+def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders that have no order line."""
+    from martkit.plans.orders import current_orders
+
+    w = Warehouse(spark, folder)
+    current = current_orders(w.order_headers)
+    return current.join(w.order_lines.select("order_id"), "order_id", "left_anti").select(*current.columns)
+
+
+# DuckDB: distinct lines without a header.
+ORPHAN_ORDER_LINES_SQL = """
+SELECT DISTINCT l.* FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)
+"""
+
+# DuckDB: current orders without lines.
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT * FROM order_headers h
+WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = h.order_id)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1
+"""

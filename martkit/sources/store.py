@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.session import shared_root
+
 
 class ConstraintError(Exception):
     """A batch broke a declared rule, so nothing was written."""
@@ -36,6 +38,7 @@ def stage(df: DataFrame, path: str | None = None, view: str | None = None) -> Da
     lineage is cut, so a lost executor recomputes from the snapshot, not the source.
     """
     if path is None:
+        shared_root(df.sparkSession)
         staged = df.checkpoint(eager=True)
     else:
         df.write.mode("errorifexists").parquet(path)
