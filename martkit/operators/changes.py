@@ -30,22 +30,28 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], order_by: str) -> D
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def insert_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
-                stamps: Mapping[str, Column] | None = None) -> DataFrame:
-    """The current rows plus a batch, after checking the batch's keys.
+def checked_batch(current: DataFrame, batch: DataFrame, key: Sequence[str],
+                  stamps: Mapping[str, Column] | None = None) -> DataFrame:
+    """A batch of new rows, stamped and typed like ``current``, after checking its keys.
 
     ``stamps`` sets columns on every batch row (an edit stamp, for instance). A key
-    repeated in the batch or already present raises ``ConstraintError``; nothing is
-    returned for the caller to write in that case.
+    repeated in the batch or already present raises ``ConstraintError``. The batch
+    is staged, so the rows checked are the rows the caller writes.
     """
     for name, value in (stamps or {}).items():
         batch = batch.withColumn(name, value)
-    batch = batch.select(*[F.col(c).cast(current.schema[c].dataType) for c in current.columns])
+    batch = stage(batch.select(*[F.col(c).cast(current.schema[c].dataType) for c in current.columns]))
     clashes = check_primary_key(batch, key, existing=current.select(*key)).limit(20).collect()
     if clashes:
         raise ConstraintError(f"batch rejected: {len(clashes)}+ conflicting keys",
                               {"conflicting_keys": [tuple(r[k] for k in key) for r in clashes]})
-    return current.unionByName(batch)
+    return batch
+
+
+def insert_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
+                stamps: Mapping[str, Column] | None = None) -> DataFrame:
+    """The current rows plus a checked batch (see ``checked_batch``)."""
+    return current.unionByName(checked_batch(current, batch, key, stamps))
 
 
 def update_where(df: DataFrame, assignments: Mapping[str, Column], predicate: Column | None = None) -> DataFrame:

@@ -163,7 +163,12 @@ def check_primary_key(batch: DataFrame, keys: Sequence[str], existing: DataFrame
     counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_rows"))
     if existing is None:
         return counts.where(F.col("batch_rows") > 1).withColumn("existing_rows", F.lit(0).cast("long"))
-    held = existing.groupBy(*keys).agg(F.count(F.lit(1)).alias("existing_rows"))
+    # Only existing rows whose key is in the batch matter: a semi-join to the batch's
+    # keys (usually small enough to broadcast) avoids grouping the whole table.
+    wanted = counts.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    touched = existing.join(wanted, [existing[k].eqNullSafe(wanted[f"__k{i}"]) for i, k in enumerate(keys)],
+                            "left_semi")
+    held = touched.groupBy(*keys).agg(F.count(F.lit(1)).alias("existing_rows"))
     cond = [counts[k].eqNullSafe(held[k]) for k in keys]
     joined = counts.join(held, cond, "left").select(
         *[counts[k] for k in keys], "batch_rows",

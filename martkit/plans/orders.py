@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.functions import date_lit, edit_stamp, is_current
-from martkit.operators.changes import (assign_keys, delete_where, insert_rows, latest_versions,
-                                       update_keys)
+from martkit.operators.changes import assign_keys, checked_batch, delete_where, latest_versions, update_keys
 from martkit.session import run_folder
 from martkit.sources.store import ConstraintError, StoredTable
 from martkit.sources.tables import Warehouse, schema_of
@@ -66,11 +65,12 @@ def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
 def insert_orders(table: StoredTable, batch: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """Add new orders stamped ``last_edited_when = now``; a known or repeated id rejects the batch.
 
-    On rejection ``ConstraintError`` is raised and the stored table is unchanged.
+    On rejection ``ConstraintError`` is raised and the stored table is unchanged; on
+    success only the batch is written, as an appended folder of the next version.
     """
     current = table.read()
-    added = insert_rows(current, batch, list(ORDER_KEY), {"last_edited_when": edit_stamp(now)})
-    return table.commit(added)
+    new = checked_batch(current, batch, list(ORDER_KEY), {"last_edited_when": edit_stamp(now)})
+    return table.append(new)
 
 
 def update_orders(current: DataFrame, ids: Iterable | DataFrame, instructions: str, comment: str,
