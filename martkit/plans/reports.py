@@ -93,7 +93,9 @@ def scorecard(rows: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """The daily sales metrics plus backorders, contacts, late edits, items, tax rate, picks, last edit.
 
     ``edited_after_delivery`` compares the order's edit stamp with midnight starting
-    the expected delivery date, so an edit later that day counts. With
+    the expected delivery date, so an edit later that day counts. The mean tax rate
+    is the exact sum of thousandths divided once, so it does not depend on the order
+    in which partial sums meet. With
     ``approx_lg_k`` the three distinct counts are HLL sketch estimates, so no
     Expand of the rows per distinct column is needed.
     """
@@ -108,7 +110,8 @@ def scorecard(rows: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
         F.count_if(F.col("last_edited_when") > F.col("expected_delivery_date").cast("timestamp_ntz"))
         .alias("edited_after_delivery"),
         distinct("line_stock_item_id").alias("distinct_items"),
-        (F.sum("line_tax_rate").cast("double") / F.count("line_tax_rate")).alias("avg_tax_rate"),
+        (F.sum(F.col("line_tax_rate") * 1000).cast("long").cast("double")
+         / (F.count("line_tax_rate").cast("double") * 1000.0)).alias("avg_tax_rate"),
         F.sum("line_picked_quantity").cast("long").alias("picked_quantity"),
         F.max("line_last_edited_when").alias("latest_line_edit"),
     )
@@ -252,7 +255,8 @@ SELECT order_date, salesperson_id, COUNT(*) AS line_count, COUNT(DISTINCT order_
        COUNT(backorder_id) AS backorder_lines, COUNT(DISTINCT contact_id) AS distinct_contacts,
        COUNT(*) FILTER (WHERE last_edited_when > CAST(expected_delivery_date AS TIMESTAMP)) AS edited_after_delivery,
        COUNT(DISTINCT line_stock_item_id) AS distinct_items,
-       CAST(SUM(line_tax_rate) AS DOUBLE) / COUNT(line_tax_rate) AS avg_tax_rate,
+       CAST(CAST(SUM(line_tax_rate * 1000) AS BIGINT) AS DOUBLE) / (CAST(COUNT(line_tax_rate) AS DOUBLE) * 1000.0)
+           AS avg_tax_rate,
        CAST(SUM(line_picked_quantity) AS BIGINT) AS picked_quantity,
        MAX(line_last_edited_when) AS latest_line_edit
 FROM r WHERE order_date BETWEEN DATE '2016-05-01' AND DATE '2016-05-31'

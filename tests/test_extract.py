@@ -33,3 +33,26 @@ def test_sample_limit_runs_in_the_source_query(spark):
     assert rows.count() == 25
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "GlobalLimit 25" in plan
+
+
+def test_a_run_stopped_before_its_mark_is_recorded_is_pulled_again(spark, scratch, monkeypatch):
+    source = FileSource(data_dir("sf0.01"))
+    job = IncrementalExtract(spark, source, f"{scratch}/inc")
+    first = job.run("2016-05-01 00:00:00")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the mark was recorded")
+
+    crashing = IncrementalExtract(spark, source, f"{scratch}/inc")
+    mark = crashing.mark()
+    monkeypatch.setattr(crashing.marks, "append", stop)
+    try:
+        crashing.run("2016-05-01 00:00:00")
+    except RuntimeError:
+        pass
+    restarted = IncrementalExtract(spark, source, f"{scratch}/inc")
+    assert restarted.mark() == mark
+    again = restarted.run("2016-05-01 00:00:00")
+    expected = source_orders(spark, source).where(F.col("last_edited_when") >= F.lit(mark))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert first.count() > 0
