@@ -17,10 +17,13 @@ from pyspark.sql.types import StructType
 from martkit.functions import date_lit, edit_stamp, is_current
 from martkit.operators.changes import assign_keys, checked_batch, delete_where, latest_versions, update_keys
 from martkit.session import run_folder
-from martkit.sources.store import ConstraintError, StoredTable
+from martkit.sources.store import ConstraintError, StoredTable, stage
 from martkit.sources.tables import Warehouse, schema_of
 
 ORDER_KEY = ("order_id",)
+# Order ids per stored bucket of the current-orders table (ids grow with time, so a
+# day's changes fall in few buckets).
+BUCKET_WIDTH = 1_000_000
 
 
 def current_orders(headers: DataFrame) -> DataFrame:
@@ -28,16 +31,16 @@ def current_orders(headers: DataFrame) -> DataFrame:
     return latest_versions(headers, "order_id", "last_edited_when")
 
 
-def current_orders_table(spark: SparkSession, location: str,
-                         columns: Sequence[str] | None = None) -> StoredTable:
-    """The stored current-orders table, keyed by order id, with the header columns.
+def current_orders_table(spark: SparkSession, location: str, columns: Sequence[str] | None = None,
+                         bucket_width: int = BUCKET_WIDTH) -> StoredTable:
+    """The stored current-orders table, keyed by order id and kept in order-id range buckets.
 
     ``columns`` narrows it, for instance to the extract columns a pull carries.
     """
     schema = schema_of("order_headers")
     if columns is not None:
         schema = StructType([schema[c] for c in columns])
-    return StoredTable(spark, location, schema, key=ORDER_KEY)
+    return StoredTable(spark, location, schema, key=ORDER_KEY, bucket_by=("order_id", bucket_width))
 
 
 def merge_batches(table: StoredTable, batches: Iterable[DataFrame]) -> DataFrame:
@@ -45,13 +48,16 @@ def merge_batches(table: StoredTable, batches: Iterable[DataFrame]) -> DataFrame
 
     Each merge keeps the latest version per order over the stored rows and the
     batch, so the outcome is independent of batch order and boundaries, a replayed
-    batch changes nothing, and an older version never replaces a newer one.
+    batch changes nothing, and an older version never replaces a newer one. Only
+    the order-id buckets the batch touches are read and rewritten.
     """
     table.create()
     result = table.read()
     for batch in batches:
-        merged = current_orders(table.read().unionByName(batch.select(*table.schema.fieldNames())))
-        result = table.commit(merged)
+        staged = stage(table.align(batch))
+        touched = table.buckets_of(staged)
+        merged = current_orders(table.read_buckets(touched).unionByName(staged))
+        result = table.replace_buckets(merged, touched)
     return result
 
 
@@ -93,19 +99,35 @@ def update_order_rows(spark: SparkSession, folder: str, ids: Sequence[int] = CHA
                       instructions: str = "Leave at the loading dock",
                       comment: str = "Delivery instructions changed by phone",
                       editor: int = 3, now: str = EDIT_STAMP) -> DataFrame:
-    """Update chosen current orders and store the result as a new table version."""
+    """Update chosen current orders and store the result as a new table version.
+
+    Only the buckets holding the chosen ids are rewritten.
+    """
     w = Warehouse(spark, folder)
     table = current_orders_table(spark, run_folder(spark, "current_orders"))
     table.commit(current_orders(w.order_headers))
-    return table.commit(update_orders(table.read(), ids, instructions, comment, now, editor))
+    touched = bucket_list(table, ids)
+    changed = update_orders(table.read_buckets(touched), ids, instructions, comment, now, editor)
+    return table.replace_buckets(changed, touched)
 
 
 def delete_order_rows(spark: SparkSession, folder: str, ids: Sequence[int] = CHANGED_ORDER_IDS) -> DataFrame:
-    """Remove the chosen current orders and store the result as a new table version."""
+    """Remove the chosen current orders and store the result as a new table version.
+
+    Only the buckets holding the chosen ids are rewritten.
+    """
     w = Warehouse(spark, folder)
     table = current_orders_table(spark, run_folder(spark, "current_orders"))
     table.commit(current_orders(w.order_headers))
-    return table.commit(delete_where(table.read(), F.col("order_id").isin(list(ids))))
+    touched = bucket_list(table, ids)
+    kept = delete_where(table.read_buckets(touched), F.col("order_id").isin(list(ids)))
+    return table.replace_buckets(kept, touched)
+
+
+def bucket_list(table: StoredTable, ids: Sequence[int]) -> list[int]:
+    """The stored buckets that can hold the given order ids."""
+    col, width = table.bucket_by
+    return sorted({i // width for i in ids if i is not None})
 
 
 def order_lookup(spark: SparkSession, folder: str, order_id: int | None = 17) -> DataFrame:

@@ -15,7 +15,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,16 +55,26 @@ def _as_schema(schema: StructType | str | None) -> StructType | None:
 
 
 class StoredTable:
-    """A keyed table kept as immutable version folders plus a commit log."""
+    """A keyed table kept as immutable version folders plus a commit log.
+
+    With ``bucket_by=(column, width)`` the rows are stored in range buckets of
+    ``floor(column / width)``, one folder per bucket and version, and a version may
+    list bucket folders written by different commits. ``replace_buckets`` then
+    rewrites only the buckets a change touches; every other bucket keeps its
+    earlier folder. Range buckets suit keys that grow with time, such as order ids,
+    because recent changes touch few buckets.
+    """
+
+    BUCKET = "__bucket"
 
     def __init__(self, spark: SparkSession, location: str,
                  schema: StructType | str | None = None, key: tuple[str, ...] = (),
-                 partition_by: tuple[str, ...] = ()):
+                 bucket_by: tuple[str, int] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = _as_schema(schema)
         self.key = tuple(key)
-        self.partition_by = tuple(partition_by)
+        self.bucket_by = bucket_by
         self._head: tuple[int, list[str], str] | None = None
 
     @property
@@ -102,21 +112,49 @@ class StoredTable:
             self.commit(self.spark.createDataFrame([], self.schema))
         return self
 
+    def _read_folders(self, folders: list[str], ddl: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(ddl))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def read(self) -> DataFrame:
         """The latest committed version."""
         head = self.current()
         if head is None:
             raise FileNotFoundError(f"no committed version at {self.location}")
         _, folders, ddl = head
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(ddl)))
-        if self.partition_by:
-            reader = reader.option("basePath", folders[0]) if len(folders) == 1 else reader
-        return reader.parquet(*folders)
+        return self._read_folders(folders, ddl)
 
     def data_folders(self) -> list[str]:
         head = self.current()
         return [] if head is None else head[1]
 
+    # The bucket of rows whose bucket column is null.
+    NULL_BUCKET = -(2**62)
+
+    def bucket(self, df: DataFrame) -> Column:
+        """The bucket of each row of ``df`` (bucketed tables only); null keys share one bucket."""
+        col, width = self.bucket_by
+        return F.coalesce(F.floor(df[col] / F.lit(width)).cast("long"), F.lit(self.NULL_BUCKET))
+
+    def buckets_of(self, df: DataFrame) -> list[int]:
+        """The distinct buckets ``df``'s rows fall in (one small row per bucket)."""
+        return sorted(r[0] for r in df.select(self.bucket(df).alias("b")).distinct().collect())
+
+    def _bucket_of(self, folder: str) -> int | None:
+        tail = folder.rstrip("/").rsplit("/", 1)[-1]
+        prefix = f"{self.BUCKET}="
+        if not tail.startswith(prefix) or not tail[len(prefix):].lstrip("-").isdigit():
+            return None
+        return int(tail[len(prefix):])
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Only the rows of the given buckets, reading only their folders."""
+        _, folders, ddl = self.current()
+        wanted = set(buckets)
+        return self._read_folders([f for f in folders if self._bucket_of(f) in wanted], ddl)
+
     def align(self, df: DataFrame, by_position: bool = False) -> DataFrame:
         """``df`` cast to the declared schema, matching columns by name or by position."""
         if self.schema is None:
@@ -128,18 +166,36 @@ class StoredTable:
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
     def _write(self, df: DataFrame, codec: str | None, by_position: bool = False
-               ) -> tuple[DataFrame, str, int, list[str]]:
+               ) -> tuple[DataFrame, list[str], int, list[str]]:
+        """Write a new version folder; returns (rows, its data folders, version, earlier folders)."""
         df = self.align(df, by_position)
         head = self.current()
         version = 1 if head is None else head[0] + 1
         folder = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer_df = df
+        if self.bucket_by:
+            writer_df = df.withColumn(self.BUCKET, self.bucket(df))
+            writer_df = writer_df.repartition(self.BUCKET)
+        writer = writer_df.write.mode("errorifexists")
         if codec:
             writer = writer.option("compression", codec)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        if self.bucket_by:
+            writer = writer.partitionBy(self.BUCKET)
         writer.parquet(folder)
-        return df, folder, version, [] if head is None else head[1]
+        if self.bucket_by:
+            written = self._written_buckets(folder)
+            leaves = [f"{folder}/{self.BUCKET}={b}" for b in written]
+        else:
+            leaves = [folder]
+        return df, leaves, version, [] if head is None else head[1]
+
+    def _written_buckets(self, folder: str) -> list[int]:
+        """Buckets present in a freshly written bucketed folder, from its partition column."""
+        try:
+            found = self.spark.read.parquet(folder).select(self.BUCKET).distinct().collect()
+        except AnalysisException:
+            return []
+        return sorted(r[0] for r in found if r[0] is not None)
 
     def _record(self, version: int, folders: list[str], schema: StructType) -> None:
         record = self.spark.createDataFrame(
@@ -152,19 +208,33 @@ class StoredTable:
 
     def commit(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
         """Write ``df`` as a new version that replaces the table; returns the stored rows."""
-        df, folder, version, _ = self._write(df, codec, by_position)
-        self._record(version, [folder], df.schema)
+        df, leaves, version, _ = self._write(df, codec, by_position)
+        self._record(version, leaves, df.schema)
         return self.read()
 
     def append(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
         """Add ``df``'s rows as a new version that keeps every earlier row.
 
         Only the new rows are written; the version lists the earlier data folders plus
-        the new one, so an append costs the batch, not the table. Columns match the
+        the new ones, so an append costs the batch, not the table. Columns match the
         declared schema by name, or by position with ``by_position``.
         """
-        df, folder, version, earlier = self._write(df, codec, by_position)
-        self._record(version, [*earlier, folder], df.schema)
+        df, leaves, version, earlier = self._write(df, codec, by_position)
+        self._record(version, [*earlier, *leaves], df.schema)
+        return self.read()
+
+    def replace_buckets(self, df: DataFrame, buckets: list[int], codec: str | None = None) -> DataFrame:
+        """A new version whose given buckets hold exactly ``df``'s rows; other buckets are kept.
+
+        ``df`` must hold only rows of those buckets (the caller reads them with
+        ``read_buckets`` and transforms them). Only the touched buckets are written.
+        """
+        if not self.bucket_by:
+            raise ValueError("replace_buckets needs a bucketed table")
+        replaced = set(buckets)
+        df, leaves, version, earlier = self._write(df, codec)
+        kept = [f for f in earlier if self._bucket_of(f) not in replaced and self._bucket_of(f) is not None]
+        self._record(version, [*kept, *leaves], df.schema)
         return self.read()
 
     def view(self, name: str) -> DataFrame:

@@ -69,3 +69,18 @@ def test_dense_keys_match_a_brute_force_ranking(spark):
     assert got == expected
     again = sorted((r["a"], r["b"], r["key"]) for r in assign_keys(df, ["a", "b"], 10, 5, "key", 3).collect())
     assert again == expected
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    early = headers(spark, [(i, "v1", T(2016, 5, 1)) for i in range(1, 40)])
+    late = headers(spark, [(5, "v2", T(2016, 5, 9)), (7, "old", T(2016, 4, 1)), (41, "new", T(2016, 5, 9))])
+    table = current_orders_table(spark, f"{scratch}/b", bucket_width=10)
+    merge_batches(table, [early])
+    before = {f for f in table.data_folders()}
+    out = merge_batches(table, [late])
+    after = set(table.data_folders())
+    assert len(before & after) == 3          # buckets 1-3 (ids 10-39) were not rewritten
+    got = {r["order_id"]: r["delivery_instructions"] for r in out.collect()}
+    assert len(got) == 40 and got[5] == "v2" and got[7] == "v1" and got[41] == "new"
+    reread = current_orders_table(spark, f"{scratch}/b", bucket_width=10).read()
+    assert reread.count() == 40
