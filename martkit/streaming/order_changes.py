@@ -1,55 +1,51 @@
 """A current-orders table kept up to date from a stream of order header changes.
 
-The stateful aggregation keeps, per order, the greatest (``last_edited_when``, row)
-seen so far, so a late, older version never replaces a newer one and a repeated
-row changes nothing. Each micro-batch's changed orders are written under the batch
-id (overwritten on replay); the table is read as each order's greatest version
-across the written batches, which is the same after any stop and restart.
+Each micro-batch is merged into the stored current-orders table with the same
+latest-version merge the batch jobs use: per order the row with the greatest
+``last_edited_when`` wins, so a late, older version never replaces a newer one and
+a repeated row changes nothing. The merge rewrites only the order-id buckets the
+batch touches. Because a merge is idempotent, a micro-batch replayed after a stop
+(Structured Streaming re-runs the last uncommitted batch from its checkpoint)
+leaves the table as one uninterrupted run would.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.plans.orders import current_orders
-from martkit.sources.tables import HEADER_COLUMNS, schema_of
+from martkit.plans.orders import BUCKET_WIDTH, current_orders_table, merge_batches
+from martkit.sources.tables import schema_of
 
-_OTHERS = [c for c in HEADER_COLUMNS if c not in ("order_id", "last_edited_when")]
 
-
-def start(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int | None = None,
-          available_now: bool = True) -> StreamingQuery:
+def start(spark: SparkSession, source: str, table_location: str, checkpoint: str,
+          files_per_batch: int | None = None, available_now: bool = True,
+          bucket_width: int = BUCKET_WIDTH) -> StreamingQuery:
     """Start the stream from header change files landing in ``source``."""
     reader = spark.readStream.schema(schema_of("order_headers"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = reader.parquet(source)
-    latest = changes.groupBy("order_id").agg(
-        F.max(F.struct("last_edited_when", *_OTHERS)).alias("v"))
+    table = current_orders_table(spark, table_location, bucket_width=bucket_width)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select("order_id", *[F.col(f"v.{c}").alias(c) for c in ["last_edited_when", *_OTHERS]])
-        flat.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        merge_batches(table, [batch])
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
+    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current(spark: SparkSession, state: str) -> DataFrame:
-    """Each order's latest version across every written batch, in the header's column order."""
-    written = spark.read.schema(schema_of("order_headers")).parquet(state)
-    return current_orders(written).select(*HEADER_COLUMNS)
+def current(spark: SparkSession, table_location: str, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """The current-orders table as last committed."""
+    return current_orders_table(spark, table_location, bucket_width=bucket_width).read()
 
 
-def run_to_end(spark: SparkSession, source: str, state: str, checkpoint: str,
-               files_per_batch: int | None = None) -> DataFrame:
+def run_to_end(spark: SparkSession, source: str, table_location: str, checkpoint: str,
+               files_per_batch: int | None = None, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Process every change file now in ``source`` (resuming from the checkpoint); return the table."""
-    query = start(spark, source, state, checkpoint, files_per_batch)
+    query = start(spark, source, table_location, checkpoint, files_per_batch, bucket_width=bucket_width)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current(spark, state)
+    return current(spark, table_location, bucket_width)

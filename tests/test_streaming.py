@@ -28,8 +28,8 @@ def test_order_stream_never_lets_an_older_version_win(spark, scratch):
     headers = Warehouse(spark, folder).order_headers
     landing = f"{scratch}/landing"
     headers.where("last_edited_when >= '2016-01-01'").write.parquet(landing)
-    order_changes.run_to_end(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", 1)
+    order_changes.run_to_end(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", 1, bucket_width=1000)
     headers.where("last_edited_when < '2016-01-01' OR last_edited_when IS NULL").repartition(3) \
         .write.mode("append").parquet(landing)
-    out = order_changes.run_to_end(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", 1)
+    out = order_changes.run_to_end(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", 1, bucket_width=1000)
     assert rows_of(out) == sql_rows(duck(folder), CURRENT_ORDERS_SQL)
