@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 from martkit.functions import count_when, percent_drift, text_length
 from martkit.sources.store import ConstraintError, StoredTable, stage
 
+# The six load control totals, in output order.
 CONTROL_TOTALS = (
     "row_count", "picked_rows", "distinct_salespeople", "quantity_total",
     "total_excluding_tax", "rows_not_picked_same_day",

@@ -20,6 +20,7 @@ from martkit.sources.remote import FileSource, Source
 from martkit.sources.store import StoredTable, stage
 from martkit.sources.tables import EXTRACT_COLUMNS, schema_of
 
+# The source table of order headers.
 HEADER_TABLE = "order_headers"
 
 # The fourteen columns an audit row carries: the extract columns with the customer and

@@ -20,6 +20,7 @@ from martkit.session import run_folder
 from martkit.sources.store import ConstraintError, StoredTable, stage
 from martkit.sources.tables import Warehouse, schema_of
 
+# The key of the current-orders table.
 ORDER_KEY = ("order_id",)
 # Order ids per stored bucket of the current-orders table (ids grow with time, so a
 # day's changes fall in few buckets).

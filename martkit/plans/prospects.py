@@ -19,6 +19,7 @@ from martkit.sources.remote import FileSource, Source
 from martkit.sources.store import StoredTable, stage
 from martkit.sources.tables import Warehouse
 
+# The typed target of the prospect list.
 PROSPECT_TARGET = StructType([
     StructField("id", IntegerType()), StructField("name", StringType()), StructField("address", StringType()),
     StructField("zip_code", StringType()), StructField("phone", StringType()), StructField("city", StringType()),
@@ -28,6 +29,7 @@ PROSPECT_TARGET = StructType([
 PROSPECT_WIDTHS = {"name": 50, "address": 100, "zip_code": 5, "phone": 12, "city": 40, "country": 60,
                    "notes": 10}
 
+# The sample pulled from the source, in its own dialect.
 SAMPLE_QUERY = "SELECT * FROM {prospects} LIMIT 25"
 
 

@@ -26,6 +26,7 @@ from martkit.session import run_folder
 from martkit.sources.remote import FileSource
 from martkit.sources.tables import EXTRACT_COLUMNS, Warehouse
 
+# One row per step of a run.
 LOG_SCHEMA = "step INT, name STRING, status STRING, row_count BIGINT, detail STRING"
 
 

@@ -19,9 +19,11 @@ from martkit.session import run_folder
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
+# Order line columns carried into the joined rows (prefixed ``line_``).
 LINE_COLUMNS = ("order_line_id", "stock_item_id", "description", "package_type", "quantity", "unit_price",
                 "tax_rate", "picked_quantity", "picking_completed_when", "last_edited_by", "last_edited_when")
 
+# Declared types of the stored daily sales table.
 DAILY_SALES_SCHEMA = (
     "order_date DATE, salesperson_id INT, line_count INT, order_count INT, "
     "unit_price_sum DECIMAL(18,2), avg_delivery_days DECIMAL(10,2)"
@@ -85,6 +87,7 @@ def sales_monthly(spark: SparkSession, folder: str, first: str = "2016-01-01",
     return finish_sales(keyed.groupBy(*keys).agg(*sales_metric_columns()), keys)
 
 
+# Scorecard columns beyond the four daily sales metrics, in output order.
 SCORECARD_EXTRA = ("backorder_lines", "distinct_contacts", "edited_after_delivery", "distinct_items",
                    "avg_tax_rate", "picked_quantity", "latest_line_edit")
 
@@ -199,6 +202,7 @@ def period_over_period(fact: DataFrame, current: tuple[str, str], previous: tupl
     )
 
 
+# The half-open months the month-over-month report compares: May 2013 against April 2013.
 MAY_2013 = ("2013-05-01", "2013-06-01")
 APRIL_2013 = ("2013-04-01", "2013-05-01")
 

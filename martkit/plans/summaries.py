@@ -25,19 +25,23 @@ from martkit.session import run_folder
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
+# The key of the monthly summary, and its metric columns.
 MONTH_KEY = ("calendar_year", "calendar_month_number")
 MONTHLY_METRICS = (
     "row_count", "distinct_customers", "avg_days_to_pick", "total_quantity",
     "avg_unit_price", "avg_description_length",
 )
 
+# Declared types of the stored monthly summary.
 MONTHLY_SUMMARY_SCHEMA = (
     "calendar_year INT, calendar_month_number INT, row_count INT, distinct_customers INT, "
     "avg_days_to_pick DECIMAL(18,2), total_quantity INT, avg_unit_price DECIMAL(18,2), "
     "avg_description_length INT"
 )
+# Nullable columns the backfill adds to the stored months.
 BACKFILL_COLUMNS = {"distinct_pickers": IntegerType(), "distinct_items": IntegerType()}
 
+# Declared types of the stored weekly recap.
 WEEKLY_RECAP_SCHEMA = (
     "report_date DATE, row_count INT, distinct_cities INT, total_quantity INT, "
     "backordered_rows INT, avg_days_to_pick DECIMAL(18,2)"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The order fact's columns, in stored order.
 FACT_COLUMNS = (
     "order_key", "city_key", "customer_key", "stock_item_key", "order_date", "picked_date",
     "salesperson_key", "picker_key", "order_id", "backorder_id", "description", "package",
@@ -17,6 +18,7 @@ FACT_COLUMNS = (
     "total_including_tax", "lineage_key",
 )
 
+# The order header's columns, in stored order.
 HEADER_COLUMNS = (
     "order_id", "customer_id", "salesperson_id", "picked_by_id", "contact_id", "backorder_id",
     "order_date", "expected_delivery_date", "purchase_order_number", "is_undersupply_backordered",
@@ -29,6 +31,7 @@ EXTRACT_COLUMNS = tuple(
     c for c in HEADER_COLUMNS if c not in ("comments", "delivery_instructions", "internal_comments")
 )
 
+# Declared schemas of the warehouse tables.
 SCHEMAS: dict[str, str] = {
     "order_fact": (
         "order_key BIGINT, city_key BIGINT, customer_key BIGINT, stock_item_key BIGINT, "

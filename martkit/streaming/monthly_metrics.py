@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.plans.summaries import MONTH_KEY, finish_monthly, monthly_partial_columns
 from martkit.sources.tables import schema_of
 
+# The additive partial columns summed across customers of a month.
 PARTIALS = ("rows", "pick_days_sum", "picked_rows", "quantity_sum", "unit_price_sum", "unit_price_rows",
             "description_length_sum")
 
