@@ -56,3 +56,21 @@ def test_a_run_stopped_before_its_mark_is_recorded_is_pulled_again(spark, scratc
     expected = source_orders(spark, source).where(F.col("last_edited_when") >= F.lit(mark))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert first.count() > 0
+
+
+def test_bound_at_the_source_after_the_pull_or_from_a_variable_gives_the_same_rows(spark, scratch):
+    import datetime as dt
+
+    from martkit.plans.extract import extract_full, extract_since
+
+    source = FileSource(data_dir("sf0.01"))
+    pushed = extract_since(spark, source, "2016-05-01", f"{scratch}/pushed")
+    full = extract_full(spark, source, f"{scratch}/full")
+    after = full.where(F.col("order_date") >= F.lit("2016-05-01").cast("date"))
+    full.createOrReplaceTempView("staged_orders")
+    bound = spark.sql("SELECT * FROM staged_orders WHERE order_date >= :since", args={"since": dt.date(2016, 5, 1)})
+    key = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert key(pushed) == key(after) == key(bound)
+    later = extract_since(spark, source, "2016-05-15", f"{scratch}/later")
+    assert later.count() <= pushed.count()
+    assert later.exceptAll(pushed).count() == 0

@@ -99,3 +99,12 @@ def test_append_by_position_and_reread_from_a_new_handle(spark, scratch):
     fresh = StoredTable(spark, f"{scratch}/p")
     assert sorted(tuple(r) for r in fresh.read().collect()) == [(1, "a"), (2, "b")]
     assert fresh.current()[0] == 3
+
+
+def test_check_columns_counts_values_that_do_not_fit(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    df = spark.createDataFrame([(1, "ab"), (2**40, None), (3, "abcdef  ")], "id BIGINT, name STRING")
+    target = StructType([StructField("id", IntegerType()), StructField("name", StringType())])
+    got = {r["column_name"]: tuple(r)[1:] for r in quality.check_columns(df, target, {"name": 5}).collect()}
+    assert got == {"id": (0, 0, 1), "name": (1, 1, 0)}
