@@ -184,23 +184,39 @@ def check_condition(df: DataFrame, rule: Column) -> DataFrame:
 
 
 def violation_counts(df: DataFrame, not_null: Iterable[str] = (), fits: StructType | None = None,
-                     widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None) -> dict:
-    """Counts of rows breaking each rule, from one aggregate; only non-zero counts are returned."""
+                     widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None,
+                     key: Sequence[str] = ()) -> dict:
+    """Counts of rows breaking each rule; only non-zero counts are returned.
+
+    One pass: without a key, one aggregate; with a key, the rule counts ride along a
+    per-key aggregate (partially computed per task) whose totals also give the
+    number of repeated keys (``duplicate_key``).
+    """
     widths = widths or {}
-    aggs = {}
+    conds: dict[str, Column] = {}
     for c in not_null:
-        aggs[f"null:{c}"] = F.count_if(F.col(c).isNull())
+        conds[f"null:{c}"] = F.col(c).isNull()
     for field in fits or []:
         if field.dataType != df.schema[field.name].dataType:
-            aggs[f"bad_type:{field.name}"] = F.count_if(~_fits(F.col(field.name), field.dataType))
+            conds[f"bad_type:{field.name}"] = ~_fits(F.col(field.name), field.dataType)
     for c, w in widths.items():
-        aggs[f"too_long:{c}"] = F.count_if(text_length(F.col(c)) > w)
+        conds[f"too_long:{c}"] = text_length(F.col(c)) > w
     for name, rule in (rules or {}).items():
-        aggs[f"rule:{name}"] = F.count_if(~F.coalesce(rule, F.lit(True)))
-    if not aggs:
-        return {}
-    row = df.agg(*[v.alias(k.replace(":", "__")) for k, v in aggs.items()]).first()
-    return {k: row[k.replace(":", "__")] for k in aggs if row[k.replace(":", "__")]}
+        conds[f"rule:{name}"] = ~F.coalesce(rule, F.lit(True))
+    alias = {k: f"__v{i}" for i, k in enumerate(conds)}
+    if key:
+        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"),
+                                       *[F.count_if(c).alias(alias[k]) for k, c in conds.items()])
+        row = per_key.agg(F.count_if(F.col("__rows") > 1).alias("__dup"),
+                          *[F.sum(alias[k]).alias(alias[k]) for k in conds]).first()
+        counts = {k: row[alias[k]] for k in conds}
+        counts["duplicate_key"] = row["__dup"]
+    elif conds:
+        row = df.agg(*[F.count_if(c).alias(alias[k]) for k, c in conds.items()]).first()
+        counts = {k: row[alias[k]] for k in conds}
+    else:
+        counts = {}
+    return {k: v for k, v in counts.items() if v}
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> int:
@@ -212,18 +228,16 @@ def write_checked(table: StoredTable, df: DataFrame, not_null: Iterable[str] | N
                   widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Stage a batch, check it against the table's key, types and rules, then commit it.
 
-    The batch is checkpointed once so the rows checked are the rows written. Any
-    violation raises ``ConstraintError`` before anything is committed, leaving the
-    table's current version as it was.
+    The batch is checkpointed once so the rows checked are the rows written, and all
+    rules and the key are checked in one pass. Any violation raises
+    ``ConstraintError`` before anything is committed, leaving the table's current
+    version as it was.
     """
     staged = stage(df)
     schema = table.schema or staged.schema
     not_null = list(not_null if not_null is not None else [f.name for f in schema])
-    problems = violation_counts(staged, not_null=not_null, fits=schema, widths=widths, rules=rules)
-    if table.key:
-        dup = repeated_keys(staged, table.key)
-        if dup:
-            problems["duplicate_key"] = dup
+    problems = violation_counts(staged, not_null=not_null, fits=schema, widths=widths, rules=rules,
+                                key=table.key)
     if problems:
         raise ConstraintError(f"batch rejected for {table.location}: {problems}", problems)
     return table.commit(staged)
