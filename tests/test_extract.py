@@ -74,3 +74,26 @@ def test_bound_at_the_source_after_the_pull_or_from_a_variable_gives_the_same_ro
     later = extract_since(spark, source, "2016-05-15", f"{scratch}/later")
     assert later.count() <= pushed.count()
     assert later.exceptAll(pushed).count() == 0
+
+
+def test_enriched_audit_fans_out_over_city_versions_and_prestaged_does_not(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from martkit.plans.extract import AUDIT_COLUMNS, audit_load_enriched_rows, audit_load_prestaged_rows
+
+    day = dt.date(2016, 5, 2)
+    audit_schema = ("order_id BIGINT, city STRING, customer STRING, salesperson STRING, picked_by_id INT, "
+                    "contact_id BIGINT, backorder_id BIGINT, order_date DATE, expected_delivery_date DATE, "
+                    "purchase_order_number STRING, is_undersupply_backordered BOOLEAN, "
+                    "picking_completed_when TIMESTAMP_NTZ, last_edited_by INT, last_edited_when TIMESTAMP_NTZ")
+    remote = spark.createDataFrame([(7, "Lyon", "Ann", "Bo", None, 1, None, day, day, None, False, None, 1,
+                                     dt.datetime(2016, 5, 2))], audit_schema)
+    fact = spark.createDataFrame([(7, Decimal("0.150"))], "order_key BIGINT, tax_rate DECIMAL(18,3)")
+    cities = spark.createDataFrame([("Lyon",), ("Lyon",), ("Nice",)], "city STRING")
+    customers = spark.createDataFrame([("Ann",)], "customer STRING")
+    employees = spark.createDataFrame([("Bo",)], "employee STRING")
+    enriched = audit_load_enriched_rows(remote, fact, cities, customers, employees, "2016-05-01")
+    assert enriched.count() == 2 and enriched.columns == list(AUDIT_COLUMNS)
+    staging = remote.join(fact, remote["order_id"] == fact["order_key"], "left")
+    assert audit_load_prestaged_rows(staging, "2016-05-01").count() == 1

@@ -30,3 +30,18 @@ def test_backfill_and_verify_on_planted_faults(spark, scratch):
              for r in verify_monthly(StoredTable(spark, location), w.order_fact, w.calendar_days).collect()}
     ghost_key = (2012, ghost["calendar_month_number"])
     assert found == {ghost_key: ("missing_in_fact", []), (2014, 1): ("differs", ["total_quantity"])}
+
+
+def test_a_week_spanning_two_months_gives_two_recap_rows(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from martkit.plans.summaries import weekly_recap_frame
+    from martkit.sources.tables import schema_of
+
+    w = Warehouse(spark, data_dir("sf0.001"))
+    rows = [(i + 1, 1, 1, 1, d, d, 2, None, i + 1, None, "x", "box", 1, Decimal("1.00"), Decimal("0.150"),
+             Decimal("1.00"), Decimal("0.15"), Decimal("1.15"), 1)
+            for i, d in enumerate([dt.date(2016, 5, 31), dt.date(2016, 6, 1)])]
+    recap = weekly_recap_frame(spark.createDataFrame(rows, schema_of("order_fact")), w.calendar_days)
+    assert sorted(r["report_date"] for r in recap.collect()) == [dt.date(2016, 5, 31), dt.date(2016, 6, 1)]
