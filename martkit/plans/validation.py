@@ -13,7 +13,6 @@ from martkit.sources.tables import Warehouse
 
 def validate_day_totals(spark: SparkSession, folder: str, day: str | dt.date = "2016-05-07") -> DataFrame:
     """Six control totals for one order date, the date bound as a typed query parameter."""
-    Warehouse(spark, folder).order_fact.createOrReplaceTempView("martkit_order_fact")
     return spark.sql(
         """
         SELECT COUNT(*) AS row_count,
@@ -23,9 +22,10 @@ def validate_day_totals(spark: SparkSession, folder: str, day: str | dt.date = "
                CAST(SUM(total_excluding_tax) AS DECIMAL(28,2)) AS total_excluding_tax,
                CAST(SUM(CASE WHEN picked_date IS NULL OR picked_date <> order_date THEN 1 ELSE 0 END) AS BIGINT)
                    AS rows_not_picked_same_day
-        FROM martkit_order_fact WHERE order_date = :day
+        FROM {fact} WHERE order_date = :day
         """,
         args={"day": dt.date.fromisoformat(str(day))},
+        fact=Warehouse(spark, folder).order_fact,
     )
 
 
