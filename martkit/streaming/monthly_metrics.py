@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.plans.summaries import MONTH_KEY, finish_monthly, monthly_partial_columns
+from martkit.sources.store import StoredTable
 from martkit.sources.tables import schema_of
 
 # The additive partial columns summed across customers of a month.
@@ -44,22 +45,57 @@ def start(spark: SparkSession, source: str, calendar: DataFrame, state: str, che
     return writer.start()
 
 
-def current(spark: SparkSession, state: str) -> DataFrame:
-    """The monthly metrics from the latest partials of every (month, customer) written so far."""
-    groups = spark.read.parquet(state)
+def latest_partials(spark: SparkSession, state: str, snapshot: str | None = None) -> DataFrame:
+    """The latest partials of every (month, customer), with the batch that wrote them.
+
+    With a ``snapshot`` table (written by ``compact``) only the batch folders after
+    the snapshot's batch are read; the filter is on the ``batch_id`` partition
+    column, so earlier folders are pruned before any file is opened.
+    """
     key = [*MONTH_KEY, "customer_key"]
+    groups = spark.read.parquet(state)
+    base = None
+    if snapshot is not None:
+        table = StoredTable(spark, snapshot)
+        if table.exists():
+            base = table.read()
+            as_of = base.agg(F.max("batch_id")).first()[0]
+            if as_of is not None:
+                groups = groups.where(F.col("batch_id") > F.lit(as_of))
+    rows = groups.select(*key, *PARTIALS, "batch_id")
+    if base is not None:
+        rows = base.select(*key, *PARTIALS, "batch_id").unionByName(rows)
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    latest = groups.withColumn("__rank", F.row_number().over(w)).where("__rank = 1")
+    return rows.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
+
+
+def compact(spark: SparkSession, state: str, snapshot: str) -> DataFrame:
+    """Store the latest partials as a new snapshot version, so later reads skip older batches.
+
+    Run it while the stream is stopped (``run_to_end`` does so after the query
+    ends), so no batch at or before the snapshot can still be replayed.
+    """
+    return StoredTable(spark, snapshot).commit(latest_partials(spark, state, snapshot))
+
+
+def current(spark: SparkSession, state: str, snapshot: str | None = None) -> DataFrame:
+    """The monthly metrics from the latest partials of every (month, customer) written so far."""
+    latest = latest_partials(spark, state, snapshot)
     monthly = latest.groupBy(*MONTH_KEY).agg(*[F.sum(c).alias(c) for c in PARTIALS],
                                              F.count(F.lit(1)).alias("distinct_customers"))
     return finish_monthly(monthly)
 
 
 def run_to_end(spark: SparkSession, source: str, calendar: DataFrame, state: str, checkpoint: str,
-               files_per_batch: int | None = None) -> DataFrame:
-    """Process every file now in ``source`` (resuming from the checkpoint) and return the metrics."""
+               files_per_batch: int | None = None, snapshot: str | None = None) -> DataFrame:
+    """Process every file now in ``source`` (resuming from the checkpoint) and return the metrics.
+
+    With ``snapshot`` the run ends by compacting the state into it.
+    """
     query = start(spark, source, calendar, state, checkpoint, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current(spark, state)
+    if snapshot is not None:
+        compact(spark, state, snapshot)
+    return current(spark, state, snapshot)

@@ -16,11 +16,17 @@ def test_monthly_metrics_stream_survives_a_restart(spark, scratch):
     landing = f"{scratch}/landing"
     # Newest months first, so the second round brings late rows for old months.
     fact.where("order_date >= '2015-01-01'").repartition(3).write.parquet(landing)
-    monthly_metrics.run_to_end(spark, landing, w.calendar_days, f"{scratch}/state", f"{scratch}/ckpt", 1)
+    snapshot = f"{scratch}/snapshot"
+    monthly_metrics.run_to_end(spark, landing, w.calendar_days, f"{scratch}/state", f"{scratch}/ckpt", 1,
+                               snapshot=snapshot)
     fact.where("order_date < '2015-01-01'").repartition(2).write.mode("append").parquet(landing)
     fact.where("order_date >= '2016-01-01'").limit(0).write.mode("append").parquet(landing)
-    out = monthly_metrics.run_to_end(spark, landing, w.calendar_days, f"{scratch}/state", f"{scratch}/ckpt", 1)
-    assert rows_of(out) == sql_rows(duck(folder), ALL_MONTHS_METRICS_SQL)
+    query = monthly_metrics.start(spark, landing, w.calendar_days, f"{scratch}/state", f"{scratch}/ckpt", 1)
+    query.awaitTermination()
+    expected = sql_rows(duck(folder), ALL_MONTHS_METRICS_SQL)
+    # The snapshot covers the first run; the later batches are read on top of it.
+    assert rows_of(monthly_metrics.current(spark, f"{scratch}/state", snapshot)) == expected
+    assert rows_of(monthly_metrics.current(spark, f"{scratch}/state")) == expected
 
 
 def test_order_stream_never_lets_an_older_version_win(spark, scratch):
