@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators import quality
@@ -197,3 +197,58 @@ SELECT * FROM order_headers h
 WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = h.order_id)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1
 """
+
+
+def late_lines(fact: DataFrame) -> DataFrame:
+    """Fact rows loaded in a later batch than the one that loaded most of their order week.
+
+    A week's expected batch is the lineage key holding most of its rows (the smaller
+    key on a tie). The per-week batch counts are one row per (week, batch), so the
+    expected-batch table stays small and joins back by week.
+    """
+    week = F.date_trunc("week", F.col("order_date")).cast("date")
+    keyed = fact.withColumn("week_start", week)
+    counts = keyed.groupBy("week_start", "lineage_key").agg(F.count(F.lit(1)).alias("__rows"))
+    ranked = counts.withColumn("__rank", F.row_number().over(
+        Window.partitionBy("week_start").orderBy(F.col("__rows").desc(), F.col("lineage_key"))))
+    expected = ranked.where("__rank = 1").select("week_start", F.col("lineage_key").alias("expected_lineage_key"))
+    return (keyed.join(expected, "week_start").where(F.col("lineage_key") > F.col("expected_lineage_key"))
+            .select("order_key", "order_date", "week_start", "lineage_key", "expected_lineage_key"))
+
+
+def late_loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines that arrived in a later load batch than their order week's."""
+    return late_lines(Warehouse(spark, folder).order_fact)
+
+
+def unknown_members(fact: DataFrame) -> DataFrame:
+    """Per load batch: rows, and rows whose customer or city is the Unknown member (key 0)."""
+    return fact.groupBy("lineage_key").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("customer_key") == 0).alias("unknown_customer_rows"),
+        F.count_if(F.col("city_key") == 0).alias("unknown_city_rows"),
+    )
+
+
+def unknown_member_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows pointing at the Unknown customer or city, per load batch."""
+    return unknown_members(Warehouse(spark, folder).order_fact)
+
+
+# DuckDB: rows loaded after their week's main batch.
+LATE_LOADED_LINES_SQL = """
+WITH k AS (SELECT *, CAST(date_trunc('week', order_date) AS DATE) AS week_start FROM order_fact),
+     c AS (SELECT week_start, lineage_key, COUNT(*) AS n FROM k GROUP BY 1, 2),
+     e AS (SELECT week_start, lineage_key AS expected_lineage_key FROM c
+           QUALIFY row_number() OVER (PARTITION BY week_start ORDER BY n DESC, lineage_key) = 1)
+SELECT k.order_key, k.order_date, k.week_start, k.lineage_key, e.expected_lineage_key
+FROM k JOIN e USING (week_start) WHERE k.lineage_key > e.expected_lineage_key
+"""
+
+# DuckDB: Unknown-member rows per load batch.
+UNKNOWN_MEMBER_ROWS_SQL = """
+SELECT lineage_key, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE customer_key = 0) AS unknown_customer_rows,
+       COUNT(*) FILTER (WHERE city_key = 0) AS unknown_city_rows
+FROM order_fact GROUP BY lineage_key
+"""
