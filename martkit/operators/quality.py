@@ -7,6 +7,7 @@ repeated key) back to the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 from martkit.functions import count_when, percent_drift, text_length
 from martkit.sources.store import ConstraintError, StoredTable, stage
 
+LOG = logging.getLogger("martkit")
+
 # The six load control totals, in output order.
 CONTROL_TOTALS = (
     "row_count", "picked_rows", "distinct_salespeople", "quantity_total",
@@ -245,11 +248,10 @@ def write_checked(table: StoredTable, df: DataFrame, not_null: Iterable[str] | N
 
 def store_or_keep(table: StoredTable, write) -> DataFrame:
     """Run a checked write; when a rule breaks, log it and return the table as it was."""
-    import logging
-
     try:
         return write()
     except ConstraintError as err:
-        logging.getLogger("martkit").warning("%s", err)
-        table.create() if table.schema is not None else None
+        LOG.warning("%s", err)
+        if table.schema is not None:
+            table.create()
         return table.read()
