@@ -114,10 +114,34 @@ def monthly_order_metrics(spark: SparkSession, folder: str, lo: str = "2015-05-0
     return monthly_metrics(fact_with_calendar(w.order_fact, w.calendar_days, lo, hi))
 
 
+def daily_sketches(joined: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per order date: the additive monthly partials and a mergeable sketch of its customers.
+
+    Days are the refresh unit: a new load only adds or replaces its own days, and
+    months are rolled up from days without touching the fact again.
+    """
+    return joined.groupBy("order_date", *MONTH_KEY).agg(
+        *monthly_partial_columns(), F.hll_sketch_agg("customer_key", lg_k).alias("customer_sketch"))
+
+
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """Monthly metrics rolled up from daily partials; customer sketches are merged, not re-counted."""
+    partial_names = [c for c in daily.columns if c not in ("order_date", *MONTH_KEY, "customer_sketch")]
+    monthly = daily.groupBy(*MONTH_KEY).agg(
+        *[F.sum(c).alias(c) for c in partial_names],
+        F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("distinct_customers"),
+    )
+    return finish_monthly(monthly)
+
+
 def monthly_order_metrics_approx(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
-    """Monthly order metrics for every month, with an estimated distinct customer count."""
+    """Monthly order metrics for every month, with an estimated distinct customer count.
+
+    Computed as a roll-up of per-day partials and customer sketches, the same path a
+    stored set of daily sketches is refreshed and read through.
+    """
     w = Warehouse(spark, folder)
-    return monthly_metrics(fact_with_calendar(w.order_fact, w.calendar_days), approx_lg_k=lg_k)
+    return monthly_from_daily(daily_sketches(fact_with_calendar(w.order_fact, w.calendar_days), lg_k))
 
 
 def monthly_summary_table(spark: SparkSession, location: str) -> StoredTable:

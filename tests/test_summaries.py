@@ -45,3 +45,23 @@ def test_a_week_spanning_two_months_gives_two_recap_rows(spark):
             for i, d in enumerate([dt.date(2016, 5, 31), dt.date(2016, 6, 1)])]
     recap = weekly_recap_frame(spark.createDataFrame(rows, schema_of("order_fact")), w.calendar_days)
     assert sorted(r["report_date"] for r in recap.collect()) == [dt.date(2016, 5, 31), dt.date(2016, 6, 1)]
+
+
+def test_monthly_estimates_from_stored_daily_sketches_refresh_by_day(spark, scratch):
+    from martkit.plans.summaries import daily_sketches, fact_with_calendar, monthly_from_daily, monthly_metrics
+
+    w = Warehouse(spark, data_dir("sf0.01"))
+    joined = fact_with_calendar(w.order_fact, w.calendar_days)
+    daily = StoredTable(spark, f"{scratch}/daily")
+    daily.commit(daily_sketches(joined.where("order_date < '2016-01-01'")))
+    daily.append(daily_sketches(joined.where("order_date >= '2016-01-01'")))
+    rolled = {(r[0], r[1]): r for r in monthly_from_daily(daily.read()).collect()}
+    exact = {(r[0], r[1]): r for r in monthly_metrics(joined).collect()}
+    assert rolled.keys() == exact.keys()
+    for k, r in exact.items():
+        got = rolled[k]
+        assert [got[c] for c in ("row_count", "avg_days_to_pick", "total_quantity", "avg_unit_price",
+                                 "avg_description_length")] == [
+            r[c] for c in ("row_count", "avg_days_to_pick", "total_quantity", "avg_unit_price",
+                           "avg_description_length")]
+        assert abs(got["distinct_customers"] - r["distinct_customers"]) <= 0.05 * r["distinct_customers"]
