@@ -36,12 +36,21 @@ def order_line_rows(headers: DataFrame, lines: DataFrame, first: str | None = No
 
     Line columns are prefixed ``line_`` so they do not clash with header columns.
     Orders without lines and lines without an order drop out of the inner join.
+    With a date range, headers and lines are first cut down to orders that have any
+    version in the range (a semi-join on a filter that reaches the scan), so only
+    those orders' versions and lines are shuffled; the range is then applied to each
+    order's latest version.
     """
-    orders = current_orders(headers)
+    in_range = F.lit(True)
     if first is not None:
-        orders = orders.where(F.col("order_date") >= date_lit(first))
+        in_range = in_range & (F.col("order_date") >= date_lit(first))
     if last is not None:
-        orders = orders.where(F.col("order_date") <= date_lit(last))
+        in_range = in_range & (F.col("order_date") <= date_lit(last))
+    if first is not None or last is not None:
+        candidates = headers.where(in_range).select("order_id").distinct()
+        headers = headers.join(candidates, "order_id", "left_semi")
+        lines = lines.join(candidates, "order_id", "left_semi")
+    orders = current_orders(headers).where(in_range)
     once = lines.repartition("order_id").dropDuplicates()
     renamed = once.select("order_id", *[F.col(c).alias(f"line_{c}") for c in LINE_COLUMNS])
     return orders.join(renamed, "order_id")
