@@ -49,12 +49,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def task_count(df: DataFrame, minimum: int | None = None) -> int:
-    """Tasks for a repartition of ``df``: its own partition count, at least ``shuffle.partitions``.
+def task_count(df: DataFrame, minimum: int = 1) -> int:
+    """Tasks for a range repartition of ``df``: as many as ``df`` has partitions.
 
     A scan's partitions are file splits of at most ``spark.sql.files.maxPartitionBytes``,
     so range-partitioning into as many tasks keeps each task about one split in size
-    however large the table grows.
+    however large the table grows, and a small table is not scattered over many
+    tiny files.
     """
-    floor = minimum or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, df.rdd.getNumPartitions())
+    return max(minimum, df.rdd.getNumPartitions())
