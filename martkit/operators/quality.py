@@ -222,11 +222,6 @@ def violation_counts(df: DataFrame, not_null: Iterable[str] = (), fits: StructTy
     return {k: v for k, v in counts.items() if v}
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str]) -> int:
-    """Number of key values held by more than one row."""
-    return check_primary_key(df, keys).count()
-
-
 def write_checked(table: StoredTable, df: DataFrame, not_null: Iterable[str] | None = None,
                   widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Stage a batch, check it against the table's key, types and rules, then commit it.

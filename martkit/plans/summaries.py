@@ -25,12 +25,8 @@ from martkit.session import run_folder
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
-# The key of the monthly summary, and its metric columns.
+# The key of the monthly summary.
 MONTH_KEY = ("calendar_year", "calendar_month_number")
-MONTHLY_METRICS = (
-    "row_count", "distinct_customers", "avg_days_to_pick", "total_quantity",
-    "avg_unit_price", "avg_description_length",
-)
 
 # Declared types of the stored monthly summary.
 MONTHLY_SUMMARY_SCHEMA = (

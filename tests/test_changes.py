@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.changes import assign_keys, delete_where, latest_versions, update_where
+from martkit.operators.changes import assign_keys, delete_where, insert_rows, latest_versions, update_where
 from martkit.plans.orders import current_orders_table, insert_orders, merge_batches
 from martkit.sources.store import ConstraintError
 from martkit.sources.tables import schema_of
@@ -84,3 +84,13 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(got) == 40 and got[5] == "v2" and got[7] == "v1" and got[41] == "new"
     reread = current_orders_table(spark, f"{scratch}/b", bucket_width=10).read()
     assert reread.count() == 40
+
+
+def test_insert_rows_stamps_the_batch_and_refuses_a_known_key(spark):
+    current = spark.createDataFrame([(1, "a", None)], "k BIGINT, v STRING, at TIMESTAMP_NTZ")
+    batch = spark.createDataFrame([(2, "b")], "k INT, v STRING")
+    out = insert_rows(current, batch, ["k"], {"at": F.lit("2016-06-30 09:00:00").cast("timestamp_ntz")})
+    assert sorted(map(tuple, out.collect()), key=repr) == [(1, "a", None), (2, "b", T(2016, 6, 30, 9))]
+    with pytest.raises(ConstraintError):
+        insert_rows(current, spark.createDataFrame([(1, "c")], "k INT, v STRING"), ["k"],
+                    {"at": F.lit(None).cast("timestamp_ntz")})
