@@ -78,16 +78,17 @@ class YearlyMembers:
         """Rows no member accepts: a null date or a date outside every member year."""
         return batch.where(year_label(F.col(self.col), self.years).isNull())
 
-    def split(self, df: DataFrame) -> DataFrame:
+    def split(self, df: DataFrame, check_keys: bool = True) -> DataFrame:
         """Fill every member from ``df`` in one pass; rows outside all members are not written.
 
-        Each member's (date, key) pairs are checked unique before anything is written.
-        ``df`` is read twice (check, then write), so it must be a stable table; stage
-        anything computed from a changing source first.
+        With ``check_keys`` each member's (date, key) pairs are checked unique before
+        anything is written (a shuffle of ``df``; skip it when the key is already
+        unique by construction). ``df`` is then read twice, so it must be a stable
+        table; stage anything computed from a changing source first.
         """
         labelled = df.withColumn("table_year", year_label(F.col(self.col), self.years)).where(
             F.col("table_year").isNotNull())
-        if check_primary_key(labelled, ["table_year", *self.key]).limit(1).count():
+        if check_keys and check_primary_key(labelled, ["table_year", *self.key]).limit(1).count():
             raise ConstraintError("repeated (date, key) pair within a member")
         self._write(labelled, "errorifexists")
         return self.union()

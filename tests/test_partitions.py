@@ -39,3 +39,11 @@ def test_members_prune_route_and_refuse(spark, scratch):
     assert members.union().count() == fact.count()
     fresh = first.withColumn("order_key", F.col("order_key") + 10**9)
     assert members.insert(fresh).count() == fact.count() + 1
+
+
+def test_split_refuses_a_repeated_date_and_key(spark, scratch):
+    fact = Warehouse(spark, data_dir("sf0.001")).order_fact
+    doubled = fact.unionByName(fact.orderBy("order_key").limit(1))
+    members = YearlyMembers(spark, f"{scratch}/years", [2013, 2014, 2015, 2016])
+    with pytest.raises(ConstraintError):
+        members.split(doubled)
