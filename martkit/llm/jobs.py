@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language, packing, token_counts, warc
+from martkit.llm import decontamination, domain_scores, language, neighbours, packing, token_counts, warc
 from martkit.session import run_folder
 
 
@@ -46,3 +46,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that lie in ten-word windows of the benchmark, and a digest of the items found."""
+    found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like those labelled as good."""
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return domain_scores.domain_scores(table(spark, folder, "documents"), good)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
