@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine over sharded, robustly pruned graphs.
 
 Rows are dealt at random into shards of bounded size. In each shard a directed graph grows from a regular one:
-greedy searches from the centre propose neighbours for every vector, and a relaxed distance rule keeps those that
+greedy searches from the centre and a few random rows propose neighbours for every vector, and a relaxed distance rule keeps those that
 lead in different directions. A query walks each shard's graph with a beam; the shards' best are merged.
 """
 
@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 
 from martkit.llm.storage import saved
 
-#: Vectors in a shard on average, edges from each, beam width, and how much nearer a kept neighbour must be to
-#: stand for another one.
-SHARD_ROWS, DEGREE, BEAM, RELAXED = 4000, 24, 48, 1.2
+#: Vectors in a shard on average, edges from each, and how much nearer a kept neighbour must be to stand for another one.
+SHARD_ROWS, DEGREE, RELAXED = 4000, 32, 1.2
+#: Beam width while building and for queries, and the number of rows where each search begins.
+BEAM, QUERY_BEAM, ENTRIES = 64, 160, 16
 #: Vectors searched together.
 BLOCK = 512
 
 
-def beam_search(x: np.ndarray, graph: np.ndarray, entry: int, queries: np.ndarray, width: int) -> np.ndarray:
+def beam_search(x: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """The `width` nearest rows of `x` met on the way to each query, nearest first; -1 where fewer were met."""
     n, each = len(queries), np.arange(len(queries))[:, None]
     ids, far = np.full((n, width), -1), np.full((n, width), np.inf, np.float32)
-    ids[:, 0], far[:, 0] = entry, 1 - queries @ x[entry]
+    ids[:, :len(entries)], far[:, :len(entries)] = entries, 1 - queries @ x[entries].T
     done = ids < 0
     while not done.all():
         at = (~done).argmax(1)[:, None]
@@ -68,18 +69,18 @@ def pruned(x: np.ndarray, of: np.ndarray, candidates: np.ndarray, degree: int, r
     return out
 
 
-def build(x: np.ndarray, seed: int = 7) -> tuple[np.ndarray, int]:
-    """Neighbours of each unit vector (-1: none), and the entry: the vector nearest to their mean."""
+def build(x: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours of each unit vector (-1: none), and the entries: the vector nearest to their mean, and random ones."""
     n, draw = len(x), np.random.default_rng(seed)
     steps = draw.permutation(np.arange(1, n))[:DEGREE]
     graph = np.full((n, DEGREE), -1)
     graph[:, :len(steps)] = (np.arange(n)[:, None] + steps) % n
-    entry = int((x @ x.mean(0)).argmax())
+    entries = np.unique(np.append(draw.permutation(n)[:ENTRIES - 1], (x @ x.mean(0)).argmax()))
     for relaxed in (1.0, RELAXED):
         order = draw.permutation(n)
         for at in range(0, n, BLOCK):
             rows = order[at:at + BLOCK]
-            met = beam_search(x, graph, entry, x[rows], BEAM)
+            met = beam_search(x, graph, entries, x[rows], BEAM)
             graph[rows] = pruned(x, rows, np.concatenate([met, graph[rows]], 1), DEGREE, relaxed)
             # each new neighbour may link back, nearest first where many do
             to, back = graph[rows].ravel(), np.repeat(rows, DEGREE)
@@ -94,7 +95,7 @@ def build(x: np.ndarray, seed: int = 7) -> tuple[np.ndarray, int]:
             for k in range(0, len(targets), BLOCK):
                 some = targets[k:k + BLOCK]
                 graph[some] = pruned(x, some, np.concatenate([graph[some], linked[k:k + BLOCK]], 1), DEGREE, relaxed)
-    return graph, entry
+    return graph, entries
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -122,13 +123,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id: str = "vec_id",
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
         x = np.array(group["vector"].tolist(), np.float64)
-        graph, entry = build(unit(x))
+        graph, entries = build(unit(x))
         return pd.DataFrame({"size": [x.shape[1]], "shard": [group["shard"].iloc[0]], "vectors": [x.tobytes()],
-                             "graph": [graph.astype(np.int32).tobytes()], "entry": [entry], "ids": [group["ids"].tolist()]})
+                             "graph": [graph.astype(np.int32).tobytes()], "entries": [entries.tolist()], "ids": [group["ids"].tolist()]})
 
     graphs = saved(kept.withColumn("size", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
                    .groupBy("size", "shard").applyInPandas(
-                       index, "size int, shard long, vectors binary, graph binary, entry long, ids array<array<long>>"), "graphs")
+                       index, "size int, shard long, vectors binary, graph binary, entries array<long>, ids array<array<long>>"), "graphs")
 
     asked = rows.where("query").select("id", "vector", F.size("vector").alias("size"))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, round(asked.count() / BLOCK)))))
@@ -152,7 +153,7 @@ def found(pair: dict, k: int) -> pa.RecordBatch:
     x = np.frombuffer(pair["vectors"], np.float64).reshape(-1, pair["size"])
     graph = np.frombuffer(pair["graph"], np.int32).reshape(len(x), -1)
     queries = np.array([q["vector"] for q in pair["queries"]], np.float64)
-    met = beam_search(unit(x), graph, pair["entry"], unit(queries), BEAM)
+    met = beam_search(unit(x), graph, np.array(pair["entries"]), unit(queries), QUERY_BEAM)
     norms, out = np.linalg.norm(x, axis=1), []
     for q, vector, ids in zip(pair["queries"], queries, met, strict=True):
         ids = ids[ids >= 0]
