@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import decontamination, domain_scores, language, neighbours, packing, token_counts, warc
+from martkit.llm import decontamination, domain_scores, language, neighbours, packing, repeats, token_counts, warc
 from martkit.session import run_folder
 
 
@@ -64,3 +64,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words in 50-word windows that an earlier document has too, and a digest of the rest."""
+    return repeats.repeated_passages(table(spark, folder, "documents"))

@@ -91,10 +91,16 @@ def grams(name: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
     """Names of the n consecutive words from each position that has so many after it."""
     if len(name) < n:
         return np.zeros(0, np.uint64)
-    base = _mixed(np.array([2 * seed + 1], np.uint64))[0] | np.uint64(1)
-    total = np.zeros(len(name) - n + 1, np.uint64)
-    for k in range(n):
-        total = total * base + name[k:k + len(total)]
+    base = int(_mixed(np.array([2 * seed + 1], np.uint64))[0]) | 1
+    total, length, block, size = np.zeros(len(name) + 1, np.uint64), 0, name, 1  # block: of `size` words from each position
+    while size <= n:
+        power = np.uint64(pow(base, size, 1 << 64))
+        if n & size:
+            m = len(name) - length - size + 1
+            total, length = total[:m] * power + block[length:length + m], length + size
+        if 2 * size <= n:
+            block = block[:-size] * power + block[size:]
+        size *= 2
     return _mixed(total)
 
 
