@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import decontamination, domain_scores, language, neighbours, packing, repeats, token_counts, warc
+from martkit.llm import decontamination, domain_scores, language, neighbours, packing, repeats, similar, token_counts, warc
 from martkit.session import run_folder
 
 
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words in 50-word windows that an earlier document has too, and a digest of the rest."""
     return repeats.repeated_passages(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share 85 % of their four-word shingles."""
+    return similar.similar_groups(table(spark, folder, "documents"), n=4, percent=85)
