@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import decontamination, domain_scores, language, neighbours, packing, repeats, similar, token_counts, warc
+from martkit.llm import decontamination, domain_scores, language, neighbours, packing, personal_data, repeats, similar, token_counts, warc
 from martkit.session import run_folder
 
 
@@ -74,3 +74,13 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that share 85 % of their four-word shingles."""
     return similar.similar_groups(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's pattern spans, and all spans of personal data as text."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.train(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["pattern"])
+    counts = [F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
