@@ -193,8 +193,8 @@ def repeated_passages(docs: DataFrame, window: int = 50, id: str = "doc_id", tex
     each = signed.select(text_id.alias("text_id"), F.explode("symbols").alias("symbol"))
     shared = each.groupBy("symbol").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a != b").select("symbol")
     shared = each.join(shared, "symbol").groupBy("text_id").agg(F.collect_set("symbol").alias("shared"))
-    looked_at = (firsts.withColumn("text_id", text_id).join(shared, "text_id", "left").where("bare or shared is not null")
-                 .select(F.col("md5").alias("of"), F.col("first"), "text_id", "shared"))
+    looked_at = saved(firsts.withColumn("text_id", text_id).join(shared, "text_id", "left").where("bare or shared is not null")
+     .select(F.col("md5").alias("of"), F.col("first"), "text_id", "shared"), "looked-at")
     suspects = saved(rows.select("place", "md5", "text").join(looked_at, (F.col("md5") == F.col("of")) & (F.col("place") == F.col("first")))
                      .select("place", "md5", "text", "text_id", "shared"), "suspects")
 

@@ -118,12 +118,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "do
     common = shown.groupBy("member").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a != b").select("member")
     # a partner may be smaller, and so demand fewer matches
     demanded = 1 + F.floor(F.lit(LONGER) * F.floor(F.col("n_shingles") * percent / 100))
-    matched = (shown.join(common, "member").groupBy("set", "n_shingles").agg(F.count("*").alias("matches"))
-               .where(F.col("matches") >= demanded).select("set"))
-    one_each = drawn.join(matched, "set").groupBy("set").agg(F.min("md5").alias("md5"))
-    texts = rows.select("md5", "text").join(one_each, "md5").select("set", "text")
-    first = saved(whole_sets(texts, n), "sets").dropDuplicates(["set"])
-    sets = saved(first, "distinct-sets")
+    matched = saved(shown.join(common, "member").groupBy("set", "n_shingles").agg(F.count("*").alias("matches"))
+                    .where(F.col("matches") >= demanded).select("set"), "matched")
+    one_each = (drawn.join(matched, "set").groupBy("set").agg(F.min(F.struct("id", "md5")).alias("one"))
+                .select("set", F.col("one.id").alias("of_id"), F.col("one.md5").alias("of_md5")))
+    texts = rows.join(one_each, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("md5") == F.col("of_md5")))
+    sets = saved(whole_sets(texts.select("set", "text").dropDuplicates(["set"]), n), "sets")
 
     # 2. from rare to frequent members, with longer prefixes where many candidates are expected
     member = sets.select("set", F.size("members").alias("n"), F.explode("members").alias("member"))
@@ -134,10 +134,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "do
     ranked = ranked.withColumn("spare", spare.cast("int")).where("spare > 0")
     cost = F.aggregate(F.slice("ranked", 1, F.col("spare")), F.lit(0).cast("long"), lambda c, r: c + r["sets"])
     demand = F.lit(1) + (cost > COSTLY).cast("int") + (cost > 10 * COSTLY).cast("int") + (cost > 100 * COSTLY).cast("int")
-    prefix = ranked.withColumn("demand", F.least(demand, F.size("ranked"))).withColumn("typical", F.size("ranked") / F.col("n"))
+    prefix = ranked.withColumn("demand", F.least(demand, F.size("ranked"))).withColumn("shared", F.size("ranked"))
+    # how much a set has in common with all others, for its size: highest for the text that copies were made from
+    prefix = prefix.withColumn("typical", F.aggregate("ranked", F.lit(0).cast("long"), lambda c, r: c + r["sets"]) / F.sqrt("n"))
     # every set shows the longest prefix anyone may ask for; `level` is the demand from which a member counts
-    prefix = prefix.select("set", "demand", "typical", F.posexplode(F.slice("ranked", 1, F.col("spare") + 3)).alias("at", "r"), "spare")
-    prefix = saved(prefix.select("set", "demand", "typical", F.col("r.member").alias("member"),
+    prefix = prefix.select("set", "n", "shared", "demand", "typical", F.posexplode(F.slice("ranked", 1, F.col("spare") + 3)).alias("at", "r"), "spare")
+    prefix = saved(prefix.select("set", "n", "shared", "demand", "typical", F.col("r.member").alias("member"), "at",
                                  F.greatest(F.lit(1), F.col("at") - F.col("spare") + 2).alias("level")), "prefixes")
 
     # 3. compare with the most typical set of each member, then whatever is still apart
@@ -148,10 +150,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "do
     apart = prefix.join(group, "set")
     mixed_members = apart.groupBy("member").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("member")
     apart = saved(apart.join(mixed_members, "member"), "apart")
-    side = lambda name: apart.select("member", *(F.col(c).alias(f"{c}_{name}") for c in ("set", "demand", "level", "group")))
+    side = lambda name: apart.select("member", *(F.col(c).alias(f"{c}_{name}") for c in ("set", "n", "shared", "demand", "level", "group", "at")))
     need = F.least("demand_a", "demand_b")
     pairs = (side("a").join(side("b"), "member").where("set_a < set_b and group_a != group_b")
              .where((F.col("level_a") <= need) & (F.col("level_b") <= need))
+             # of what the two must have in common for their sizes, the first match leaves all to come, the next one less
+             .where((100 + percent) * (F.least(F.col("shared_a") - F.col("at_a"), F.col("shared_b") - F.col("at_b")) + need - 1)
+                    >= percent * (F.col("n_a") + F.col("n_b")))
              .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"), need.alias("need")).agg(F.count("*").alias("matches"))
              .where("matches >= need").select("a", "b"))
     group = components(group, saved(verified(pairs, sets, percent), "links"))

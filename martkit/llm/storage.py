@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from martkit.session import run_folder
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """`df` written once as Parquet to the shared checkpoint folder and read back, which ends its lineage."""
+    """`df` written once as Parquet to the shared checkpoint folder and read back, which ends its lineage.
+
+    Executors keep a finished shuffle's files until the driver collects its garbage, so that is asked for here: the disk
+    that a job of several steps needs is then that of its largest step, not of all together.
+    """
     spark = df.sparkSession
     folder = run_folder(spark, name)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
