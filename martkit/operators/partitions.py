@@ -109,7 +109,7 @@ class YearlyMembers:
     def members(self, years: Sequence[int] | None = None) -> list[DataFrame]:
         """The requested members (all by default); only their folders are listed."""
         years = list(self.years if years is None else years)
-        schema = self._schema(years)
+        schema = self._schema(self.years)
         out = [self._member(y, schema) for y in years]
         return [m for m in out if m is not None]
 
@@ -125,6 +125,9 @@ class YearlyMembers:
     def union(self, years: Sequence[int] | None = None, view: str | None = None) -> DataFrame:
         """The members' union with each row's ``table_year``, optionally as a named view."""
         parts = self.members(years)
+        if not parts:  # members without rows yet have no folder
+            empty = self.spark.createDataFrame([], self._schema(self.years))
+            parts = [empty.select(F.lit(None).cast("int").alias("table_year"), *empty.columns)]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

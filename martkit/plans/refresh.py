@@ -30,9 +30,13 @@ from martkit.sources.tables import EXTRACT_COLUMNS, Warehouse
 LOG_SCHEMA = "step INT, name STRING, status STRING, row_count BIGINT, detail STRING"
 
 
-def nightly_run(spark: SparkSession, folder: str, root: str, since: str = "2016-05-01 00:00:00",
+def nightly_run(spark: SparkSession, folder: str, root: str, since: str = "1900-01-01 00:00:00",
                 day: str | None = None, max_drift_percent: float = 50.0) -> DataFrame:
-    """Run the chain against the warehouse in ``folder``, keeping state under ``root``."""
+    """Run the chain against the warehouse in ``folder``, keeping state under ``root``.
+
+    ``since`` is where the first run begins, by default before any order, so that the
+    current-orders table is whole; later runs begin at the stored high-water mark.
+    """
     w = Warehouse(spark, folder)
     log: list[tuple] = []
 

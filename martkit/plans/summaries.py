@@ -282,7 +282,8 @@ def weekly_recap(spark: SparkSession, folder: str) -> DataFrame:
                         key=("report_date",)).create()
     return store_or_keep(table, lambda: write_checked(
         table, weekly_recap_frame(w.order_fact, w.calendar_days),
-        not_null=["report_date", "row_count", "distinct_cities", "total_quantity", "backordered_rows"]))
+        not_null=["report_date", "row_count", "distinct_cities", "total_quantity", "backordered_rows",
+                  "avg_days_to_pick"]))
 
 
 # DuckDB over the warehouse tables: the monthly metrics for one date range.

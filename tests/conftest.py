@@ -1,24 +1,13 @@
-"""Shared fixtures: a local Spark session and DuckDB views over the warehouse test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 test warehouses comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: a local Spark session and folders for what a test writes."""
 
 from __future__ import annotations
 
-import glob
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]").appName("martkit-tests")
@@ -36,29 +25,3 @@ def spark():
 def scratch():
     """A new folder for one test's written tables."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if isinstance(value, bytearray):
-        return bytes(value)
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)

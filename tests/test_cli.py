@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from warehouse import data_dir
 from martkit.__main__ import jobs, main
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from warehouse import data_dir
 from martkit.plans.extract import IncrementalExtract, source_orders
 from martkit.plans.prospects import sample
 from martkit.sources.remote import FileSource

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from warehouse import data_dir
 from martkit.operators.partitions import YearlyMembers, partition_number
 from martkit.sources.store import ConstraintError
 from martkit.sources.tables import Warehouse

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from warehouse import data_dir
 from martkit.plans import reports, summaries, validation
 from martkit.plans.orders import current_orders
 from martkit.sources.tables import Warehouse

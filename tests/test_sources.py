@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from warehouse import data_dir
 from martkit.sources.remote import FileSource, JdbcSource
 from martkit.sources.tables import schema_of
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from warehouse import data_dir, duck, rows_of, sql_rows
 from martkit.plans.orders import CURRENT_ORDERS_SQL
 from martkit.plans.summaries import ALL_MONTHS_METRICS_SQL
 from martkit.sources.tables import Warehouse

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from warehouse import data_dir
 from martkit.plans.summaries import (backfill_monthly, monthly_summary_table, store_monthly_metrics,
                                      verify_monthly)
 from martkit.sources.store import StoredTable
