@@ -194,15 +194,15 @@ def repeated_passages(docs: DataFrame, window: int = 50, id: str = "doc_id", tex
     shared = each.groupBy("symbol").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a != b").select("symbol")
     shared = each.join(shared, "symbol").groupBy("text_id").agg(F.collect_set("symbol").alias("shared"))
     looked_at = saved(firsts.withColumn("text_id", text_id).join(shared, "text_id", "left").where("bare or shared is not null")
-     .select(F.col("md5").alias("of"), F.col("first"), "text_id", "shared"), "looked-at")
-    suspects = saved(rows.select("place", "md5", "text").join(looked_at, (F.col("md5") == F.col("of")) & (F.col("place") == F.col("first")))
-                     .select("place", "md5", "text", "text_id", "shared"), "suspects")
+                      .select(F.col("md5").alias("of"), F.col("first"), "text_id", "shared"), "looked-at")
+    texts = rows.select("place", "md5", "text", text_id.alias("text_id"))
+    suspects = texts.join(looked_at.drop("text_id"), (F.col("md5") == F.col("of")) & (F.col("place") == F.col("first")))
 
     windows = saved(possible_windows(suspects, window), "windows")
     least = windows.groupBy("one", "two").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least < most")
-    repeats = (windows.join(least.drop("most"), ["one", "two"]).where("place > least")
-               .groupBy("text_id", "place").agg(F.collect_set("at").alias("starts")))
-    cut = without(suspects.drop("shared").join(repeats, ["text_id", "place"]).select("md5", "place", "text", "starts"), window)
+    repeats = saved(windows.join(least.drop("most"), ["one", "two"]).where("place > least")
+                    .groupBy("text_id", "place").agg(F.collect_set("at").alias("starts")), "repeats")
+    cut = without(texts.join(repeats, ["text_id", "place"]).select("md5", "place", "text", "starts"), window)
     cut = cut.dropDuplicates(["md5", "place"])
 
     copy = (F.col("place") > F.col("first")) & (F.col("n_words") >= window)
