@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.session import run_folder
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Collect the driver's garbage, upon which executors delete the files of shuffles that nothing refers to."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet to the shared checkpoint folder and read back, which ends its lineage.
 
@@ -17,14 +24,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
+    drop_finished_shuffles(spark)  # the step before this one is let go for good by now
     df.write.parquet(folder)
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    drop_finished_shuffles(spark)
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def text_md5(column):
+def text_md5(column: Column) -> Column:
     """Names a whole text by its content; a null text has its own name."""
-    from pyspark.sql import functions as F
-
     return F.coalesce(F.md5(column), F.lit(""))
