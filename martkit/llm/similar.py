@@ -9,7 +9,8 @@ thus demands more matches. The join goes from cheap prefixes to costly ones:
 2. The rest show all members once, which yields how many sets have each. In the order from rare to frequent, each set
    lengthens its prefix, and the matches it demands, by the estimated cost of its candidates.
 3. Candidates are verified exactly. To avoid all pairs within a group of copies, each shingle's sets are first compared
-   with the most typical one of them; only sets that are still in different groups are compared further.
+   with the most typical one of them; only sets that are still in different groups are compared further. Two edited
+   copies of one source are compared only if what they have from it suffices, or if they share something it lacks.
 """
 
 from __future__ import annotations
@@ -101,6 +102,40 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("one") + F.size("two") - common)).select("a", "b")
 
 
+def beyond_source(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each set in `apart`: its source, how many members it has from there (inside), and the others (beyond).
+
+    The source is the most typical set that it shares a member with, perhaps itself: for edited copies, their original.
+    """
+    top = apart.groupBy("member").agg(F.max(F.struct("typical", "set")).alias("top"))
+    source = apart.join(top, "member").groupBy("set", "n", "group").agg(F.max("top")["set"].alias("source"))
+    return (source.join(sets, "set").join(sets.select(F.col("set").alias("source"), F.col("members").alias("origin")), "source")
+            .withColumn("beyond", F.array_except("members", "origin"))
+            .select("set", "n", "group", "source", (F.col("n") - F.size("beyond")).alias("inside"), "beyond"))
+
+
+def alike_beyond_source(beyond: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of one source, in different groups, that share a member which the source lacks.
+
+    Edited copies have most of their source in common, so that says little; two that share nothing else have at most
+    the smaller `inside` in common.
+    """
+    member = beyond.select("set", "n", "group", "source", "inside", F.explode("beyond").alias("member"))
+    frequency = (member.groupBy("source", "member").agg(F.count("*").alias("sets"), F.min("group").alias("x"), F.max("group").alias("y"))
+                 .where("x != y").select("source", "member", "sets"))
+    ranked = (member.join(frequency, ["source", "member"]).groupBy("set", "n", "group", "source", "inside")
+              .agg(F.array_sort(F.collect_list(F.struct("sets", "member"))).alias("ranked")).withColumn("common", F.size("ranked")))
+    # so many matches are needed beyond the source, and the first of them comes no later than this
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(percent) / 100) - F.col("inside")).cast("int")
+    shown = ranked.withColumn("last", F.col("common") - needed + 1).where("last > 0").select(
+        "set", "n", "group", "source", "inside", "common", F.posexplode(F.slice("ranked", 1, F.col("last"))).alias("at", "r"))
+    side = lambda name: shown.select("source", F.col("r.member").alias("member"), *(F.col(c).alias(f"{c}_{name}") for c in ("set", "n", "group", "inside", "common", "at")))
+    most = F.least("inside_a", "inside_b") + F.least(F.col("common_a") - F.col("at_a"), F.col("common_b") - F.col("at_b"))
+    return (side("a").join(side("b"), ["source", "member"]).where("set_a < set_b and group_a != group_b")
+            .where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
+            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents connected by links between texts of which 100 * shared >= percent * all distinct shingles of n words.
 
@@ -150,15 +185,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "do
     apart = prefix.join(group, "set")
     mixed_members = apart.groupBy("member").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("member")
     apart = saved(apart.join(mixed_members, "member"), "apart")
-    side = lambda name: apart.select("member", *(F.col(c).alias(f"{c}_{name}") for c in ("set", "n", "shared", "demand", "level", "group", "at")))
-    need = F.least("demand_a", "demand_b")
+    beyond = saved(beyond_source(apart, sets), "beyond")
+    apart = apart.join(beyond.select("set", "source", "inside"), "set")
+    side = lambda name: apart.select("member", *(F.col(c).alias(f"{c}_{name}") for c in ("set", "n", "shared", "demand", "level", "group", "at", "source", "inside")))
+    need, enough = F.least("demand_a", "demand_b"), F.lit(percent) * (F.col("n_a") + F.col("n_b"))
     pairs = (side("a").join(side("b"), "member").where("set_a < set_b and group_a != group_b")
              .where((F.col("level_a") <= need) & (F.col("level_b") <= need))
              # of what the two must have in common for their sizes, the first match leaves all to come, the next one less
-             .where((100 + percent) * (F.least(F.col("shared_a") - F.col("at_a"), F.col("shared_b") - F.col("at_b")) + need - 1)
-                    >= percent * (F.col("n_a") + F.col("n_b")))
+             .where((100 + percent) * (F.least(F.col("shared_a") - F.col("at_a"), F.col("shared_b") - F.col("at_b")) + need - 1) >= enough)
+             .where((F.col("source_a") != F.col("source_b")) | ((100 + percent) * F.least("inside_a", "inside_b") >= enough))
              .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"), need.alias("need")).agg(F.count("*").alias("matches"))
              .where("matches >= need").select("a", "b"))
+    pairs = pairs.union(alike_beyond_source(beyond, percent)).distinct()
     group = components(group, saved(verified(pairs, sets, percent), "links"))
 
     drawn = drawn.select("id", "n_shingles", "set").join(group, "set", "left").withColumn("group", F.coalesce("group", "set"))
