@@ -150,9 +150,14 @@ def log_sum(values: list[float]) -> float:
 
 
 def train(docs: DataFrame, text: str = "text") -> SpanField:
-    """A random field from at most TRAINING_TEXTS texts with long numbers, those with the smallest hashes."""
+    """A random field from at most TRAINING_TEXTS texts with long numbers: the smallest hash of each of so many hash classes.
+
+    Tasks send the driver nothing but those texts, however many tasks there are.
+    """
     some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9][0-9 ().+-]{7,}[0-9]") & (F.length("text") < 20_000))
-    field = SpanField().learn([r[0] for r in some.orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).collect()])
+    some = some.withColumn("hash", F.xxhash64("text")).groupBy(F.pmod("hash", F.lit(TRAINING_TEXTS)).alias("class"))
+    chosen = some.agg(F.min(F.struct("hash", "text"))["text"].alias("text"), F.min("hash").alias("hash")).collect()
+    field = SpanField().learn([r["text"] for r in sorted(chosen, key=lambda r: r["hash"])])
     field.weight = defaultdict(float, field.weight)
     return field
 
