@@ -7,7 +7,6 @@ from martkit.functions.expressions import (
     trunc_div,
     rounded_ratio,
     rounded_mean,
-    truncated_mean,
     text_length,
     days_between,
     count_when,
@@ -16,7 +15,6 @@ from martkit.functions.expressions import (
     date_lit,
     ts_lit,
     parse_mdy,
-    default,
     strip_suffix,
     distinct_estimate,
     edit_stamp,
@@ -29,7 +27,6 @@ __all__ = [
     "trunc_div",
     "rounded_ratio",
     "rounded_mean",
-    "truncated_mean",
     "text_length",
     "days_between",
     "count_when",
@@ -38,7 +35,6 @@ __all__ = [
     "date_lit",
     "ts_lit",
     "parse_mdy",
-    "default",
     "strip_suffix",
     "distinct_estimate",
     "edit_stamp",

@@ -26,7 +26,6 @@ __all__ = [
     "trunc_div",
     "rounded_ratio",
     "rounded_mean",
-    "truncated_mean",
     "text_length",
     "days_between",
     "count_when",
@@ -35,7 +34,6 @@ __all__ = [
     "date_lit",
     "ts_lit",
     "parse_mdy",
-    "default",
     "strip_suffix",
     "distinct_estimate",
     "edit_stamp",
@@ -58,8 +56,9 @@ def is_current(valid_to: str = "valid_to") -> Column:
 
 
 def date_lit(value: str | dt.date) -> Column:
-    """A typed date literal."""
-    return F.lit(str(value)).cast("date")
+    """A typed date literal, from a date or from text such as ``2016-05-07`` or ``5/7/2016`` (month first)."""
+    text = str(value)
+    return parse_mdy(F.lit(text)) if "/" in text else F.lit(text).cast("date")
 
 
 def ts_lit(value: str | dt.datetime) -> Column:
@@ -77,11 +76,6 @@ def parse_mdy(text: Column) -> Column:
     return F.to_date(text, "M/d/yyyy")
 
 
-def default(value: Column, fallback: Column) -> Column:
-    """The value, or the fallback when it is null."""
-    return F.coalesce(value, fallback)
-
-
 def strip_suffix(text: Column, n: int) -> Column:
     """The text without its last ``n`` characters."""
     return F.left(text, F.length(text) - F.lit(n))
@@ -125,11 +119,6 @@ def rounded_mean(total: Column, count: Column, scale: int = 2, total_scale: int
     return rounded_ratio(total.cast(DecimalType(38, total_scale)) * unit, count.cast(_D38) * unit, scale)
 
 
-def truncated_mean(total: Column, count: Column) -> Column:
-    """Integer mean truncated toward zero, as an integer average is."""
-    return trunc_div(total, count)
-
-
 def text_length(value: Column) -> Column:
     """Characters in the value written as text, trailing blanks not counted."""
     return F.length(F.rtrim(value.cast("string")))

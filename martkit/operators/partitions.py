@@ -47,7 +47,8 @@ def range_partition(df: DataFrame, target: str, col: str, boundaries: Sequence[s
     n = tasks or task_count(df)
     labelled = df.withColumn("partition_number", partition_number(F.col(col), boundaries))
     keys = [col, *[c for c in tiebreak if c in df.columns]]
-    ordered = labelled.repartitionByRange(n, "partition_number", *keys).sortWithinPartitions(*keys)
+    # the writer keeps this order, since it begins with the partition column
+    ordered = labelled.repartitionByRange(n, "partition_number", *keys).sortWithinPartitions("partition_number", *keys)
     ordered.write.mode("errorifexists").partitionBy("partition_number").parquet(target)
     return spark.read.schema(labelled.schema).parquet(target)
 
@@ -96,7 +97,7 @@ class YearlyMembers:
     def _write(self, labelled: DataFrame, mode: str) -> None:
         n = task_count(labelled)
         keys = [self.col, *[k for k in self.key if k != self.col]]
-        ordered = labelled.repartitionByRange(n, "table_year", *keys).sortWithinPartitions(*keys)
+        ordered = labelled.repartitionByRange(n, "table_year", *keys).sortWithinPartitions("table_year", *keys)
         ordered.write.mode(mode).partitionBy("table_year").parquet(self.root)
 
     def _member(self, year: int, schema) -> DataFrame | None:

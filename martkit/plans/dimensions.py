@@ -46,20 +46,25 @@ def expired(valid_to: str = "valid_to") -> Column:
     return F.coalesce(F.col(valid_to) != sentinel(), F.lit(False))
 
 
-def archive_history(dim: DataFrame, history: StoredTable, key: str, move: bool = False) -> tuple[DataFrame, DataFrame]:
+def archive_history(dim: DataFrame | StoredTable, history: StoredTable, key: str,
+                    move: bool = False) -> tuple[DataFrame, DataFrame]:
     """Append expired versions the history does not hold yet; returns (live, history).
 
     By default the live dimension is returned unchanged, so expired versions then
     exist in both; with ``move=True`` the live result drops them, and live plus
-    history equals the original rows. Only new versions are written (an appended
-    folder), so a rerun adds nothing.
+    history equals the original rows. If the dimension is a stored table, a move also
+    gives that table a new version without them, once the history holds them. Only
+    new versions are written to the history (an appended folder), so a rerun adds nothing.
     """
     history.create()
+    rows = dim.read() if isinstance(dim, StoredTable) else dim
     held = history.read().select(key)
-    new = dim.where(expired()).join(held, key, "left_anti")
+    new = rows.where(expired()).join(held, key, "left_anti")
     stored = history.append(new)
-    live = dim.where(~expired()) if move else dim
-    return live, stored
+    if not move:
+        return rows, stored
+    live = rows.where(~expired())
+    return (dim.commit(live) if isinstance(dim, StoredTable) else live), stored
 
 
 def with_history(live: DataFrame, history: DataFrame, view: str | None = None) -> DataFrame:
@@ -93,8 +98,15 @@ def salesperson_change_counts(spark: SparkSession, folder: str, lo: str = "2016-
 
 
 def archive_employee_history(spark: SparkSession, folder: str, move: bool = False) -> DataFrame:
-    """Copy expired employee versions into a new columnar history table; returns the history."""
+    """Copy expired employee versions into a new columnar history table; returns the history.
+
+    With ``move`` they also leave the live table, a stored copy of the folder's, which itself is only read.
+    """
     emp = Warehouse(spark, folder).employee_versions
+    if move:
+        live = employee_history_table(spark, run_folder(spark, "employee_live"))
+        live.commit(emp)
+        emp = live
     history = employee_history_table(spark, run_folder(spark, "employee_history"))
     return archive_history(emp, history, "employee_key", move)[1]
 

@@ -75,8 +75,8 @@ def monthly_partial_columns() -> list[Column]:
     ]
 
 
-def finish_monthly(partials: DataFrame, keys=MONTH_KEY) -> DataFrame:
-    """Turn partials plus ``distinct_customers`` into the six monthly metrics."""
+def finish_monthly(partials: DataFrame, keys=MONTH_KEY, extra=()) -> DataFrame:
+    """Turn partials plus ``distinct_customers`` into the six monthly metrics; ``extra`` columns are kept as they are."""
     return partials.select(
         *keys,
         F.col("rows").cast("long").alias("row_count"),
@@ -87,6 +87,7 @@ def finish_monthly(partials: DataFrame, keys=MONTH_KEY) -> DataFrame:
         rounded_mean(F.col("unit_price_sum"), F.col("unit_price_rows"), 2, total_scale=2)
         .cast(DecimalType(18, 2)).alias("avg_unit_price"),
         trunc_div(F.col("description_length_sum"), F.col("rows")).alias("avg_description_length"),
+        *extra,
     )
 
 
@@ -229,13 +230,11 @@ def verify_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) ->
     stored = table.read()
     joined = fact_with_calendar(fact, calendar)
     aggs = [*monthly_partial_columns(), F.count_distinct("customer_key").alias("distinct_customers")]
-    if "distinct_pickers" in stored.columns:
+    backfilled = [c for c in BACKFILL_COLUMNS if c in stored.columns]
+    if backfilled:
         aggs += [F.count_distinct("picker_key").alias("distinct_pickers"),
                  F.count_distinct("stock_item_key").alias("distinct_items")]
-    partials = joined.groupBy(*MONTH_KEY).agg(*aggs)
-    fresh = finish_monthly(partials)
-    if "distinct_pickers" in stored.columns:
-        fresh = fresh.join(partials.select(*MONTH_KEY, "distinct_pickers", "distinct_items"), list(MONTH_KEY))
+    fresh = finish_monthly(joined.groupBy(*MONTH_KEY).agg(*aggs), extra=backfilled)
     fresh = fresh.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in fresh.columns
                            if c in stored.columns])
     return compare_metrics(stored, fresh)

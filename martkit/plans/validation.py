@@ -167,7 +167,8 @@ WHERE k.order_key <> k.original_order_key
 
 def orphan_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct order lines whose order id has no header row at all."""
-    return lines.dropDuplicates().join(headers.select("order_id"), "order_id", "left_anti").select(*lines.columns)
+    # few lines are left to compare with each other
+    return lines.join(headers.select("order_id"), "order_id", "left_anti").select(*lines.columns).dropDuplicates()
 
 
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +182,8 @@ def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     from martkit.plans.orders import current_orders
 
     w = Warehouse(spark, folder)
-    current = current_orders(w.order_headers)
-    return current.join(w.order_lines.select("order_id"), "order_id", "left_anti").select(*current.columns)
+    bare = w.order_headers.join(w.order_lines.select("order_id"), "order_id", "left_anti").select(*w.order_headers.columns)
+    return current_orders(bare)  # all versions of an order are bare or none is
 
 
 # DuckDB: distinct lines without a header.
@@ -212,7 +213,8 @@ def late_lines(fact: DataFrame) -> DataFrame:
     ranked = counts.withColumn("__rank", F.row_number().over(
         Window.partitionBy("week_start").orderBy(F.col("__rows").desc(), F.col("lineage_key"))))
     expected = ranked.where("__rank = 1").select("week_start", F.col("lineage_key").alias("expected_lineage_key"))
-    return (keyed.join(expected, "week_start").where(F.col("lineage_key") > F.col("expected_lineage_key"))
+    # one row per week, so its size is bounded by the calendar and the fact needs no shuffle by week
+    return (keyed.join(F.broadcast(expected), "week_start").where(F.col("lineage_key") > F.col("expected_lineage_key"))
             .select("order_key", "order_date", "week_start", "lineage_key", "expected_lineage_key"))
 
 

@@ -36,3 +36,13 @@ def test_archive_copies_by_default_and_moves_on_request(spark, scratch):
     assert sorted(bytes(r["photo"]) for r in again.collect()) == [b"\x01", b"\x02"]
     live, stored = archive_history(dim, employee_history_table(spark, f"{scratch}/move"), "employee_key", move=True)
     assert sorted(r["employee_key"] for r in with_history(live, stored).collect()) == [1, 2, 3]
+
+
+def test_a_move_takes_expired_versions_out_of_the_stored_live_table(spark, scratch):
+    table = employee_history_table(spark, f"{scratch}/live")
+    table.commit(employees(spark, [(1, T(2013, 1, 1), T(2014, 1, 1)), (2, T(2014, 1, 1), END)]))
+    history = employee_history_table(spark, f"{scratch}/history")
+    for _ in range(2):
+        archive_history(table, history, "employee_key", move=True)
+        assert [r["employee_key"] for r in table.read().collect()] == [2]
+        assert [r["employee_key"] for r in history.read().collect()] == [1]

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from martkit.functions import (days_between, percent_drift, rounded_mean, rounded_ratio, text_length,
+from martkit.functions import (date_lit, days_between, percent_drift, rounded_mean, rounded_ratio, text_length,
                                trunc_div)
 
 
@@ -56,3 +56,8 @@ def test_percent_drift_rounds_operands_and_guards_zero(spark):
     data = [(Decimal("12.90"), Decimal("10.40")), (Decimal("5.00"), Decimal("0.00")), (None, Decimal("1.00"))]
     got = one(spark, percent_drift(F.col("c"), F.col("b")), data, "c DECIMAL(18,2), b DECIMAL(18,2)")
     assert got == [Decimal("30.000000"), None, None]
+
+
+def test_date_literals_read_both_ways_of_writing(spark):
+    row = spark.range(1).select(date_lit("2016-05-07").alias("a"), date_lit("5/7/2016").alias("b"), date_lit(dt.date(2016, 5, 7)).alias("c")).first()
+    assert set(row) == {dt.date(2016, 5, 7)}

@@ -25,6 +25,9 @@ def test_members_prune_route_and_refuse(spark, scratch):
     members = YearlyMembers(spark, f"{scratch}/years", [2013, 2014, 2015, 2016])
     union = members.split(fact)
     assert union.count() == fact.count()
+    for path in union.inputFiles():
+        dates = [r[0] for r in spark.read.parquet(path).select("order_date").toLocalIterator()]
+        assert dates == sorted(dates)
     read = members.read_range("2015-07-17", "2015-08-01")
     assert all("table_year=2015" in f for f in read.inputFiles())
     assert read.count() == fact.where((F.col("order_date") >= "2015-07-17") & (F.col("order_date") < "2015-08-01")).count()
