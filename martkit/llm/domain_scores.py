@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.words import chunks, mixed, words
+from martkit.llm.words import chunks, mixed, text_bytes, words
 
-#: Words of the shared vocabulary, the most frequent ones; all others count as one unknown word.
+#: Words of the shared vocabulary, the most frequent ones; all others count as one unknown word. At most 65,535: texts
+#: meet the list of targets as two bytes a word.
 VOCABULARY = 16_384
 #: Cells into which the counts of word pairs are hashed, in both models alike. With the vocabulary they bound the
 #: models' size, whatever the size of the corpus.
@@ -75,29 +76,44 @@ def vocabulary(texts: DataFrame) -> np.ndarray:
     return np.sort(top.view(np.uint64))
 
 
-def count_models(texts: DataFrame) -> Models:
-    """Both models from rows of text and target: the target's from those with target true, the background's from all."""
+def count_models(texts: DataFrame, wanted: DataFrame) -> Models:
+    """Both models from rows of id and text: the target's from those whose id is in `wanted`, the background's from all.
+
+    The list of targets grows with the corpus, so it may have to be joined by a shuffle. Texts go there as the places of
+    their words in the vocabulary, a fraction of their size.
+    """
     names = vocabulary(texts)
     shared = texts.sparkSession.sparkContext.broadcast(names)
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            at, first = numbered(batch.column("text"), shared.value)
+            data = at.astype(np.uint16).tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([data[2 * a:2 * b] for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())],
+                names=["id", "places"])
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(shared.value) + 1
         total = np.zeros((2, size + PAIR_CELLS), np.int64)
-        for batch in chunks(batches, "text"):
-            at, first = numbered(batch.column("text"), shared.value)
-            before = np.append(size - 1, at[:-1])
+        for batch in chunks(batches, "places"):
+            data, offsets = text_bytes(batch.column("places"))
+            at, first = data.view(np.uint16).astype(np.int64), offsets // 2
+            before = np.append(size - 1, at[:-1])[:len(at)]
             before[first[:-1][np.diff(first) > 0]] = size - 1
-            wanted = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
+            own = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
             cell = size + pair_cells(before, at)
-            for m, own in enumerate((wanted, slice(None))):
-                total[m] += np.bincount(at[own], minlength=total.shape[1]) + np.bincount(cell[own], minlength=total.shape[1])
+            for m, some in enumerate((own, slice(None))):
+                total[m] += np.bincount(at[some], minlength=total.shape[1]) + np.bincount(cell[some], minlength=total.shape[1])
         cells = np.flatnonzero(total[1])
         for k in range(0, len(cells), 50_000):
             some = cells[k:k + 50_000]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, total[0][some], total[1][some])],
                                              names=["cell", "target", "background"])
 
-    cells = texts.select("text", "target").mapInArrow(counts, "cell long, target long, background long")
+    places = texts.mapInArrow(number, f"id {texts.schema['id'].dataType.simpleString()}, places binary")
+    places = places.join(wanted, F.col("id") == F.col("wanted"), "left").select("places", F.col("wanted").isNotNull().alias("target"))
+    cells = places.mapInArrow(counts, "cell long, target long, background long")
     rows = cells.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
     total = np.zeros((2, len(names) + 1 + PAIR_CELLS))
     total[:, rows["cell"].to_numpy(np.int64)] = rows[["target", "background"]].to_numpy(float).T
@@ -130,5 +146,4 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", te
     """Scores of all `docs` (see `score`); those whose id is in the first column of `target_ids` are the target."""
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("wanted")).distinct()
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    texts = texts.join(wanted, F.col("id") == F.col("wanted"), "left").select("text", F.col("wanted").isNotNull().alias("target"))
-    return score(docs, count_models(texts), id, text)
+    return score(docs, count_models(texts, wanted), id, text)
