@@ -101,6 +101,28 @@ def quarantine_prospects(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(prospects, target, rejects)
 
 
+def cleaned(df: DataFrame) -> DataFrame:
+    """Prospects without outer spaces, with five-digit zip codes and phones as 999-999-9999; equal rows count once.
+
+    What doesn't look like a zip code with its +4 part or like a phone of ten digits (after a leading 1) stays as it is.
+    """
+    text = {f.name: F.trim(F.col(f.name)) for f in df.schema if isinstance(f.dataType, StringType)}
+    zip_code, phone = text["zip_code"], text["phone"]
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    text["zip_code"] = F.when(zip_code.rlike(r"\A[0-9]{5}-[0-9]{4}\z"), F.left(zip_code, F.lit(5))).otherwise(zip_code)
+    text["phone"] = F.when(digits.rlike(r"\A1?[0-9]{10}\z"), F.regexp_replace(
+        F.right(digits, F.lit(10)), "^(...)(...)(....)$", "$1-$2-$3")).otherwise(phone)
+    return df.withColumns(text).dropDuplicates()
+
+
+def clean_prospects(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the prospect list, load what then fits the typed target and quarantine the rest with its problems."""
+    root = run_folder(spark, "clean_prospects")
+    target = StoredTable(spark, f"{root}/typed", PROSPECT_TARGET, key=("id",))
+    quarantine(cleaned(Warehouse(spark, folder).prospect_list), target, StoredTable(spark, f"{root}/quarantine"))
+    return target.read()
+
+
 def load_typed(df: DataFrame, target: StoredTable, renames: dict[str, str] | None = None) -> DataFrame:
     """Check the whole batch, then write it to the typed target, or write nothing.
 
@@ -176,3 +198,16 @@ WITH q AS ({QUARANTINE_PROSPECTS_SQL})
 SELECT CAST(id AS INTEGER) AS id, name, address, zip_code, phone, city, country, notes, sid FROM q
 WHERE NOT EXISTS (SELECT 1 FROM q WHERE NOT accepted OR TRY_CAST(id AS INTEGER) IS NULL)
 """
+
+# DuckDB: repaired prospects that fit the typed target.
+CLEAN_PROSPECTS_SQL = r"""
+WITH t AS (SELECT id, trim(name, ' ') AS name, trim(address, ' ') AS address, trim(zip_code, ' ') AS z, trim(phone, ' ') AS p,
+                  regexp_replace(phone, '[^0-9]', '', 'g') AS d, trim(city, ' ') AS city, trim(country, ' ') AS country,
+                  trim(notes, ' ') AS notes, sid FROM prospect_list),
+c AS (SELECT DISTINCT id, name, address, CASE WHEN regexp_full_match(z, '[0-9]{5}-[0-9]{4}') THEN z[:5] ELSE z END AS zip_code,
+             CASE WHEN regexp_full_match(d, '1?[0-9]{10}') THEN d[-10:-8] || '-' || d[-7:-5] || '-' || d[-4:] ELSE p END AS phone,
+             city, country, notes, sid FROM t)
+SELECT * REPLACE (CAST(id AS INT) AS id) FROM (SELECT * FROM c QUALIFY COUNT(*) OVER (PARTITION BY id) = 1)
+WHERE TRY_CAST(id AS INT) IS NOT NULL AND length(name) <= 50 AND length(address) <= 100 AND length(zip_code) <= 5
+  AND length(phone) <= 12 AND length(city) <= 40 AND length(country) <= 60 AND length(notes) <= 10 AND sid IS NOT NULL
+"""

@@ -87,9 +87,11 @@ class StoredTable:
         except AnalysisException:
             return None
 
-    def current(self) -> tuple[int, list[str], str] | None:
+    def current(self) -> tuple[int, list[str] | None, str] | None:
         """(version, data folders, schema) of the latest commit, or None before the first.
 
+        A dropped table has None for its folders.
+
         The log is read once per object; later commits through the same object
         update the remembered head (one writer per table).
         """
@@ -102,7 +104,14 @@ class StoredTable:
         return self._head
 
     def exists(self) -> bool:
-        return self.current() is not None
+        head = self.current()
+        return head is not None and head[1] is not None
+
+    def drop(self) -> None:
+        """Record that the table no longer exists; its files stay until the warehouse's owner deletes them."""
+        if self.exists():
+            version, _, ddl = self.current()
+            self._record(version + 1, None, StructType.fromJson(json.loads(ddl)))
 
     def create(self) -> "StoredTable":
         """Create the table empty with its declared types, unless it already exists."""
@@ -120,15 +129,13 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The latest committed version."""
-        head = self.current()
-        if head is None:
+        if not self.exists():
             raise FileNotFoundError(f"no committed version at {self.location}")
-        _, folders, ddl = head
+        _, folders, ddl = self.current()
         return self._read_folders(folders, ddl)
 
     def data_folders(self) -> list[str]:
-        head = self.current()
-        return [] if head is None else head[1]
+        return self.current()[1] if self.exists() else []
 
     # The bucket of rows whose bucket column is null.
     NULL_BUCKET = -(2**62)
@@ -187,7 +194,7 @@ class StoredTable:
             leaves = [f"{folder}/{self.BUCKET}={b}" for b in written]
         else:
             leaves = [folder]
-        return df, leaves, version, [] if head is None else head[1]
+        return df, leaves, version, self.data_folders()
 
     def _written_buckets(self, folder: str) -> list[int]:
         """Buckets present in a freshly written bucketed folder, from its partition column."""
@@ -197,14 +204,14 @@ class StoredTable:
             return []
         return sorted(r[0] for r in found if r[0] is not None)
 
-    def _record(self, version: int, folders: list[str], schema: StructType) -> None:
+    def _record(self, version: int, folders: list[str] | None, schema: StructType) -> None:
         record = self.spark.createDataFrame(
             [(version, json.dumps(folders), schema.json(),
               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "version INT, folders STRING, schema STRING, committed_at TIMESTAMP_NTZ",
         )
         record.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._head = (version, list(folders), schema.json())
+        self._head = (version, folders, schema.json())
 
     def commit(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
         """Write ``df`` as a new version that replaces the table; returns the stored rows."""
@@ -242,3 +249,11 @@ class StoredTable:
         df = self.read()
         df.createOrReplaceTempView(name)
         return df
+
+
+def stored_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Name and current data folders of every stored table directly under ``root``; dropped and empty ones are left out."""
+    log = spark.read.schema("version INT, folders STRING").parquet(f"{root.rstrip('/')}/*/_commits")
+    name = F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", "([^/]+)/_commits/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
+    latest = log.groupBy(name.alias("name")).agg(F.max_by("folders", "version").alias("folders")).collect()
+    return {r["name"]: folders for r in latest if (folders := json.loads(r["folders"]))}
