@@ -2,148 +2,176 @@
 
 A target and a background model of the same form, with the same vocabulary and smoothing, are counted over all
 documents. Each word costs bits under both; the mean difference is the document's score.
+
+Every word and every pair of neighbouring words has a count of its own, so the models grow with the corpus and no task
+holds them whole. Documents lie in blocks. A block asks for the counts of its distinct words and pairs, each of which one
+task sums over all blocks, and gets them back in the order in which it asked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.words import chunks, mixed, text_bytes, words
+from martkit.llm.storage import drop_finished_shuffles, saved
+from martkit.llm.words import chunks, mixed, words
 
-#: Words of the shared vocabulary, the most frequent ones; all others count as one unknown word. At most 65,535: texts
-#: meet the list of targets as two bytes a word.
-VOCABULARY = 16_384
-#: Cells into which the counts of word pairs are hashed, in both models alike. With the vocabulary they bound the
-#: models' size, whatever the size of the corpus.
-PAIR_CELLS = 1 << 18
+#: Words of a block, about; a longer text has its own. In larger blocks fewer counts are asked for twice, but a task
+#: holds a whole block.
+BLOCK_WORDS = 1_000_000
+#: Counts that one task sums at once, about.
+SUMMED_COUNTS = 2_000_000
 #: Weight of the pair's estimate against the word's.
 PAIR_WEIGHT = 0.5
 
 
-@dataclass
-class Models:
-    """Sorted word names, and for target and background the counts of words (the last: unknown) and of pairs."""
-
-    names: np.ndarray
-    word: np.ndarray
-    pair: np.ndarray
-
-    def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of each text, and its bits under both models."""
-        at, first = numbered(column, self.names)
-        before = np.append(len(self.names), at[:-1])
-        starts = first[:-1][np.diff(first) > 0]
-        before[starts] = len(self.names)  # a text begins as if after an unknown word
-        cell = pair_cells(before, at)
-        bits = np.zeros((2, len(column)))
-        for m in range(2):
-            alone = (self.word[m][at] + 1) / (self.word[m].sum() + len(self.word[m]))
-            after = self.pair[m][cell] / np.maximum(self.word[m][before], np.maximum(self.pair[m][cell], 1))
-            each = -np.log2((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after)
-            bits[m] = np.diff(np.append(0, np.cumsum(each))[first])
-        return np.diff(first), bits
-
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed by place of their bytes, so that high bytes, mostly zero, lie together."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-def numbered(column: pa.Array, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place in the vocabulary (its size: unknown), and where each text's words begin."""
-    found = words(column)
-    at = np.searchsorted(names, found.name)
-    known = at < len(names)
-    known[known] = names[at[known]] == found.name[known]
-    return np.where(known, at, len(names)), found.first
 
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-def pair_cells(before: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (mixed(before.astype(np.uint64) << np.uint64(32) | at.astype(np.uint64)) % np.uint64(PAIR_CELLS)).astype(np.int64)
 
+def blocks(texts: DataFrame) -> DataFrame:
+    """Rows of id and text as blocks: ids, words of each text, names of the distinct words, and each word's place in these.
 
-def vocabulary(texts: DataFrame) -> np.ndarray:
-    """Names of the most frequent words of all texts."""
+    The first name, 0, is no word but stands before each text.
+    """
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 8_000_000):
-            name, n = np.unique(words(batch.column("text")).name, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], names=["word", "n"])
+    def block(number: int, own: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, sizes, found = zip(*own, strict=True)
+        names, places, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        order = np.argsort(-n)  # frequent words get small places, which compress well
+        rank = np.empty(len(n), np.uint32)
+        rank[order] = np.arange(1, len(n) + 1)
+        names = np.append(np.uint64(0), names[order]).view(np.int64)
+        lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.concat_arrays(ids), pa.array(np.concatenate(sizes)), pa.array(names))]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.array([packed(rank[places])], pa.binary())],
+                                          names=["block", "ids", "sizes", "names", "places"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, own, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in chunks(batches, "text"):
+            found = words(batch.column("text"))
+            own.append((batch.column("id"), np.diff(found.first), found.name))
+            size += len(found.name)
+            if size >= BLOCK_WORDS:
+                yield block(number, own)
+                number, own, size = number + 1, [], 0
+        if own:
+            yield block(number, own)
 
-    total = texts.select("text").mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = total.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toPandas()["word"].to_numpy(np.int64)
-    return np.sort(top.view(np.uint64))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(gather, f"block long, ids array<{kind}>, sizes array<long>, names array<long>, places binary")
 
 
-def count_models(texts: DataFrame, wanted: DataFrame) -> Models:
-    """Both models from rows of id and text: the target's from those whose id is in `wanted`, the background's from all.
+class Block:
+    """A block's words and pairs.
 
-    The list of targets grows with the corpus, so it may have to be joined by a shuffle. Texts go there as the places of
-    their words in the vocabulary, a fraction of their size.
+    sizes: words of each text. word, before, pair: for each running word, where its own count, that of the word before it
+    and that of both together are among the counts. order: the counts' places by name. keys: the names in that order.
     """
-    names = vocabulary(texts)
-    shared = texts.sparkSession.sparkContext.broadcast(names)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            at, first = numbered(batch.column("text"), shared.value)
-            data = at.astype(np.uint16).tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([data[2 * a:2 * b] for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())],
-                names=["id", "places"])
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(shared.value) + 1
-        total = np.zeros((2, size + PAIR_CELLS), np.int64)
-        for batch in chunks(batches, "places"):
-            data, offsets = text_bytes(batch.column("places"))
-            at, first = data.view(np.uint16).astype(np.int64), offsets // 2
-            before = np.append(size - 1, at[:-1])[:len(at)]
-            before[first[:-1][np.diff(first) > 0]] = size - 1
-            own = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            cell = size + pair_cells(before, at)
-            for m, some in enumerate((own, slice(None))):
-                total[m] += np.bincount(at[some], minlength=total.shape[1]) + np.bincount(cell[some], minlength=total.shape[1])
-        cells = np.flatnonzero(total[1])
-        for k in range(0, len(cells), 50_000):
-            some = cells[k:k + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, total[0][some], total[1][some])],
-                                             names=["cell", "target", "background"])
-
-    places = texts.mapInArrow(number, f"id {texts.schema['id'].dataType.simpleString()}, places binary")
-    places = places.join(wanted, F.col("id") == F.col("wanted"), "left").select("places", F.col("wanted").isNotNull().alias("target"))
-    cells = places.mapInArrow(counts, "cell long, target long, background long")
-    rows = cells.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    total = np.zeros((2, len(names) + 1 + PAIR_CELLS))
-    total[:, rows["cell"].to_numpy(np.int64)] = rows[["target", "background"]].to_numpy(float).T
-    return Models(names, total[:, :len(names) + 1], total[:, len(names) + 1:])
-
-
-def score(docs: DataFrame, models: Models, id: str = "doc_id", text: str = "text") -> DataFrame:
+    def __init__(self, row: pa.Table):
+        column = {name: row.column(name).combine_chunks() for name in ("sizes", "names", "places")}
+        names = column["names"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        self.sizes = column["sizes"].flatten().to_numpy(zero_copy_only=False)
+        self.word = unpacked(column["places"][0].as_py(), np.uint32).astype(np.int64)
+        self.before = np.append(0, self.word[:-1])[:len(self.word)]
+        self.before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = 0
+        pairs, at = np.unique(self.before << 32 | self.word, return_inverse=True)
+        self.pair = np.add(at, len(names), out=at)
+        keys = np.append(names, mixed(mixed(names[pairs >> 32]) + names[pairs & 0xFFFFFFFF]))
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def counts(self, some: np.ndarray) -> np.ndarray:
+        """How often the texts that `some` marks have each key."""
+        own = np.repeat(some, self.sizes)
+        found = np.bincount(self.word[own], minlength=len(self.keys)) + np.bincount(self.pair[own], minlength=len(self.keys))
+        found[0] = np.count_nonzero(self.sizes[some])
+        return found[self.order]
+
+
+def summed_counts(stored: DataFrame, wanted: DataFrame, tasks: int) -> DataFrame:
+    """For each block and part of its keys: their counts over the texts in `wanted` (home: the block, place) and over all texts."""
+    edges = np.array([(k << 64) // tasks for k in range(1, tasks)], np.uint64)
+
+    def ask(own: pa.Table, wanted: pa.Table) -> pa.Table:
+        if not own.num_rows:
+            return pa.table({name: pa.array([], kind) for name, kind in asked.items()})
+        block = Block(own)
+        target = np.zeros(len(block.sizes), bool)
+        target[wanted.column("place").to_numpy()] = True
+        ends = [0, *np.searchsorted(block.keys, edges), len(block.keys)]
+        values = np.diff(block.keys, prepend=np.uint64(0)), block.counts(target), block.counts(np.ones_like(target))
+        first = block.keys[np.minimum(ends[:-1], len(block.keys) - 1)].view(np.int64)
+        parts = [[packed(v[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)] for v in values]
+        return pa.table([pa.array(np.arange(tasks)), pa.array(np.repeat(own.column("block").to_numpy(), tasks)), pa.array(first),
+                         *(pa.array(p, pa.binary()) for p in parts)], names=list(asked))
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = []
+        for first, steps in zip(rows.column("first").to_pylist(), rows.column("steps").to_pylist(), strict=True):
+            step = unpacked(steps, np.uint64).copy()
+            step[:1] = np.int64(first).view(np.uint64)
+            keys.append(np.cumsum(step, dtype=np.uint64))
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([0, *map(len, keys)])
+        out = [rows.column("block"), rows.column("part")]
+        for name in ("target", "background"):
+            each = np.concatenate([unpacked(x, np.int64) for x in rows.column(name).to_pylist()])
+            total = np.bincount(at, each).astype(np.int64)[at]
+            out.append(pa.array([packed(total[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()))
+        return pa.table(out, names=["block", "part", "target", "background"])
+
+    asked = {"part": pa.int64(), "block": pa.int64(), "first": pa.int64(), "steps": pa.binary(), "target": pa.binary(), "background": pa.binary()}
+    rows = stored.groupBy("block").cogroup(wanted.groupBy("home")).applyInArrow(
+        ask, "part long, block long, first long, steps binary, target binary, background binary")
+    return rows.groupBy("part").applyInArrow(add, "block long, part long, target binary, background binary")
+
+
+def domain_scores(docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of `docs`: its id, n_words, target_bits and background_bits (a word), and score, their difference.
 
-    A positive score means that the document reads more like the target than like the background. A text that is null
-    or has no word has nulls instead. Repeated rows score alike; a null id stays null; other columns are ignored.
+    Rows whose id is in the first column of `target_ids` are the target. A positive score means that the document reads
+    more like the target than like the background. A text that is null or has no word has nulls instead. Repeated rows
+    score alike; a null id stays null; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    stored = saved(blocks(docs.select(F.col(id).alias("id"), F.col(text).alias("text"))), "word-blocks")
+    members = stored.select("block", F.posexplode(F.arrays_zip("ids", "sizes")).alias("place", "text"))
+    wanted = members.join(target_ids.select(F.col(target_ids.columns[0]).alias("wanted")).distinct(), F.col("text.ids") == F.col("wanted"))
+    in_all = members.agg(F.sum("text.sizes")).first()[0] or 0
+    in_target = wanted.agg(F.sum("text.sizes")).first()[0] or 0
+    distinct = stored.select(F.explode("names").alias("name")).where("name != 0").distinct().count()
+    drop_finished_shuffles(docs.sparkSession)
+    counts = summed_counts(stored, wanted.select(F.col("block").alias("home"), F.col("place").cast("long")), 1 + in_all // SUMMED_COUNTS)
+
+    def judge(own: pa.Table, counts: pa.Table) -> pa.Table:
+        block, counts = Block(own), counts.sort_by("part")
+        n, bits = block.sizes, []
+        text = np.repeat(np.arange(len(n)), n)
+        for name, running in (("target", in_target), ("background", in_all)):
+            count = np.empty(len(block.keys))
+            count[block.order] = np.concatenate([unpacked(x, np.int64) for x in counts.column(name).to_pylist()])
+            alone = (count[block.word] + 1) / (running + distinct)
+            after = count[block.pair] / np.maximum(count[block.before], 1)
+            each = -np.log2((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after)
+            bits.append(pa.array(np.bincount(text, each, len(n)) / np.maximum(n, 1), mask=n == 0))
+        return pa.table([own.column("ids").combine_chunks().flatten(), pa.array(n), *bits],
+                        names=["id", "n_words", "target_bits", "background_bits"])
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            n, bits = shared.value.losses(batch.column("text"))
-            target, background = (pa.array(b / np.maximum(n, 1), mask=n == 0) for b in bits)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), target, background],
-                                             names=["id", "n_words", "target_bits", "background_bits"])
-
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    judged = rows.mapInArrow(judge, f"id {rows.schema['id'].dataType.simpleString()}, n_words long, target_bits double, "
-                                    "background_bits double")
+    kind = docs.schema[id].dataType.simpleString()
+    judged = stored.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        judge, f"id {kind}, n_words long, target_bits double, background_bits double")
     return judged.select(F.col("id").alias(id), "n_words", "target_bits", "background_bits",
                          (F.col("background_bits") - F.col("target_bits")).alias("score"))
-
-
-def domain_scores(docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Scores of all `docs` (see `score`); those whose id is in the first column of `target_ids` are the target."""
-    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("wanted")).distinct()
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return score(docs, count_models(texts, wanted), id, text)

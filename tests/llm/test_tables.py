@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import random
+from collections import Counter
+from math import log2
 
 import numpy as np
 import pytest
@@ -67,3 +69,29 @@ def test_scores_tell_target_texts_apart(spark):
     held_out = [r for r in found if r.doc_id is not None and 100 <= r.doc_id < 200]
     assert min(r.score for r in held_out if r.doc_id % 2) > max(r.score for r in held_out if not r.doc_id % 2)
     assert all(r.score is None for r in found if r.doc_id in (900, 901))
+
+
+def test_scores_count_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "BLOCK_WORDS", 9_000)
+    monkeypatch.setattr(domain_scores, "SUMMED_COUNTS", 20_000)
+    draw = random.Random(6)
+    word = lambda: f"w{draw.randrange(draw.choice([30, 40_000]))}"
+    texts = [" ".join(word() for _ in range(300)) for _ in range(300)] + ["", None, "w1", "w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = domain_scores.domain_scores(docs, spark.createDataFrame([(k,) for k in range(0, 300, 3)], "doc_id long"))
+    split = [(t or "").split() for t in texts]
+    pairs = [list(zip([None, *words], words)) for words in split]
+    distinct = len({w for words in split for w in words})
+    assert distinct > 16_384
+    bits = []
+    for some in (range(0, 300, 3), range(len(texts))):
+        word = Counter(w for k in some for w in split[k]) + Counter({None: sum(bool(split[k]) for k in some)})
+        pair = Counter(p for k in some for p in pairs[k])
+        size = sum(len(split[k]) for k in some) + distinct
+        bits.append([sum(-log2((word[b] + 1) / size / 2 + pair[a, b] / max(word[a], 1) / 2) for a, b in own) / max(len(own), 1) for own in pairs])
+    rows = found.collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
+        assert r.n_words == len(split[r.doc_id])
+        if r.n_words:
+            assert (r.target_bits, r.background_bits) == pytest.approx((bits[0][r.doc_id], bits[1][r.doc_id]))
