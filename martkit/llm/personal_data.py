@@ -1,9 +1,10 @@
 """Personal data in whole texts: patterns for exact forms, and a semi-Markov conditional random field for others.
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers in their regular forms. The random field looks
-at runs of numbers that may be cards or phones: it scores whole candidate spans by features such as their digits, grouping,
-check digit and the word before, and chooses boundaries and kinds together, each span at most MOST_GROUPS numbers long. It
-learns from what the patterns find in a sample. What it adds never replaces a pattern's span.
+at runs of numbers, and at words around a written-out @: it scores whole candidate spans by features such as their digits,
+grouping, check digit and the word before, and chooses boundaries and kinds together, each span at most MOST_GROUPS pieces
+long. It learns from what the patterns find in a sample, and from the same texts with each find in a form that the patterns
+miss, such as a phone number without its country code. What it adds never replaces a pattern's span.
 """
 
 from __future__ import annotations
@@ -29,7 +30,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 
 #: Runs of numbers that the random field looks at, and numbers in a span of it at most.
-NUMBERS = re.compile(r"[+(]?[0-9](?:[\x20().+-]{0,3}[0-9])+")
+NUMBERS = re.compile(r"[+(]?[0-9](?:[\x20().+\[\]-]{0,3}[0-9])+")
+NUMBER = re.compile(r"[+(]?[0-9]+")
+#: A written-out @, and the words beside it that may belong to an address.
+AT = re.compile(r"[\[(](?:at|AT|@)[\])]")
+NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*")
+NAMES_BESIDE, NAMES_WITHIN = 2, 100
 MOST_GROUPS = 6
 #: How likely a span must be to be added, and texts, steps and passes of the training.
 SURE = 0.9
@@ -38,6 +44,42 @@ TRAINING_TEXTS, PASSES, STEP = 400, 6, 0.2
 Span = tuple[str, int, int]
 
 
+def runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Pieces, by place, of each run that may hold personal data in an irregular form."""
+    for run in NUMBERS.finditer(text):
+        yield [m.span() for m in NUMBER.finditer(text, *run.span())]
+    for at in AT.finditer(text):
+        before = [m.span() for m in NAME.finditer(text, max(0, at.start() - NAMES_WITHIN), at.start())]
+        after = [m.span() for m in NAME.finditer(text, at.end(), at.end() + NAMES_WITHIN)]
+        if before and after and "." in text[slice(*after[0])]:
+            yield [*before[-NAMES_BESIDE:], at.span(), *after[:NAMES_BESIDE]]
+
+
+def irregular(kind: str, span: str) -> str:
+    """The same personal data in a form that the patterns miss; a phone number without separators stays as it is."""
+    if kind == "email":
+        return span.replace("@", "[at]")
+    if kind == "ip":
+        return span.replace(".", "[.]")
+    if kind == "card":
+        digits = re.sub("[^0-9]", "", span)
+        return ".".join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    return re.sub(r"^\+[0-9]{1,3}[\x20.-]+(?=[(0-9])", "", span)
+
+
+def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with each of `spans` in its irregular form, and where those are; of overlapping ones only the first."""
+    out, size, past, places = [], 0, 0, []
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if start >= past:
+            new = irregular(kind, text[start:end])
+            size += start - past
+            places.append((kind, size, size + len(new)))
+            out += [text[past:start], new]
+            size, past = size + len(new), end
+    return "".join([*out, text[past:]]), places
+
+
 def luhn(digits: str) -> bool:
     """Whether the check digit is right."""
     odd, even = digits[-1::-2], digits[-2::-2]
@@ -72,9 +114,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 class SpanField:
-    """Weights of whole-span features, and the sums over all ways to cut a run of numbers into spans."""
+    """Weights of whole-span features, and the sums over all ways to cut a run into spans."""
 
-    LABELS = ("other", "card", "phone")
+    LABELS = ("other", *KINDS)
 
     def __init__(self):
         self.weight: dict[tuple[str, str], float] = defaultdict(float)
@@ -84,18 +126,20 @@ class SpanField:
         groups = re.findall("[0-9]+", span)
         digits = "".join(groups)
         before = text[max(0, start - 24):start].split()
+        at = AT.search(span)
+        names = f"{len(NAME.findall(span[:at.start()]))} {len(NAME.findall(span[at.end():]))}" if at else "none"
         return ["any", f"digits {min(len(digits), 20)}", f"groups {len(groups)}", f"shape {'-'.join(str(min(len(g), 9)) for g in groups)}",
-                f"first {span[0] if span[0] in '+(' else 'digit'}", f"marks {''.join(sorted(set(re.sub('[0-9]', '', span[1:]))))}",
+                f"first {span[0] if span[0] in '+(' else 'digit'}", f"marks {''.join(sorted(set(re.sub('[A-Za-z0-9]', '', span[1:]))))}",
+                f"names {names}", f"octets {len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)}",
                 f"check {len(digits) >= 13 and luhn(digits)} {span[0] == '+'}", f"after {before[-1].lower().strip(':.') if before else ''}"]
 
-    def spans(self, text: str, start: int, end: int) -> list[tuple[int, int, int, int, list[str]]]:
-        """Candidates in a run: first and past-last number, start and end in the text, features."""
-        numbers = [m.span() for m in re.compile(r"[+(]?[0-9]+").finditer(text, start, end)]
-        return [(i, j, numbers[i][0], numbers[j - 1][1], self.features(text, numbers[i][0], numbers[j - 1][1]))
-                for i in range(len(numbers)) for j in range(i + 1, min(i + MOST_GROUPS, len(numbers)) + 1)]
+    def spans(self, text: str, pieces: list[tuple[int, int]]) -> list[tuple[int, int, int, int, list[str]]]:
+        """Candidates in a run: first and past-last piece, start and end in the text, features."""
+        return [(i, j, pieces[i][0], pieces[j - 1][1], self.features(text, pieces[i][0], pieces[j - 1][1]))
+                for i in range(len(pieces)) for j in range(i + 1, min(i + MOST_GROUPS, len(pieces)) + 1)]
 
     def likelihoods(self, spans: list) -> dict[tuple[int, int, str], float]:
-        """Of each candidate with each label; `other` only covers single numbers."""
+        """Of each candidate with each label; `other` only covers single pieces."""
         n = max(s[1] for s in spans)
         score = {(i, j, label): sum(self.weight[label, f] for f in features) for i, j, _, _, features in spans
                  for label in self.LABELS if label != "other" or j == i + 1}
@@ -111,18 +155,20 @@ class SpanField:
         return {key: exp(min(0.0, ahead[key[0]] + s + behind[key[1]] - ahead[n])) for key, s in score.items()}
 
     def learn(self, texts: list[str]) -> SpanField:
-        """Raise the likelihood of the spans that the patterns find in each run of numbers."""
-        runs = []
+        """Raise the likelihood of the spans that the patterns find, in the form found and in an irregular one."""
+        examples = []
         for text in texts:
-            known = {(a, b): kind for kind, a, b in pattern_spans(text) if kind in self.LABELS}
-            for run in NUMBERS.finditer(text):
-                spans = self.spans(text, *run.span())
-                inside = {(i, j): known[a, b] for i, j, a, b, _ in spans if (a, b) in known}
-                covered = {k for i, j in inside for k in range(i, j)}
-                runs.append((spans, {(i, j, kind) for (i, j), kind in inside.items()}
-                             | {(i, j, "other") for i, j, *_ in spans if j == i + 1 and i not in covered}))
+            found = pattern_spans(text)
+            for version, right in ((text, found), rewritten(text, found)):
+                known = {(a, b): kind for kind, a, b in right}
+                for pieces in runs(version):
+                    spans = self.spans(version, pieces)
+                    inside = {(i, j): known[a, b] for i, j, a, b, _ in spans if (a, b) in known}
+                    covered = {k for i, j in inside for k in range(i, j)}
+                    examples.append((spans, {(i, j, kind) for (i, j), kind in inside.items()}
+                                     | {(i, j, "other") for i, j, *_ in spans if j == i + 1 and i not in covered}))
         for _ in range(PASSES):
-            for spans, right in runs:
+            for spans, right in examples:
                 feature = {(i, j): f for i, j, _, _, f in spans}
                 for key, p in self.likelihoods(spans).items():
                     if abs(change := (key in right) - p) > 0.001:
@@ -133,15 +179,14 @@ class SpanField:
     def more_spans(self, text: str, known: list[Span]) -> list[Span]:
         """Likely spans that touch none of `known`, from the best way to cut each run."""
         found = []
-        for run in NUMBERS.finditer(text):
-            a, b = run.span()
-            if b - a < 9 or sum(map(str.isdigit, run.group())) < 8 or any(s < b and a < e for _, s, e in known):
+        for pieces in runs(text):
+            run = text[pieces[0][0]:pieces[-1][1]]
+            if sum(map(str.isdigit, run)) < 8 and "[" not in run and "(" not in run:
                 continue
-            spans = self.spans(text, a, b)
-            likely = self.likelihoods(spans)
+            spans = self.spans(text, pieces)
             place = {(i, j): (s, e) for i, j, s, e, _ in spans}
-            found += [(label, *place[i, j]) for (i, j, label), p in likely.items() if label != "other" and p > SURE]
-        return found
+            found += [(label, *place[i, j]) for (i, j, label), p in self.likelihoods(spans).items() if label != "other" and p > SURE]
+        return [(kind, a, b) for kind, a, b in found if not any(s < b and a < e for _, s, e in known)]
 
 
 def log_sum(values: list[float]) -> float:
@@ -150,11 +195,11 @@ def log_sum(values: list[float]) -> float:
 
 
 def train(docs: DataFrame, text: str = "text") -> SpanField:
-    """A random field from at most TRAINING_TEXTS texts with long numbers: the smallest hash of each of so many hash classes.
+    """A random field from at most TRAINING_TEXTS texts with long numbers or addresses: the smallest hash of each of so many hash classes.
 
     Tasks send the driver nothing but those texts, however many tasks there are.
     """
-    some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9][0-9 ().+-]{7,}[0-9]") & (F.length("text") < 20_000))
+    some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9][0-9 ().+-]{7,}[0-9]|[0-9]@|[A-Za-z]@[A-Za-z]") & (F.length("text") < 20_000))
     some = some.withColumn("hash", F.xxhash64("text")).groupBy(F.pmod("hash", F.lit(TRAINING_TEXTS)).alias("class"))
     chosen = some.agg(F.min(F.struct("hash", "text"))["text"].alias("text"), F.min("hash").alias("hash")).collect()
     field = SpanField().learn([r["text"] for r in sorted(chosen, key=lambda r: r["hash"])])
@@ -165,7 +210,7 @@ def train(docs: DataFrame, text: str = "text") -> SpanField:
 def all_spans(text: str | None, field: SpanField) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end and whether a pattern found it, by kind and start."""
     known = pattern_spans(text) if text else []
-    more = field.more_spans(text, known) if text and DIGIT.search(text) else []
+    more = field.more_spans(text, known) if text else []
     return sorted([(*s, True) for s in known] + [(*s, False) for s in more], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -169,5 +169,23 @@ def test_span_field_finds_numbers_like_those_it_learned():
     draw = random.Random(5)
     number = lambda: f"{draw.randint(200, 999)}-{draw.randint(200, 999)}-{draw.randint(1000, 9999)}"
     field = personal_data.SpanField().learn([f"phone +1-{number()} and order {draw.randint(10, 99)} {draw.randint(10, 99)}" for _ in range(60)])
-    spans = field.spans(text := "phone +1-555-010-9999", 6, len(text))
+    text = "phone +1-555-010-9999"
+    spans = field.spans(text, next(personal_data.runs(text)))
     assert field.likelihoods(spans)[0, 4, "phone"] > 0.9
+
+
+def test_span_field_adds_forms_that_the_patterns_miss():
+    # addresses and numbers made up for the test
+    draw = random.Random(7)
+    n = lambda size: "".join(draw.choice("0123456789") for _ in range(size))
+    card = lambda: next(c for c in iter(lambda: n(16), "") if personal_data.luhn(c))
+    ip = lambda: ".".join(str(draw.randrange(256)) for _ in range(4))
+    name = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    texts = [f"see {name()} +1 ({n(3)}) {n(3)}-{n(4)} or {name()} {card()} and {name()} {ip()} by {name()}.{name()}@{name()}.example.org "
+             f"{name()} order {n(8)} of {n(4)}-{n(2)}-{n(2)} {n(2)}" for _ in range(150)]
+    field = personal_data.SpanField().learn(texts)
+    text = ("ask (017) 555-7713 now, pay 4539.1488.0343.6467 here, host 198[.]51[.]100[.]23 is up, mail ann.lee[at]mail.example.org today, "
+            "order 83920174 of 2024-05-17 12")
+    assert personal_data.pattern_spans(text) == []
+    assert {(k, text[a:b]) for k, a, b, _ in personal_data.all_spans(text, field)} == {
+        ("phone", "(017) 555-7713"), ("card", "4539.1488.0343.6467"), ("ip", "198[.]51[.]100[.]23"), ("email", "ann.lee[at]mail.example.org")}
