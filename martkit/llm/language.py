@@ -110,12 +110,12 @@ def coded(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = TEXTS_PER_LANGUAGE) -> ContextTrees:
-    """Trees from at most `most` texts of each language, those with the smallest hashes; null texts and labels don't count."""
+    """Trees from at most `most` different texts of each language, those with the smallest hashes; null texts and labels don't count."""
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and length(text) > 0")
     known = known.withColumn("hash", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("hash")
-    chosen = known.select("lang", "hash").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    chosen = chosen.select("lang", "hash").distinct()  # at most `most` rows for each language
+    texts = known.select("lang", "hash").distinct()  # copies of a text take one place
+    chosen = texts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("lang", "hash")
     rows = known.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
     return train([tuple(r) for r in rows.sort("lang", "hash").collect()])
 

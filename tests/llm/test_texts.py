@@ -151,6 +151,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in untrained.collect()} == {"und"}
 
 
+def test_copies_take_one_place_in_training(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts: texts)
+    copies = spark.createDataFrame([(text, "a") for text in ("one", "two", "three") for _ in range(5)], "text string, lang string")
+    assert len(set(language.learn(copies, most=2))) == 2
+
+
 def test_personal_data(spark):
     # addresses and numbers made up for the test
     text = "é write to a.b@c.example.org, or 10.0.0.1 (not 300.1.1.1); card 4539 1488 0343 6467, call +1 (555) 010-9999."
