@@ -33,10 +33,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    rows = named_rows(docs)
-    found = decontamination.contamination(rows, jobs.table(spark, folder, "benchmark"), id="row_name")
-    return rows.join(found.where("contaminated").select("row_name").distinct(), "row_name", "left_anti").select(docs.columns)
+    """Documents that hold no passage of the benchmark.
+
+    An item shorter than a window may be a common word or phrase: documents with such items alone go only if these make up
+    half of their words.
+    """
+    rows, benchmark = named_rows(docs), jobs.table(spark, folder, "benchmark")
+    whole = F.size(decontamination.words(F.col("text"))) >= decontamination.WINDOW
+    kinds = benchmark.select("text", F.when(whole, "passage").otherwise("short").alias("item_id"))
+    found = decontamination.contamination(rows, kinds, id="row_name").where("contaminated")
+    found = found.where(F.array_contains("items", "passage") | (2 * F.col("n_hit") >= F.col("n_words")))
+    return rows.join(found.select("row_name").distinct(), "row_name", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martkit.llm import decontamination, language, packing, personal_data, repeats, similar, token_counts
 
 SCHEMA = "doc_id long, text string, n_words string, id string, text_id int"
@@ -103,6 +104,15 @@ def test_contamination(spark, docs, rows):
     same(decontamination.contamination(docs, spark.createDataFrame(items, "item_id int, text string")).collect(), expected)
 
 
+def test_a_short_benchmark_item_takes_no_clean_document(spark, scratch):
+    passage = "one two three four five six seven eight nine ten eleven"
+    items = [(1, "Water"), (2, passage)]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["clean water runs down the hill", "water", f"they count {passage} and more", "nothing of it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, scratch).collect()} == {0, 3}
+
+
 TEXTS = ["It's 12 cats, don't... <|endoftext|>  \n\n é É x\x1cy", "", None, "word " * 3000, "ΟΔΟΣ Σ İx don't,. á", "ab. cd"]
 
 
