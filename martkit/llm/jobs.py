@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import decontamination, domain_scores, language, neighbours, packing, personal_data, repeats, similar, token_counts, warc
+from martkit.llm import (byte_pairs, decontamination, domain_scores, language, neighbours, packing, personal_data, repeats, similar,
+                         target_resampling, token_counts, vector_codes, warc)
+from martkit.llm.storage import saved
 from martkit.session import run_folder
 
 
@@ -84,3 +87,32 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["pattern"])
     counts = [F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's; all rows with score and rank."""
+    found = target_resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's sixteen-byte code and error, the error of all vectors of its label, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings")
+    coder = vector_codes.learned(vectors)
+    if coder is None:
+        kinds = f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, code string, error long, label_error long"
+        return spark.createDataFrame([], f"{kinds}, codebooks_sha256 string")
+    codes = saved(vector_codes.encoded(vectors, coder, keep={"label": F.col("label")}), "codes")
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, coder.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens, as their number and a digest of their ids, and a digest of the text decoded from them."""
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    found = byte_pairs.decode(byte_pairs.encode(table(spark, folder, "documents"), tokenizer), tokenizer)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
