@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
 from martkit.functions import count_when, percent_drift, text_length
-from martkit.sources.store import ConstraintError, StoredTable, stage
+from martkit.sources.store import ConstraintError, StoredTable
 
 LOG = logging.getLogger("martkit")
 
@@ -186,59 +186,40 @@ def check_condition(df: DataFrame, rule: Column) -> DataFrame:
     return df.where(~F.coalesce(rule, F.lit(True)))
 
 
-def violation_counts(df: DataFrame, not_null: Iterable[str] = (), fits: StructType | None = None,
-                     widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None,
-                     key: Sequence[str] = ()) -> dict:
-    """Counts of rows breaking each rule; only non-zero counts are returned.
-
-    One pass: without a key, one aggregate; with a key, the rule counts ride along a
-    per-key aggregate (partially computed per task) whose totals also give the
-    number of repeated keys (``duplicate_key``).
-    """
-    widths = widths or {}
-    conds: dict[str, Column] = {}
-    for c in not_null:
-        conds[f"null:{c}"] = F.col(c).isNull()
+def violations(df: DataFrame, not_null: Iterable[str] = (), fits: StructType | None = None,
+               widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None) -> dict[str, Column]:
+    """For each rule's name, whether a row of ``df`` breaks it."""
+    found: dict[str, Column] = {f"null:{c}": F.col(c).isNull() for c in not_null}
     for field in fits or []:
         if field.dataType != df.schema[field.name].dataType:
-            conds[f"bad_type:{field.name}"] = ~_fits(F.col(field.name), field.dataType)
-    for c, w in widths.items():
-        conds[f"too_long:{c}"] = text_length(F.col(c)) > w
+            found[f"bad_type:{field.name}"] = ~_fits(F.col(field.name), field.dataType)
+    for c, w in (widths or {}).items():
+        found[f"too_long:{c}"] = text_length(F.col(c)) > w
     for name, rule in (rules or {}).items():
-        conds[f"rule:{name}"] = ~F.coalesce(rule, F.lit(True))
-    alias = {k: f"__v{i}" for i, k in enumerate(conds)}
-    if key:
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"),
-                                       *[F.count_if(c).alias(alias[k]) for k, c in conds.items()])
-        row = per_key.agg(F.count_if(F.col("__rows") > 1).alias("__dup"),
-                          *[F.sum(alias[k]).alias(alias[k]) for k in conds]).first()
-        counts = {k: row[alias[k]] for k in conds}
-        counts["duplicate_key"] = row["__dup"]
-    elif conds:
-        row = df.agg(*[F.count_if(c).alias(alias[k]) for k, c in conds.items()]).first()
-        counts = {k: row[alias[k]] for k in conds}
-    else:
-        counts = {}
-    return {k: v for k, v in counts.items() if v}
+        found[f"rule:{name}"] = ~F.coalesce(rule, F.lit(True))
+    return found
 
 
 def write_checked(table: StoredTable, df: DataFrame, not_null: Iterable[str] | None = None,
                   widths: Mapping[str, int] | None = None, rules: Mapping[str, Column] | None = None) -> DataFrame:
-    """Stage a batch, check it against the table's key, types and rules, then commit it.
+    """Replace the table's rows by ``df``, unless these break the table's key, types or rules.
 
-    The batch is checkpointed once so the rows checked are the rows written, and all
-    rules and the key are checked in one pass. Any violation raises
-    ``ConstraintError`` before anything is committed, leaving the table's current
-    version as it was.
+    The rows are written once, aside. Their rules are counted while they are written, and the key is checked on the
+    files. Any violation raises ``ConstraintError`` and leaves the table as it was; otherwise the files become the table.
     """
-    staged = stage(df)
-    schema = table.schema or staged.schema
+    schema = table.schema or df.schema
     not_null = list(not_null if not_null is not None else [f.name for f in schema])
-    problems = violation_counts(staged, not_null=not_null, fits=schema, widths=widths, rules=rules,
-                                key=table.key)
+    broken = violations(df, not_null, schema, widths, rules)
+    counts, folder = Observation(), table.new_folder()
+    counted = df.observe(counts, *[F.count_if(c).alias(name) for name, c in broken.items()]) if broken else df
+    counted.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema]).write.parquet(folder)
+    problems = {name: n for name, n in (counts.get if broken else {}).items() if n}
+    if table.key:
+        repeated = check_primary_key(df.sparkSession.read.schema(schema).parquet(folder), table.key).count()
+        problems |= {"duplicate_key": repeated} if repeated else {}
     if problems:
-        raise ConstraintError(f"batch rejected for {table.location}: {problems}", problems)
-    return table.commit(staged)
+        raise ConstraintError(f"batch rejected for {table.name}: {problems}", problems)
+    return table.publish(folder, schema)
 
 
 def store_or_keep(table: StoredTable, write) -> DataFrame:

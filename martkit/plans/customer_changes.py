@@ -38,13 +38,13 @@ def same(left: DataFrame, right: DataFrame, columns: tuple[str, ...]):
 
 
 class CustomerDimension:
-    """The stored dimension and the changes it was made from, in one folder."""
+    """The stored dimension and the changes it was made from, in one database."""
 
     KEY = ("customer_id", "valid_from")
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.changes = StoredTable(spark, f"{location}/changes", CHANGE_SCHEMA, key=self.KEY).create()
-        self.versions = StoredTable(spark, f"{location}/versions", DIMENSION_SCHEMA, key=("customer_key",)).create()
+    def __init__(self, spark: SparkSession, database: str):
+        self.changes = StoredTable(spark, f"{database}.customer_changes", CHANGE_SCHEMA, key=self.KEY).create()
+        self.versions = StoredTable(spark, f"{database}.customer_versions", DIMENSION_SCHEMA, key=("customer_key",)).create()
 
     def apply(self, batch: DataFrame) -> DataFrame:
         """Apply a batch; changes already known by customer and start are passed over.

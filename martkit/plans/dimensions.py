@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import sentinel, ts_lit
-from martkit.session import run_folder
+from martkit.session import run_database
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import SCHEMAS, Warehouse
 
@@ -75,8 +75,8 @@ def with_history(live: DataFrame, history: DataFrame, view: str | None = None) -
     return union
 
 
-def employee_history_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, SCHEMAS["employee_versions"], key=("employee_key",))
+def employee_history_table(spark: SparkSession, name: str) -> StoredTable:
+    return StoredTable(spark, name, SCHEMAS["employee_versions"], key=("employee_key",))
 
 
 def city_versions_of(spark: SparkSession, folder: str, city_id: int = 5) -> DataFrame:
@@ -104,17 +104,17 @@ def archive_employee_history(spark: SparkSession, folder: str, move: bool = Fals
     """
     emp = Warehouse(spark, folder).employee_versions
     if move:
-        live = employee_history_table(spark, run_folder(spark, "employee_live"))
+        live = employee_history_table(spark, f"{run_database(spark, 'employee_live')}.employee_live")
         live.commit(emp)
         emp = live
-    history = employee_history_table(spark, run_folder(spark, "employee_history"))
+    history = employee_history_table(spark, f"{run_database(spark, 'employee_history')}.employee_history")
     return archive_history(emp, history, "employee_key", move)[1]
 
 
 def employee_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """The live employee dimension and its freshly archived history as one view."""
     emp = Warehouse(spark, folder).employee_versions
-    history = employee_history_table(spark, run_folder(spark, "employee_history"))
+    history = employee_history_table(spark, f"{run_database(spark, 'employee_history')}.employee_history")
     live, stored = archive_history(emp, history, "employee_key")
     return with_history(live, stored, view="employee_with_history")
 

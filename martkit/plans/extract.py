@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions import date_lit, ts_lit
 from martkit.operators.joins import join_fanout_by_count
-from martkit.session import run_folder
+from martkit.session import run_database, run_folder
 from martkit.sources.remote import FileSource, Source
-from martkit.sources.store import StoredTable, stage
+from martkit.sources.store import BatchTable, StoredTable, stage
 from martkit.sources.tables import EXTRACT_COLUMNS, schema_of
 
 # The source table of order headers.
@@ -69,14 +69,14 @@ class IncrementalExtract:
     landing table is at-least-once and downstream merges are idempotent.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, root: str, table: str = HEADER_TABLE,
+    def __init__(self, spark: SparkSession, source: Source, database: str, table: str = HEADER_TABLE,
                  modified_col: str = "last_edited_when"):
         self.spark = spark
         self.source = source
         self.table = table
         self.modified_col = modified_col
-        self.landing = StoredTable(spark, f"{root}/landing")
-        self.marks = StoredTable(spark, f"{root}/marks", "run INT, mark TIMESTAMP_NTZ, row_count BIGINT")
+        self.landing = BatchTable(spark, f"{database}.landed_{table}")
+        self.marks = StoredTable(spark, f"{database}.marks_{table}", "run INT, mark TIMESTAMP_NTZ, row_count BIGINT")
 
     def mark(self) -> dt.datetime | None:
         """The last recorded high-water mark, or None before the first run."""
@@ -90,9 +90,7 @@ class IncrementalExtract:
         mark = self.mark()
         bound = ts_lit(mark if mark is not None else since)
         rows = source_orders(self.spark, self.source, self.table).where(F.col(self.modified_col) >= bound)
-        landed = self.landing.append(rows)
-        batch_folder = self.landing.data_folders()[-1]
-        batch = self.spark.read.schema(landed.schema).parquet(batch_folder)
+        batch = self.landing.add(rows)
         top = batch.agg(F.max(self.modified_col).alias("m"), F.count(F.lit(1)).alias("n")).first()
         new_mark = top["m"] if top["m"] is not None else (mark if mark is not None else since)
         runs = 0 if not self.marks.exists() else self.marks.read().count()
@@ -105,7 +103,7 @@ class IncrementalExtract:
 
 def extract_orders_incremental(spark: SparkSession, folder: str, since: str = "2016-05-01 00:00:00") -> DataFrame:
     """One incremental pull of order headers modified at or after the stored mark (or ``since``)."""
-    job = IncrementalExtract(spark, FileSource(folder), run_folder(spark, "orders_incremental"))
+    job = IncrementalExtract(spark, FileSource(folder), run_database(spark, "orders_incremental"))
     return job.run(since)
 
 
@@ -137,10 +135,9 @@ def audit_load_prestaged_rows(staging: DataFrame, since: str, min_tax: float = 0
     ).select(*AUDIT_COLUMNS)
 
 
-def append_audit(audit: StoredTable, rows: DataFrame) -> DataFrame:
+def append_audit(audit: BatchTable, rows: DataFrame) -> DataFrame:
     """Append rows to the audit table; returns the rows this load added."""
-    audit.append(rows)
-    return audit.spark.read.schema(rows.schema).parquet(audit.data_folders()[-1])
+    return audit.add(rows)
 
 
 _EXTRACT_SELECT = ", ".join(EXTRACT_COLUMNS)

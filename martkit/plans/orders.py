@@ -8,23 +8,22 @@ that current-orders table, look orders up, and key the order lines.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.functions import date_lit, edit_stamp, is_current
-from martkit.operators.changes import assign_keys, checked_batch, delete_where, latest_versions, update_keys
-from martkit.session import run_folder
-from martkit.sources.store import ConstraintError, StoredTable, stage
+from martkit.operators.changes import assign_keys, latest_versions
+from martkit.session import run_database
+from martkit.operators.edited import EditedTable
+from martkit.sources.store import ConstraintError
 from martkit.sources.tables import Warehouse, schema_of
 
-# The key of the current-orders table.
-ORDER_KEY = ("order_id",)
-# Order ids per stored bucket of the current-orders table (ids grow with time, so a
-# day's changes fall in few buckets).
-BUCKET_WIDTH = 1_000_000
+# The orders the update and delete jobs change, and the fixed edit stamp they use.
+CHANGED_ORDER_IDS = (17, 18, 19, 20, 1000)
+EDIT_STAMP = "2016-06-30 09:00:00"
 
 
 def current_orders(headers: DataFrame) -> DataFrame:
@@ -32,103 +31,67 @@ def current_orders(headers: DataFrame) -> DataFrame:
     return latest_versions(headers, "order_id", "last_edited_when")
 
 
-def current_orders_table(spark: SparkSession, location: str, columns: Sequence[str] | None = None,
-                         bucket_width: int = BUCKET_WIDTH) -> StoredTable:
-    """The stored current-orders table, keyed by order id and kept in order-id range buckets.
+def current_orders_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> EditedTable:
+    """The stored current-orders table, ``name`` being ``database.table``.
 
     ``columns`` narrows it, for instance to the extract columns a pull carries.
     """
     schema = schema_of("order_headers")
     if columns is not None:
         schema = StructType([schema[c] for c in columns])
-    return StoredTable(spark, location, schema, key=ORDER_KEY, bucket_by=("order_id", bucket_width))
+    return EditedTable(spark, name, schema, "order_id", "last_edited_when")
 
 
-def merge_batches(table: StoredTable, batches: Iterable[DataFrame]) -> DataFrame:
-    """Fold landed header batches into the current-orders table, one new version per batch.
-
-    Each merge keeps the latest version per order over the stored rows and the
-    batch, so the outcome is independent of batch order and boundaries, a replayed
-    batch changes nothing, and an older version never replaces a newer one. Only
-    the order-id buckets the batch touches are read and rewritten.
-    """
-    table.create()
-    result = table.read()
-    for batch in batches:
-        staged = stage(table.align(batch))
-        touched = table.buckets_of(staged)
-        merged = current_orders(table.read_buckets(touched).unionByName(staged))
-        result = table.replace_buckets(merged, touched)
-    return result
+def landed_batches(headers: DataFrame) -> list[DataFrame]:
+    """The header extract by the calendar year in which its rows were edited, as yearly pulls would land it."""
+    years = headers.select(F.year("last_edited_when").alias("y")).where("y is not null").distinct().orderBy("y").collect()
+    bounds = [date_lit(f"{r['y']}-01-01").cast("timestamp_ntz") for r in years[1:]]
+    edited, batches = F.col("last_edited_when"), []
+    for k in range(len(bounds) + 1):
+        own = F.lit(True)
+        if k:
+            own = own & (edited >= bounds[k - 1])
+        if k < len(bounds):
+            own = own & (edited < bounds[k])
+        batches.append(headers.where(own if k else F.coalesce(own, F.lit(True))))
+    return batches
 
 
 def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landed header extract into a new current-orders table and read it back."""
-    w = Warehouse(spark, folder)
-    table = current_orders_table(spark, run_folder(spark, "current_orders"))
-    return merge_batches(table, [w.order_headers])
-
+    """Merge the landed header extracts into a new current-orders table, one after another, and read it back."""
+    table = current_orders_table(spark, f"{run_database(spark, 'orders')}.current_orders")
+    for batch in landed_batches(Warehouse(spark, folder).order_headers):
+        result = table.merge(batch)
+    return result
 
-def insert_orders(table: StoredTable, batch: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
-    """Add new orders stamped ``last_edited_when = now``; a known or repeated id rejects the batch.
 
-    On rejection ``ConstraintError`` is raised and the stored table is unchanged; on
-    success only the batch is written, as an appended folder of the next version.
-    """
-    current = table.read()
-    new = checked_batch(current, batch, list(ORDER_KEY), {"last_edited_when": edit_stamp(now)})
-    return table.append(new)
+def stored_current_orders(spark: SparkSession, folder: str) -> EditedTable:
+    """A new current-orders table that holds the folder's orders."""
+    table = current_orders_table(spark, f"{run_database(spark, 'orders')}.current_orders")
+    table.merge(Warehouse(spark, folder).order_headers)
+    return table
 
 
-def update_orders(current: DataFrame, ids: Iterable | DataFrame, instructions: str, comment: str,
-                  now: dt.datetime | str | None = None, editor: int = 3) -> DataFrame:
-    """Set delivery instructions, internal comments, editor and edit stamp on the chosen orders."""
-    return update_keys(current, "order_id", ids, {
-        "delivery_instructions": F.lit(instructions),
-        "internal_comments": F.lit(comment),
-        "last_edited_by": F.lit(editor),
-        "last_edited_when": edit_stamp(now),
-    })
-
-
-# The orders the update and delete jobs change, and the fixed edit stamp they use.
-CHANGED_ORDER_IDS = (17, 18, 19, 20, 1000)
-EDIT_STAMP = "2016-06-30 09:00:00"
+def insert_orders(table: EditedTable, batch: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
+    """Add new orders stamped ``last_edited_when = now``; a known or repeated id raises ``ConstraintError``."""
+    return table.insert(batch, {"last_edited_when": edit_stamp(now)})
 
 
 def update_order_rows(spark: SparkSession, folder: str, ids: Sequence[int] = CHANGED_ORDER_IDS,
                       instructions: str = "Leave at the loading dock",
                       comment: str = "Delivery instructions changed by phone",
                       editor: int = 3, now: str = EDIT_STAMP) -> DataFrame:
-    """Update chosen current orders and store the result as a new table version.
-
-    Only the buckets holding the chosen ids are rewritten.
-    """
-    w = Warehouse(spark, folder)
-    table = current_orders_table(spark, run_folder(spark, "current_orders"))
-    table.commit(current_orders(w.order_headers))
-    touched = bucket_list(table, ids)
-    changed = update_orders(table.read_buckets(touched), ids, instructions, comment, now, editor)
-    return table.replace_buckets(changed, touched)
-
-
-def delete_order_rows(spark: SparkSession, folder: str, ids: Sequence[int] = CHANGED_ORDER_IDS) -> DataFrame:
-    """Remove the chosen current orders and store the result as a new table version.
-
-    Only the buckets holding the chosen ids are rewritten.
-    """
-    w = Warehouse(spark, folder)
-    table = current_orders_table(spark, run_folder(spark, "current_orders"))
-    table.commit(current_orders(w.order_headers))
-    touched = bucket_list(table, ids)
-    kept = delete_where(table.read_buckets(touched), F.col("order_id").isin(list(ids)))
-    return table.replace_buckets(kept, touched)
+    """Set instructions, comment, editor and edit stamp of chosen current orders; only these are written."""
+    return stored_current_orders(spark, folder).update(F.col("order_id").isin(list(ids)), {
+        "delivery_instructions": F.lit(instructions), "internal_comments": F.lit(comment),
+        "last_edited_by": F.lit(editor), "last_edited_when": edit_stamp(now)})
 
 
-def bucket_list(table: StoredTable, ids: Sequence[int]) -> list[int]:
-    """The stored buckets that can hold the given order ids."""
-    col, width = table.bucket_by
-    return sorted({i // width for i in ids if i is not None})
+def delete_order_rows(spark: SparkSession, folder: str, ids: Sequence[int] = CHANGED_ORDER_IDS,
+                      condition: Column | None = None) -> DataFrame:
+    """Remove the chosen current orders, or those that ``condition`` is true for; only marks of these are written."""
+    chosen = F.col("order_id").isin(list(ids)) if condition is None else condition
+    return stored_current_orders(spark, folder).delete(chosen)
 
 
 def order_lookup(spark: SparkSession, folder: str, order_id: int | None = 17) -> DataFrame:
@@ -186,7 +149,7 @@ def assign_line_keys(spark: SparkSession, folder: str, start: int = 1, step: int
     return assign_keys(lines, ["last_edited_when", "order_line_id"], start, step, name="line_key")
 
 
-def try_insert(table: StoredTable, batch: DataFrame, now: dt.datetime | str) -> tuple[DataFrame, str | None]:
+def try_insert(table: EditedTable, batch: DataFrame, now: dt.datetime | str) -> tuple[DataFrame, str | None]:
     """Insert a batch, returning (table after the attempt, rejection reason or None)."""
     try:
         return insert_orders(table, batch, now), None

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, ShortType, StringType, StructField, S
 
 from martkit.functions import text_length
 from martkit.operators import quality
-from martkit.session import run_folder
+from martkit.session import run_database
 from martkit.sources.remote import FileSource, Source
 from martkit.sources.store import StoredTable, stage
 from martkit.sources.tables import Warehouse
@@ -95,9 +95,9 @@ def quarantine(df: DataFrame, target: StoredTable, rejects: StoredTable) -> Data
 def quarantine_prospects(spark: SparkSession, folder: str) -> DataFrame:
     """Split the prospect list into loadable rows and rows that break a named rule."""
     prospects = Warehouse(spark, folder).prospect_list
-    root = run_folder(spark, "prospects")
-    target = StoredTable(spark, f"{root}/typed", PROSPECT_TARGET, key=("id",))
-    rejects = StoredTable(spark, f"{root}/quarantine")
+    database = run_database(spark, "prospects")
+    target = StoredTable(spark, f"{database}.typed", PROSPECT_TARGET, key=("id",))
+    rejects = StoredTable(spark, f"{database}.quarantine")
     return quarantine(prospects, target, rejects)
 
 
@@ -117,9 +117,9 @@ def cleaned(df: DataFrame) -> DataFrame:
 
 def clean_prospects(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the prospect list, load what then fits the typed target and quarantine the rest with its problems."""
-    root = run_folder(spark, "clean_prospects")
-    target = StoredTable(spark, f"{root}/typed", PROSPECT_TARGET, key=("id",))
-    quarantine(cleaned(Warehouse(spark, folder).prospect_list), target, StoredTable(spark, f"{root}/quarantine"))
+    database = run_database(spark, "clean_prospects")
+    target = StoredTable(spark, f"{database}.typed", PROSPECT_TARGET, key=("id",))
+    quarantine(cleaned(Warehouse(spark, folder).prospect_list), target, StoredTable(spark, f"{database}.quarantine"))
     return target.read()
 
 
@@ -139,7 +139,7 @@ def load_typed(df: DataFrame, target: StoredTable, renames: dict[str, str] | Non
 def load_prospects_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the prospect list in its typed table; a failed check leaves the table as it was."""
     prospects = Warehouse(spark, folder).prospect_list
-    target = StoredTable(spark, run_folder(spark, "prospects_typed"), PROSPECT_TARGET, key=("id",))
+    target = StoredTable(spark, f"{run_database(spark, 'prospects_typed')}.prospects_typed", PROSPECT_TARGET, key=("id",))
     return quality.store_or_keep(target, lambda: load_typed(prospects, target))
 
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from martkit.operators import quality
 from martkit.plans.extract import IncrementalExtract
-from martkit.plans.orders import current_orders_table, merge_batches
+from martkit.plans.orders import current_orders_table
 from martkit.plans.summaries import store_monthly_metrics
-from martkit.session import run_folder
+from martkit.session import run_database
 from martkit.sources.remote import FileSource
 from martkit.sources.tables import EXTRACT_COLUMNS, Warehouse
 
@@ -30,9 +30,9 @@ from martkit.sources.tables import EXTRACT_COLUMNS, Warehouse
 LOG_SCHEMA = "step INT, name STRING, status STRING, row_count BIGINT, detail STRING"
 
 
-def nightly_run(spark: SparkSession, folder: str, root: str, since: str = "1900-01-01 00:00:00",
+def nightly_run(spark: SparkSession, folder: str, database: str, since: str = "1900-01-01 00:00:00",
                 day: str | None = None, max_drift_percent: float = 50.0) -> DataFrame:
-    """Run the chain against the warehouse in ``folder``, keeping state under ``root``.
+    """Run the chain against the warehouse in ``folder``, keeping state in ``database``.
 
     ``since`` is where the first run begins, by default before any order, so that the
     current-orders table is whole; later runs begin at the stored high-water mark.
@@ -43,11 +43,11 @@ def nightly_run(spark: SparkSession, folder: str, root: str, since: str = "1900-
     def record(name: str, status: str, rows: int | None, detail: str = "") -> None:
         log.append((len(log) + 1, name, status, rows, detail))
 
-    batch = IncrementalExtract(spark, FileSource(folder), f"{root}/extract").run(since)
+    batch = IncrementalExtract(spark, FileSource(folder), database).run(since)
     record("extract", "ok", batch.count(), f"modified since {since}")
 
-    table = current_orders_table(spark, f"{root}/current_orders", EXTRACT_COLUMNS)
-    current = merge_batches(table, [batch])
+    table = current_orders_table(spark, f"{database}.current_orders", EXTRACT_COLUMNS)
+    current = table.merge(batch)
     record("merge", "ok", current.count(), "current orders after merge")
 
     fact = w.order_fact
@@ -70,7 +70,7 @@ def nightly_run(spark: SparkSession, folder: str, root: str, since: str = "1900-
         record("drift", "skipped", None, "day validation failed")
 
     if ok_rows and ok_drift:
-        stored = store_monthly_metrics(spark, fact, w.calendar_days, f"{root}/monthly_summary")
+        stored = store_monthly_metrics(spark, fact, w.calendar_days, f"{database}.monthly_summary")
         record("refresh_summary", "ok", stored.count(), "monthly metrics stored")
     else:
         record("refresh_summary", "skipped", None, "stopped on a failed check")
@@ -79,4 +79,4 @@ def nightly_run(spark: SparkSession, folder: str, root: str, since: str = "1900-
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One nightly run with fresh state; returns its step log."""
-    return nightly_run(spark, folder, run_folder(spark, "nightly"))
+    return nightly_run(spark, folder, run_database(spark, "nightly"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from martkit.functions import date_lit, days_between, distinct_estimate, trunc_div
 from martkit.operators.quality import store_or_keep, write_checked
 from martkit.plans.orders import current_orders
-from martkit.session import run_folder
+from martkit.session import run_database
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
@@ -157,7 +157,7 @@ def materialize_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     when the batch broke a rule.
     """
     w = Warehouse(spark, folder)
-    table = StoredTable(spark, run_folder(spark, "daily_sales"), DAILY_SALES_SCHEMA,
+    table = StoredTable(spark, f"{run_database(spark, 'daily_sales')}.daily_sales", DAILY_SALES_SCHEMA,
                         key=("order_date", "salesperson_id"))
     return store_or_keep(table, lambda: store_daily_sales(table, order_line_rows(w.order_headers, w.order_lines)))
 

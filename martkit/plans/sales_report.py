@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from martkit.functions import trunc_div
 from martkit.plans.reports import order_line_rows, sales_metric_columns
-from martkit.session import run_folder
+from martkit.session import run_database
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
@@ -51,7 +51,7 @@ def publish_sales_report(spark: SparkSession, folder: str, first: str | None = N
     """
     w = Warehouse(spark, folder)
     rows = order_line_rows(w.order_headers, w.order_lines, month_first_date(first), month_first_date(last))
-    return StoredTable(spark, run_folder(spark, "sales_report"), key=("position",)).commit(report_with_totals(rows))
+    return StoredTable(spark, f"{run_database(spark, 'sales_report')}.sales_report", key=("position",)).commit(report_with_totals(rows))
 
 
 def by_market(fact: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:

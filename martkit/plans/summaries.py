@@ -21,7 +21,7 @@ from pyspark.sql.types import DecimalType, IntegerType, StructType
 from martkit.functions import date_lit, days_between, distinct_estimate, rounded_mean, text_length, trunc_div
 from martkit.operators.changes import add_columns, update_from
 from martkit.operators.quality import store_or_keep, write_checked
-from martkit.session import run_folder
+from martkit.session import run_database
 from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
@@ -141,20 +141,20 @@ def monthly_order_metrics_approx(spark: SparkSession, folder: str, lg_k: int = 1
     return monthly_from_daily(daily_sketches(fact_with_calendar(w.order_fact, w.calendar_days), lg_k))
 
 
-def monthly_summary_table(spark: SparkSession, location: str) -> StoredTable:
+def monthly_summary_table(spark: SparkSession, name: str) -> StoredTable:
     """The keyed monthly summary table (year, month) with its declared types."""
-    return StoredTable(spark, location, MONTHLY_SUMMARY_SCHEMA, key=MONTH_KEY)
+    return StoredTable(spark, name, MONTHLY_SUMMARY_SCHEMA, key=MONTH_KEY)
 
 
 def store_monthly_metrics(spark: SparkSession, fact: DataFrame, calendar: DataFrame,
-                          location: str) -> DataFrame:
+                          name: str) -> DataFrame:
     """Compute the monthly metrics over all history and store them, checked.
 
     The table is created empty with its declared types first; the batch is checked
     for repeated keys, nulls and values that do not fit ``INT`` before it is written,
     and the stored rows are read back.
     """
-    table = monthly_summary_table(spark, location).create()
+    table = monthly_summary_table(spark, name).create()
     fresh = monthly_metrics(fact_with_calendar(fact, calendar))
     return write_checked(table, fresh)
 
@@ -165,9 +165,9 @@ def materialize_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     A batch that breaks a rule is not written; the table is then read as it was.
     """
     w = Warehouse(spark, folder)
-    location = run_folder(spark, "monthly_summary")
-    return store_or_keep(monthly_summary_table(spark, location),
-                         lambda: store_monthly_metrics(spark, w.order_fact, w.calendar_days, location))
+    name = f"{run_database(spark, 'summaries')}.monthly_summary"
+    return store_or_keep(monthly_summary_table(spark, name),
+                         lambda: store_monthly_metrics(spark, w.order_fact, w.calendar_days, name))
 
 
 def backfill_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def backfill_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) -
     for name, dtype in BACKFILL_COLUMNS.items():
         if name not in schema.fieldNames():
             schema = schema.add(name, dtype, True)
-    widened = StoredTable(table.spark, table.location, schema, key=table.key)
+    widened = StoredTable(table.spark, table.name, schema, key=table.key)
     return write_checked(widened, updated, not_null=[c for c in schema.fieldNames()
                                                       if c not in BACKFILL_COLUMNS])
 
@@ -195,9 +195,9 @@ def backfill_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) -
 def backfill_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly metrics, then backfill distinct pickers and items into them."""
     w = Warehouse(spark, folder)
-    location = run_folder(spark, "monthly_summary")
-    store_monthly_metrics(spark, w.order_fact, w.calendar_days, location)
-    return backfill_monthly(monthly_summary_table(spark, location), w.order_fact, w.calendar_days)
+    name = f"{run_database(spark, 'summaries')}.monthly_summary"
+    store_monthly_metrics(spark, w.order_fact, w.calendar_days, name)
+    return backfill_monthly(monthly_summary_table(spark, name), w.order_fact, w.calendar_days)
 
 
 def compare_metrics(stored: DataFrame, fresh: DataFrame, keys=MONTH_KEY) -> DataFrame:
@@ -243,10 +243,10 @@ def verify_monthly(table: StoredTable, fact: DataFrame, calendar: DataFrame) ->
 def verify_cached_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store and backfill the monthly metrics, then list every month that disagrees with the fact."""
     w = Warehouse(spark, folder)
-    location = run_folder(spark, "monthly_summary")
-    store_monthly_metrics(spark, w.order_fact, w.calendar_days, location)
-    backfill_monthly(monthly_summary_table(spark, location), w.order_fact, w.calendar_days)
-    return verify_monthly(monthly_summary_table(spark, location), w.order_fact, w.calendar_days)
+    name = f"{run_database(spark, 'summaries')}.monthly_summary"
+    store_monthly_metrics(spark, w.order_fact, w.calendar_days, name)
+    backfill_monthly(monthly_summary_table(spark, name), w.order_fact, w.calendar_days)
+    return verify_monthly(monthly_summary_table(spark, name), w.order_fact, w.calendar_days)
 
 
 def weekly_recap_frame(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -277,7 +277,7 @@ def weekly_recap_frame(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 def weekly_recap(spark: SparkSession, folder: str) -> DataFrame:
     """Store the weekly recap keyed by report date (repeated keys and nulls rejected)."""
     w = Warehouse(spark, folder)
-    table = StoredTable(spark, run_folder(spark, "weekly_recap"), WEEKLY_RECAP_SCHEMA,
+    table = StoredTable(spark, f"{run_database(spark, 'weekly_recap')}.weekly_recap", WEEKLY_RECAP_SCHEMA,
                         key=("report_date",)).create()
     return store_or_keep(table, lambda: write_checked(
         table, weekly_recap_frame(w.order_fact, w.calendar_days),

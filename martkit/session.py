@@ -49,6 +49,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_database(spark: SparkSession, name: str) -> str:
+    """A new database for one run of one job, with its files under the shared root."""
+    folder = run_folder(spark, name)
+    database = folder.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    return database
+
+
 def task_count(df: DataFrame, minimum: int = 1) -> int:
     """Tasks for a range repartition of ``df``: as many as ``df`` has partitions.
 

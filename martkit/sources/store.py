@@ -1,21 +1,16 @@
-"""Stored tables on plain Parquet: staged snapshots and versioned, checked writes.
-
-Parquet folders cannot be updated in place, and overwriting a folder that the same
-plan reads deletes the data before the plan has read it. A ``StoredTable`` therefore
-never rewrites a version: every write goes to a new version folder, and a one-row
-commit record appended to the table's log makes it current. Readers always open the
-latest committed version, so a failed or rejected write leaves the earlier table as
-it was. One writer per table is assumed.
+"""Stored tables in Spark's catalog, and staged snapshots.
+
+A stored table is an ordinary external table over Parquet files, which every job that shares the catalog finds
+by its name. Its rows are replaced by writing them to a new folder and then pointing the table there: readers see the
+old rows or the new ones, a write that fails leaves the table as it was, and a job may replace a table that it reads.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,71 +44,45 @@ def stage(df: DataFrame, path: str | None = None, view: str | None = None) -> Da
 
 
 def _as_schema(schema: StructType | str | None) -> StructType | None:
-    if schema is None or isinstance(schema, StructType):
-        return schema
-    return StructType.fromDDL(schema)
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 class StoredTable:
-    """A keyed table kept as immutable version folders plus a commit log.
-
-    With ``bucket_by=(column, width)`` the rows are stored in range buckets of
-    ``floor(column / width)``, one folder per bucket and version, and a version may
-    list bucket folders written by different commits. ``replace_buckets`` then
-    rewrites only the buckets a change touches; every other bucket keeps its
-    earlier folder. Range buckets suit keys that grow with time, such as order ids,
-    because recent changes touch few buckets.
-    """
+    """A table of the catalog, ``name`` being ``database.table``, with its declared schema and key.
 
-    BUCKET = "__bucket"
+    Files go to the database's folder. Those of replaced rows stay there until the warehouse's owner deletes them.
+    """
 
-    def __init__(self, spark: SparkSession, location: str,
-                 schema: StructType | str | None = None, key: tuple[str, ...] = (),
-                 bucket_by: tuple[str, int] | None = None):
+    def __init__(self, spark: SparkSession, name: str, schema: StructType | str | None = None, key: tuple[str, ...] = ()):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.name = name
         self.schema = _as_schema(schema)
         self.key = tuple(key)
-        self.bucket_by = bucket_by
-        self._head: tuple[int, list[str], str] | None = None
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.location}/_commits"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def current(self) -> tuple[int, list[str] | None, str] | None:
-        """(version, data folders, schema) of the latest commit, or None before the first.
-
-        A dropped table has None for its folders.
-
-        The log is read once per object; later commits through the same object
-        update the remembered head (one writer per table).
-        """
-        if self._head is None:
-            log = self._log()
-            row = None if log is None else (
-                log.orderBy(F.col("version").desc()).select("version", "folders", "schema").first())
-            if row is not None:
-                self._head = (row["version"], json.loads(row["folders"]), row["schema"])
-        return self._head
 
     def exists(self) -> bool:
-        head = self.current()
-        return head is not None and head[1] is not None
+        return self.spark.catalog.tableExists(self.name)
 
-    def drop(self) -> None:
-        """Record that the table no longer exists; its files stay until the warehouse's owner deletes them."""
-        if self.exists():
-            version, _, ddl = self.current()
-            self._record(version + 1, None, StructType.fromJson(json.loads(ddl)))
+    def new_folder(self) -> str:
+        """A folder for rows that are not published yet."""
+        database, table = self.name.split(".")
+        return f"{self.spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+
+    def publish(self, folder: str, schema: StructType) -> DataFrame:
+        """Make the Parquet files in ``folder`` the table's rows, in one step; new columns are added to the table."""
+        if not self.exists():
+            self.spark.catalog.createTable(self.name, path=folder, source="parquet", schema=schema)
+            return self.read()
+        known = self.read().schema
+        added = [f for f in schema if f.name not in known.fieldNames()]
+        if [(f.name, f.dataType) for f in schema if f not in added] != [(f.name, f.dataType) for f in known]:
+            raise ValueError(f"the rows' columns differ from those of {self.name}")
+        if added:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        return self.read()
 
-    def create(self) -> "StoredTable":
+    def create(self) -> StoredTable:
         """Create the table empty with its declared types, unless it already exists."""
         if self.schema is None:
             raise ValueError("a declared schema is needed to create an empty table")
@@ -121,46 +90,10 @@ class StoredTable:
             self.commit(self.spark.createDataFrame([], self.schema))
         return self
 
-    def _read_folders(self, folders: list[str], ddl: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(ddl))
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def read(self) -> DataFrame:
-        """The latest committed version."""
-        if not self.exists():
-            raise FileNotFoundError(f"no committed version at {self.location}")
-        _, folders, ddl = self.current()
-        return self._read_folders(folders, ddl)
-
-    def data_folders(self) -> list[str]:
-        return self.current()[1] if self.exists() else []
-
-    # The bucket of rows whose bucket column is null.
-    NULL_BUCKET = -(2**62)
-
-    def bucket(self, df: DataFrame) -> Column:
-        """The bucket of each row of ``df`` (bucketed tables only); null keys share one bucket."""
-        col, width = self.bucket_by
-        return F.coalesce(F.floor(df[col] / F.lit(width)).cast("long"), F.lit(self.NULL_BUCKET))
-
-    def buckets_of(self, df: DataFrame) -> list[int]:
-        """The distinct buckets ``df``'s rows fall in (one small row per bucket)."""
-        return sorted(r[0] for r in df.select(self.bucket(df).alias("b")).distinct().collect())
-
-    def _bucket_of(self, folder: str) -> int | None:
-        tail = folder.rstrip("/").rsplit("/", 1)[-1]
-        prefix = f"{self.BUCKET}="
-        if not tail.startswith(prefix) or not tail[len(prefix):].lstrip("-").isdigit():
-            return None
-        return int(tail[len(prefix):])
-
-    def read_buckets(self, buckets: list[int]) -> DataFrame:
-        """Only the rows of the given buckets, reading only their folders."""
-        _, folders, ddl = self.current()
-        wanted = set(buckets)
-        return self._read_folders([f for f in folders if self._bucket_of(f) in wanted], ddl)
+        """The table's rows now; later changes of the table don't reach this DataFrame."""
+        self.spark.catalog.refreshTable(self.name)  # another session may have changed it
+        return self.spark.table(self.name)
 
     def align(self, df: DataFrame, by_position: bool = False) -> DataFrame:
         """``df`` cast to the declared schema, matching columns by name or by position."""
@@ -172,88 +105,70 @@ class StoredTable:
             return df.select([F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, self.schema)])
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def _write(self, df: DataFrame, codec: str | None, by_position: bool = False
-               ) -> tuple[DataFrame, list[str], int, list[str]]:
-        """Write a new version folder; returns (rows, its data folders, version, earlier folders)."""
-        df = self.align(df, by_position)
-        head = self.current()
-        version = 1 if head is None else head[0] + 1
-        folder = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer_df = df
-        if self.bucket_by:
-            writer_df = df.withColumn(self.BUCKET, self.bucket(df))
-            writer_df = writer_df.repartition(self.BUCKET)
-        writer = writer_df.write.mode("errorifexists")
-        if codec:
-            writer = writer.option("compression", codec)
-        if self.bucket_by:
-            writer = writer.partitionBy(self.BUCKET)
-        writer.parquet(folder)
-        if self.bucket_by:
-            written = self._written_buckets(folder)
-            leaves = [f"{folder}/{self.BUCKET}={b}" for b in written]
-        else:
-            leaves = [folder]
-        return df, leaves, version, self.data_folders()
-
-    def _written_buckets(self, folder: str) -> list[int]:
-        """Buckets present in a freshly written bucketed folder, from its partition column."""
-        try:
-            found = self.spark.read.parquet(folder).select(self.BUCKET).distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r[0] for r in found if r[0] is not None)
-
-    def _record(self, version: int, folders: list[str] | None, schema: StructType) -> None:
-        record = self.spark.createDataFrame(
-            [(version, json.dumps(folders), schema.json(),
-              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version INT, folders STRING, schema STRING, committed_at TIMESTAMP_NTZ",
-        )
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._head = (version, folders, schema.json())
-
-    def commit(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
-        """Write ``df`` as a new version that replaces the table; returns the stored rows."""
-        df, leaves, version, _ = self._write(df, codec, by_position)
-        self._record(version, leaves, df.schema)
-        return self.read()
-
-    def append(self, df: DataFrame, codec: str | None = None, by_position: bool = False) -> DataFrame:
-        """Add ``df``'s rows as a new version that keeps every earlier row.
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Replace all rows by those of ``df``; returns the stored rows."""
+        df, folder = self.align(df), self.new_folder()
+        df.write.parquet(folder)
+        return self.publish(folder, df.schema)
 
-        Only the new rows are written; the version lists the earlier data folders plus
-        the new ones, so an append costs the batch, not the table. Columns match the
-        declared schema by name, or by position with ``by_position``.
-        """
-        df, leaves, version, earlier = self._write(df, codec, by_position)
-        self._record(version, [*earlier, *leaves], df.schema)
+    def append(self, df: DataFrame, by_position: bool = False) -> DataFrame:
+        """Add ``df``'s rows, whose columns match by name or, with ``by_position``, by place; returns all rows."""
+        df = self.align(df, by_position)
+        if not self.exists():
+            return self.commit(df)
+        df.select(*self.read().columns).write.insertInto(self.name)
         return self.read()
 
-    def replace_buckets(self, df: DataFrame, buckets: list[int], codec: str | None = None) -> DataFrame:
-        """A new version whose given buckets hold exactly ``df``'s rows; other buckets are kept.
-
-        ``df`` must hold only rows of those buckets (the caller reads them with
-        ``read_buckets`` and transforms them). Only the touched buckets are written.
-        """
-        if not self.bucket_by:
-            raise ValueError("replace_buckets needs a bucketed table")
-        replaced = set(buckets)
-        df, leaves, version, earlier = self._write(df, codec)
-        kept = [f for f in earlier if self._bucket_of(f) not in replaced and self._bucket_of(f) is not None]
-        self._record(version, [*kept, *leaves], df.schema)
-        return self.read()
+    def drop(self) -> None:
+        """Take the table out of the catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def view(self, name: str) -> DataFrame:
-        """Expose the current version as a named temporary view."""
+        """Expose the current rows as a named temporary view."""
         df = self.read()
         df.createOrReplaceTempView(name)
         return df
 
 
-def stored_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Name and current data folders of every stored table directly under ``root``; dropped and empty ones are left out."""
-    log = spark.read.schema("version INT, folders STRING").parquet(f"{root.rstrip('/')}/*/_commits")
-    name = F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", "([^/]+)/_commits/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
-    latest = log.groupBy(name.alias("name")).agg(F.max_by("folders", "version").alias("folders")).collect()
-    return {r["name"]: folders for r in latest if (folders := json.loads(r["folders"]))}
+class BatchTable(StoredTable):
+    """A stored table that keeps its batches apart, each in a partition of its own under a number from 1.
+
+    A batch is written to a new folder and then added to the table in one step, so readers never see a part of it.
+    """
+
+    NUMBER = "batch_number"
+
+    def numbers(self) -> list[int]:
+        if not self.exists():
+            return []
+        return sorted(int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+
+    def create(self, schema: StructType | None = None) -> BatchTable:
+        schema = schema or self.schema
+        if not self.exists():
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}, {self.NUMBER} INT) USING parquet "
+                           f"PARTITIONED BY ({self.NUMBER}) LOCATION '{self.new_folder()}'")
+        return self
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the next batch; returns its rows as stored."""
+        df, folder = self.align(df), self.new_folder()
+        df.write.parquet(folder)
+        number = max(self.create(df.schema).numbers(), default=0) + 1
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.NUMBER}={number}) LOCATION '{folder}'")
+        return self.batch(number)
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one batch; only its files are read."""
+        return self.read().where(F.col(self.NUMBER) == number).drop(self.NUMBER)
+
+
+def stored_tables(spark: SparkSession, database: str) -> dict[str, list[str]]:
+    """Every table of a database with the folders of the files that hold its rows now; empty ones are left out."""
+    found = {}
+    for table in spark.catalog.listTables(database):
+        if not table.isTemporary:
+            files = spark.table(f"{database}.{table.name}").inputFiles()
+            found[table.name] = sorted({unquote(f.rsplit("/", 1)[0]) for f in files})
+    return {name: folders for name, folders in found.items() if folders}

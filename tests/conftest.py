@@ -7,6 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from martkit.session import run_database
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +23,12 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def database(spark):
+    """A new database for one test's stored tables."""
+    return run_database(spark, "test")
+
+
 @pytest.fixture
 def scratch():
     """A new folder for one test's written tables."""

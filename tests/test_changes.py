@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.changes import assign_keys, delete_where, insert_rows, latest_versions, update_where
-from martkit.plans.orders import current_orders_table, insert_orders, merge_batches
 from martkit.sources.store import ConstraintError
 from martkit.sources.tables import schema_of
 
@@ -29,29 +28,6 @@ def test_latest_version_wins_and_copies_count_once(spark):
     assert got == {1: "new", 2: None}
 
 
-def test_merge_is_order_independent_and_idempotent(spark, scratch):
-    a = headers(spark, [(1, "v1", T(2016, 5, 1)), (2, "v1", T(2016, 5, 1))])
-    b = headers(spark, [(1, "v2", T(2016, 5, 5)), (3, None, T(2016, 5, 2))])
-    late = headers(spark, [(1, "v0", T(2016, 4, 1))])
-    one = merge_batches(current_orders_table(spark, f"{scratch}/one"), [a, b, late, b])
-    two = merge_batches(current_orders_table(spark, f"{scratch}/two"), [late, b, a])
-    key = lambda df: sorted((r["order_id"], r["delivery_instructions"]) for r in df.collect())
-    assert key(one) == key(two) == [(1, "v2"), (2, "v1"), (3, None)]
-
-
-def test_insert_rejects_known_or_repeated_ids(spark, scratch):
-    table = current_orders_table(spark, f"{scratch}/cur")
-    table.commit(headers(spark, [(1, "x", T(2016, 5, 1))]))
-    batch_cols = [c for c in schema_of("order_headers").fieldNames() if c != "last_edited_when"]
-    ok = headers(spark, [(5, "new", T(2000, 1, 1))]).select(*batch_cols)
-    for bad in ([(1, "dup", T(2000, 1, 1))], [(6, "a", T(2000, 1, 1)), (6, "b", T(2000, 1, 1))]):
-        with pytest.raises(ConstraintError):
-            insert_orders(table, headers(spark, bad).select(*batch_cols), "2016-06-30 09:00:00")
-        assert table.read().count() == 1
-    out = {r["order_id"]: r["last_edited_when"] for r in insert_orders(table, ok, "2016-06-30 09:00:00").collect()}
-    assert out == {1: T(2016, 5, 1), 5: T(2016, 6, 30, 9)}
-
-
 def test_update_and_delete_keep_unknown_rows(spark):
     df = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k BIGINT, v STRING")
     upd = update_where(df, {"v": F.upper("v")}, F.col("k") > 1).collect()
@@ -71,21 +47,6 @@ def test_dense_keys_match_a_brute_force_ranking(spark):
     assert again == expected
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
-    early = headers(spark, [(i, "v1", T(2016, 5, 1)) for i in range(1, 40)])
-    late = headers(spark, [(5, "v2", T(2016, 5, 9)), (7, "old", T(2016, 4, 1)), (41, "new", T(2016, 5, 9))])
-    table = current_orders_table(spark, f"{scratch}/b", bucket_width=10)
-    merge_batches(table, [early])
-    before = {f for f in table.data_folders()}
-    out = merge_batches(table, [late])
-    after = set(table.data_folders())
-    assert len(before & after) == 3          # buckets 1-3 (ids 10-39) were not rewritten
-    got = {r["order_id"]: r["delivery_instructions"] for r in out.collect()}
-    assert len(got) == 40 and got[5] == "v2" and got[7] == "v1" and got[41] == "new"
-    reread = current_orders_table(spark, f"{scratch}/b", bucket_width=10).read()
-    assert reread.count() == 40
-
-
 def test_insert_rows_stamps_the_batch_and_refuses_a_known_key(spark):
     current = spark.createDataFrame([(1, "a", None)], "k BIGINT, v STRING, at TIMESTAMP_NTZ")
     batch = spark.createDataFrame([(2, "b")], "k INT, v STRING")

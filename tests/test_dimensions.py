@@ -25,23 +25,23 @@ def test_as_of_includes_both_ends_unless_left_closed(spark):
     assert (both, left) == ([1, 2], [2])
 
 
-def test_archive_copies_by_default_and_moves_on_request(spark, scratch):
+def test_archive_copies_by_default_and_moves_on_request(spark, database):
     dim = employees(spark, [(1, T(2013, 1, 1), T(2014, 1, 1)), (2, T(2014, 1, 1), T(2015, 1, 1)),
                             (3, T(2015, 1, 1), END)])
-    history = employee_history_table(spark, f"{scratch}/copy")
+    history = employee_history_table(spark, f"{database}.copy")
     live, stored = archive_history(dim, history, "employee_key")
     assert with_history(live, stored).count() == 5
     _, again = archive_history(dim, history, "employee_key")
     assert again.count() == 2
     assert sorted(bytes(r["photo"]) for r in again.collect()) == [b"\x01", b"\x02"]
-    live, stored = archive_history(dim, employee_history_table(spark, f"{scratch}/move"), "employee_key", move=True)
+    live, stored = archive_history(dim, employee_history_table(spark, f"{database}.move"), "employee_key", move=True)
     assert sorted(r["employee_key"] for r in with_history(live, stored).collect()) == [1, 2, 3]
 
 
-def test_a_move_takes_expired_versions_out_of_the_stored_live_table(spark, scratch):
-    table = employee_history_table(spark, f"{scratch}/live")
+def test_a_move_takes_expired_versions_out_of_the_stored_live_table(spark, database):
+    table = employee_history_table(spark, f"{database}.live")
     table.commit(employees(spark, [(1, T(2013, 1, 1), T(2014, 1, 1)), (2, T(2014, 1, 1), END)]))
-    history = employee_history_table(spark, f"{scratch}/history")
+    history = employee_history_table(spark, f"{database}.history")
     for _ in range(2):
         archive_history(table, history, "employee_key", move=True)
         assert [r["employee_key"] for r in table.read().collect()] == [2]

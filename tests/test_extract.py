@@ -16,9 +16,9 @@ def test_date_bound_is_pushed_to_the_scan(spark):
     assert "comments" not in plan.split("ReadSchema:")[1]
 
 
-def test_incremental_mark_is_inclusive_and_resumes(spark, scratch):
+def test_incremental_mark_is_inclusive_and_resumes(spark, database):
     source = FileSource(data_dir("sf0.01"))
-    job = IncrementalExtract(spark, source, f"{scratch}/inc")
+    job = IncrementalExtract(spark, source, database)
     first = job.run("2016-05-01 00:00:00")
     mark = job.mark()
     assert mark == first.agg(F.max("last_edited_when")).first()[0]
@@ -35,22 +35,22 @@ def test_sample_limit_runs_in_the_source_query(spark):
     assert "GlobalLimit 25" in plan
 
 
-def test_a_run_stopped_before_its_mark_is_recorded_is_pulled_again(spark, scratch, monkeypatch):
+def test_a_run_stopped_before_its_mark_is_recorded_is_pulled_again(spark, database, monkeypatch):
     source = FileSource(data_dir("sf0.01"))
-    job = IncrementalExtract(spark, source, f"{scratch}/inc")
+    job = IncrementalExtract(spark, source, database)
     first = job.run("2016-05-01 00:00:00")
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped before the mark was recorded")
 
-    crashing = IncrementalExtract(spark, source, f"{scratch}/inc")
+    crashing = IncrementalExtract(spark, source, database)
     mark = crashing.mark()
     monkeypatch.setattr(crashing.marks, "append", stop)
     try:
         crashing.run("2016-05-01 00:00:00")
     except RuntimeError:
         pass
-    restarted = IncrementalExtract(spark, source, f"{scratch}/inc")
+    restarted = IncrementalExtract(spark, source, database)
     assert restarted.mark() == mark
     again = restarted.run("2016-05-01 00:00:00")
     expected = source_orders(spark, source).where(F.col("last_edited_when") >= F.lit(mark))

@@ -37,10 +37,10 @@ def test_jobs_run_no_python_per_row(spark):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_nightly_run_stops_on_a_failed_check(spark, scratch):
+def test_nightly_run_stops_on_a_failed_check(spark, database):
     from martkit.plans.refresh import nightly_run
 
-    log = nightly_run(spark, data_dir("sf0.001"), scratch, day="2012-01-01").orderBy("step").collect()
+    log = nightly_run(spark, data_dir("sf0.001"), database, day="2012-01-01").orderBy("step").collect()
     assert [(r["name"], r["status"]) for r in log] == [
         ("extract", "ok"), ("merge", "ok"), ("validate_day", "failed"), ("drift", "skipped"),
         ("refresh_summary", "skipped")]

@@ -24,8 +24,8 @@ def test_problems_name_every_broken_rule(spark):
     assert got[(3, "3 Road")] == (["duplicate_id"], False)
 
 
-def test_typed_load_is_all_or_nothing(spark, scratch):
-    target = StoredTable(spark, f"{scratch}/typed", PROSPECT_TARGET, key=("id",))
+def test_typed_load_is_all_or_nothing(spark, database):
+    target = StoredTable(spark, f"{database}.typed", PROSPECT_TARGET, key=("id",))
     with pytest.raises(ConstraintError):
         load_typed(spark.createDataFrame([GOOD, DUP_A, DUP_B], SCHEMA), target)
     assert target.read().count() == 0

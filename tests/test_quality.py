@@ -81,8 +81,8 @@ def test_profiles_of_made_up_rows(spark):
     assert quality.profile_nulls(df.limit(0)).first()["name_null_count"] is None
 
 
-def test_checked_write_rejects_and_keeps_earlier_version(spark, scratch):
-    table = StoredTable(spark, f"{scratch}/t", "k INT, v INT", key=("k",)).create()
+def test_checked_write_rejects_and_keeps_earlier_version(spark, database):
+    table = StoredTable(spark, f"{database}.t", "k INT, v INT", key=("k",)).create()
     table.commit(spark.createDataFrame([(1, 10)], "k INT, v INT"))
     for bad in ([(2, 1), (2, 2)], [(3, None)], [(2**40, 1)]):
         with pytest.raises(ConstraintError):
@@ -92,13 +92,12 @@ def test_checked_write_rejects_and_keeps_earlier_version(spark, scratch):
     assert [tuple(r) for r in table.read().collect()] == [(5, 50)]
 
 
-def test_append_by_position_and_reread_from_a_new_handle(spark, scratch):
-    table = StoredTable(spark, f"{scratch}/p", "k INT, v STRING").create()
+def test_append_by_position_and_reread_from_a_new_handle(spark, database):
+    table = StoredTable(spark, f"{database}.p", "k INT, v STRING").create()
     table.append(spark.createDataFrame([(1, "a")], "x BIGINT, y STRING"), by_position=True)
     table.append(spark.createDataFrame([("b", 2)], "v STRING, k INT"))
-    fresh = StoredTable(spark, f"{scratch}/p")
+    fresh = StoredTable(spark, f"{database}.p")
     assert sorted(tuple(r) for r in fresh.read().collect()) == [(1, "a"), (2, "b")]
-    assert fresh.current()[0] == 3
 
 
 def test_check_columns_counts_values_that_do_not_fit(spark):

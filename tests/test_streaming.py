@@ -9,14 +9,14 @@ from martkit.sources.tables import Warehouse
 from martkit.streaming import monthly_metrics, order_changes
 
 
-def test_monthly_metrics_stream_survives_a_restart(spark, scratch):
+def test_monthly_metrics_stream_survives_a_restart(spark, scratch, database):
     folder = data_dir("sf0.001")
     w = Warehouse(spark, folder)
     fact = w.order_fact
     landing = f"{scratch}/landing"
     # Newest months first, so the second round brings late rows for old months.
     fact.where("order_date >= '2015-01-01'").repartition(3).write.parquet(landing)
-    snapshot = f"{scratch}/snapshot"
+    snapshot = f"{database}.snapshot"
     monthly_metrics.run_to_end(spark, landing, w.calendar_days, f"{scratch}/state", f"{scratch}/ckpt", 1,
                                snapshot=snapshot)
     fact.where("order_date < '2015-01-01'").repartition(2).write.mode("append").parquet(landing)
@@ -29,13 +29,13 @@ def test_monthly_metrics_stream_survives_a_restart(spark, scratch):
     assert rows_of(monthly_metrics.current(spark, f"{scratch}/state")) == expected
 
 
-def test_order_stream_never_lets_an_older_version_win(spark, scratch):
+def test_order_stream_never_lets_an_older_version_win(spark, scratch, database):
     folder = data_dir("odd")
     headers = Warehouse(spark, folder).order_headers
     landing = f"{scratch}/landing"
     headers.where("last_edited_when >= '2016-01-01'").write.parquet(landing)
-    order_changes.run_to_end(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", 1, bucket_width=1000)
+    order_changes.run_to_end(spark, landing, f"{database}.current_orders", f"{scratch}/ckpt", 1)
     headers.where("last_edited_when < '2016-01-01' OR last_edited_when IS NULL").repartition(3) \
         .write.mode("append").parquet(landing)
-    out = order_changes.run_to_end(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", 1, bucket_width=1000)
+    out = order_changes.run_to_end(spark, landing, f"{database}.current_orders", f"{scratch}/ckpt", 1)
     assert rows_of(out) == sql_rows(duck(folder), CURRENT_ORDERS_SQL)

@@ -11,23 +11,23 @@ from martkit.sources.store import StoredTable
 from martkit.sources.tables import Warehouse
 
 
-def test_backfill_and_verify_on_planted_faults(spark, scratch):
+def test_backfill_and_verify_on_planted_faults(spark, database):
     w = Warehouse(spark, data_dir("sf0.001"))
-    location = f"{scratch}/summary"
-    stored = store_monthly_metrics(spark, w.order_fact, w.calendar_days, location)
+    name = f"{database}.summary"
+    stored = store_monthly_metrics(spark, w.order_fact, w.calendar_days, name)
     # A made-up month with no fact rows, and a tampered quantity for January 2014.
     extra = stored.limit(1).withColumn("calendar_year", F.lit(2012))
     tampered = stored.withColumn("total_quantity", F.when(
         (F.col("calendar_year") == 2014) & (F.col("calendar_month_number") == 1),
         F.col("total_quantity") + 1).otherwise(F.col("total_quantity")))
-    table = monthly_summary_table(spark, location)
+    table = monthly_summary_table(spark, name)
     table.commit(tampered.unionByName(extra))
     filled = backfill_monthly(table, w.order_fact, w.calendar_days)
     ghost = filled.where("calendar_year = 2012").first()
     assert ghost["distinct_pickers"] is None and ghost["distinct_items"] is None
     assert filled.where("calendar_year > 2012 AND distinct_items IS NULL").count() == 0
     found = {(r[0], r[1]): (r["status"], r["differing"])
-             for r in verify_monthly(StoredTable(spark, location), w.order_fact, w.calendar_days).collect()}
+             for r in verify_monthly(StoredTable(spark, name), w.order_fact, w.calendar_days).collect()}
     ghost_key = (2012, ghost["calendar_month_number"])
     assert found == {ghost_key: ("missing_in_fact", []), (2014, 1): ("differs", ["total_quantity"])}
 
@@ -47,12 +47,12 @@ def test_a_week_spanning_two_months_gives_two_recap_rows(spark):
     assert sorted(r["report_date"] for r in recap.collect()) == [dt.date(2016, 5, 31), dt.date(2016, 6, 1)]
 
 
-def test_monthly_estimates_from_stored_daily_sketches_refresh_by_day(spark, scratch):
+def test_monthly_estimates_from_stored_daily_sketches_refresh_by_day(spark, database):
     from martkit.plans.summaries import daily_sketches, fact_with_calendar, monthly_from_daily, monthly_metrics
 
     w = Warehouse(spark, data_dir("sf0.01"))
     joined = fact_with_calendar(w.order_fact, w.calendar_days)
-    daily = StoredTable(spark, f"{scratch}/daily")
+    daily = StoredTable(spark, f"{database}.daily")
     daily.commit(daily_sketches(joined.where("order_date < '2016-01-01'")))
     daily.append(daily_sketches(joined.where("order_date >= '2016-01-01'")))
     rolled = {(r[0], r[1]): r for r in monthly_from_daily(daily.read()).collect()}
