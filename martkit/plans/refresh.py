@@ -5,16 +5,17 @@ Steps, in order:
 1. incremental extract of order headers modified since the stored high-water mark;
 2. merge of the landed batch into the current-orders table;
 3. control totals of the day being validated (by default the fact's latest order date);
-4. drift of those totals against the same weekday a week earlier;
-5. refresh of the stored monthly metrics.
+4. the day's number of rows against that of the same weekday in earlier weeks;
+5. refresh of the stored monthly metrics, for the months of days that changed.
 
-Steps 3 and 4 are checks: the day must have rows, and the row count may not drift
-by more than ``max_drift_percent``. A failed check stops the run, so the summary is
+Steps 3 and 4 are checks: the day must have rows, and about as many as usual. A failed check stops the run, so the summary is
 not refreshed from a suspect load. The result is the run log, one row per step.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ LOG_SCHEMA = "step INT, name STRING, status STRING, row_count BIGINT, detail STR
 
 
 def nightly_run(spark: SparkSession, folder: str, database: str, since: str = "1900-01-01 00:00:00",
-                day: str | None = None, max_drift_percent: float = 50.0) -> DataFrame:
+                day: str | None = None) -> DataFrame:
     """Run the chain against the warehouse in ``folder``, keeping state in ``database``.
 
     ``since`` is where the first run begins, by default before any order, so that the
@@ -57,16 +58,12 @@ def nightly_run(spark: SparkSession, folder: str, database: str, since: str = "1
     ok_rows = totals["row_count"] > 0
     record("validate_day", "ok" if ok_rows else "failed", totals["row_count"], f"order date {day}")
 
-    drift = None
+    ok_drift = False
     if ok_rows:
-        baseline = F.date_sub(F.lit(day).cast("date"), 7)
-        drift = quality.validate_drift(fact, F.lit(day).cast("date"), baseline).first()
-        pct = drift["row_count_percent_delta"]
-        ok_drift = pct is None or abs(float(pct)) <= max_drift_percent
-        record("drift", "ok" if ok_drift else "failed", drift["row_count_delta"],
-               f"row count drift {pct}% against a week earlier")
+        unusual, detail = quality.unusual_row_count(fact, dt.date.fromisoformat(day))
+        ok_drift = not unusual
+        record("drift", "failed" if unusual else "ok", totals["row_count"], detail)
     else:
-        ok_drift = False
         record("drift", "skipped", None, "day validation failed")
 
     if ok_rows and ok_drift:

@@ -14,7 +14,9 @@ customer costs one row per map task, not a third of the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructType
 
@@ -22,7 +24,7 @@ from martkit.functions import date_lit, days_between, distinct_estimate, rounded
 from martkit.operators.changes import add_columns, update_from
 from martkit.operators.quality import store_or_keep, write_checked
 from martkit.session import run_database
-from martkit.sources.store import StoredTable
+from martkit.sources.store import BatchTable, StoredTable
 from martkit.sources.tables import Warehouse
 
 # The key of the monthly summary.
@@ -146,17 +148,61 @@ def monthly_summary_table(spark: SparkSession, name: str) -> StoredTable:
     return StoredTable(spark, name, MONTHLY_SUMMARY_SCHEMA, key=MONTH_KEY)
 
 
-def store_monthly_metrics(spark: SparkSession, fact: DataFrame, calendar: DataFrame,
-                          name: str) -> DataFrame:
-    """Compute the monthly metrics over all history and store them, checked.
+def daily_customers(joined: DataFrame) -> DataFrame:
+    """Per order date and range of 32,768 customer keys: the additive monthly partials, and a bitmap of the customers.
+
+    Bitmaps merge without loss, so months are rolled up from days with exact numbers of distinct customers.
+    """
+    return joined.groupBy("order_date", *MONTH_KEY, F.bitmap_bucket_number("customer_key").alias("customer_range")).agg(
+        *monthly_partial_columns(), F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("customers"))
+
+
+def monthly_from_customers(days: DataFrame) -> DataFrame:
+    """Monthly metrics from ``daily_customers``; months without rows are left out."""
+    sums = [F.sum(c).alias(c) for c in days.columns if c not in ("order_date", *MONTH_KEY, "customer_range", "customers")]
+    ranges = days.groupBy(*MONTH_KEY, "customer_range").agg(
+        *sums, F.bitmap_count(F.bitmap_or_agg("customers")).alias("distinct_customers"))
+    monthly = ranges.groupBy(*MONTH_KEY).agg(*sums, F.sum("distinct_customers").alias("distinct_customers"))
+    return finish_monthly(monthly.where("rows > 0"))
+
 
-    The table is created empty with its declared types first; the batch is checked
-    for repeated keys, nulls and values that do not fit ``INT`` before it is written,
-    and the stored rows are read back.
+def last_of_each_day(days: BatchTable) -> DataFrame:
+    """The rows that the latest batch has for each order date."""
+    latest = F.max(days.NUMBER).over(Window.partitionBy("order_date"))
+    return days.read().withColumn("__latest", latest).where(F.col(days.NUMBER) == F.col("__latest")).drop("__latest", days.NUMBER)
+
+
+def changed_days(fact: DataFrame, calendar: DataFrame, days: BatchTable) -> list[dt.date]:
+    """Order dates whose number of rows or quantity differs from what ``days`` holds; at most one per calendar day."""
+    both = fact_with_calendar(fact, calendar).groupBy("order_date").agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    if days.exists():
+        both = both.unionByName(last_of_each_day(days).select("order_date", (-F.col("rows")).alias("n"), (-F.col("quantity_sum")).alias("q")))
+    changed = both.groupBy("order_date").agg(F.sum("n").alias("n"), F.sum("q").alias("q"))
+    return [r[0] for r in changed.where("coalesce(n, 0) <> 0 OR coalesce(q, 0) <> 0").select("order_date").orderBy("order_date").collect()]
+
+
+def store_monthly_metrics(spark: SparkSession, fact: DataFrame, calendar: DataFrame, name: str) -> DataFrame:
+    """Bring the stored monthly metrics up to date with the fact; returns the stored months.
+
+    Only days that changed are read from the fact. Their partial results are added to the table ``<name>_days``, from
+    which the months of those days are rolled up; other months stay as stored, as do columns that only a backfill fills.
+    The new months are checked for repeated keys, nulls and values that do not fit ``INT`` before they are published.
     """
-    table = monthly_summary_table(spark, name).create()
-    fresh = monthly_metrics(fact_with_calendar(fact, calendar))
-    return write_checked(table, fresh)
+    table, days = monthly_summary_table(spark, name).create(), BatchTable(spark, f"{name}_days")
+    due = changed_days(fact, calendar, days)
+    stored = table.read()
+    if not due:
+        return stored
+    dates = spark.createDataFrame([(d,) for d in due], "calendar_date DATE")
+    dates = calendar.select("calendar_date", *MONTH_KEY).join(dates, "calendar_date", "left_semi")
+    joined = fact_with_calendar(fact, dates, str(due[0]), str(due[-1] + dt.timedelta(days=1)))
+    partials = daily_customers(joined).drop(*MONTH_KEY)
+    days.add(dates.withColumnRenamed("calendar_date", "order_date").join(partials, "order_date", "left"))
+
+    months = dates.select(*MONTH_KEY).distinct()
+    touched = last_of_each_day(days).join(months, list(MONTH_KEY), "left_semi")
+    fresh = monthly_from_customers(touched).unionByName(stored.join(months, list(MONTH_KEY), "left_anti"), allowMissingColumns=True)
+    return write_checked(StoredTable(spark, name, stored.schema, key=MONTH_KEY), fresh, not_null=table.schema.fieldNames())
 
 
 def materialize_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:

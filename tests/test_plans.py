@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from warehouse import data_dir
 from martkit.plans import reports, summaries, validation
 from martkit.plans.orders import current_orders
@@ -44,3 +48,22 @@ def test_nightly_run_stops_on_a_failed_check(spark, database):
     assert [(r["name"], r["status"]) for r in log] == [
         ("extract", "ok"), ("merge", "ok"), ("validate_day", "failed"), ("drift", "skipped"),
         ("refresh_summary", "skipped")]
+
+
+def test_nightly_run_passes_on_a_normal_day(spark, database):
+    from martkit.plans.refresh import nightly_run
+
+    for _ in range(2):
+        log = nightly_run(spark, data_dir("sf0.01"), database).orderBy("step").collect()
+        assert [r["status"] for r in log] == ["ok"] * 5
+
+
+def test_half_a_load_is_unusual(spark):
+    from martkit.operators.quality import unusual_row_count
+
+    fact = Warehouse(spark, data_dir("sf0.1")).order_fact
+    for day in (dt.date(2016, 5, 18), dt.date(2016, 5, 19), dt.date(2016, 5, 23), dt.date(2016, 5, 24)):
+        assert not unusual_row_count(fact, day)[0]
+        half = fact.where((F.col("order_date") != day) | (F.col("order_key") % 2 == 0))
+        assert unusual_row_count(half, day)[0]
+    assert not unusual_row_count(fact, dt.date(2013, 1, 8))[0]

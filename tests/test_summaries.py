@@ -65,3 +65,23 @@ def test_monthly_estimates_from_stored_daily_sketches_refresh_by_day(spark, data
             r[c] for c in ("row_count", "avg_days_to_pick", "total_quantity", "avg_unit_price",
                            "avg_description_length")]
         assert abs(got["distinct_customers"] - r["distinct_customers"]) <= 0.05 * r["distinct_customers"]
+
+
+def test_a_new_day_refreshes_only_its_month(spark, database):
+    from martkit.plans.summaries import fact_with_calendar, monthly_metrics
+
+    w, name = Warehouse(spark, data_dir("sf0.001")), f"{database}.monthly_summary"
+    fact = w.order_fact.withColumn("customer_key", F.expr("CASE WHEN order_key % 50 = 0 THEN NULL ELSE customer_key * 20000 END"))
+    day = fact.where("order_date < '2016-03-01'").agg(F.max("order_date")).first()[0]
+    store_monthly_metrics(spark, fact.where(F.col("order_date") < day), w.calendar_days, name)
+    table = monthly_summary_table(spark, name)
+    marked = table.read().withColumn("total_quantity", F.col("total_quantity") + 1)  # shows which months are computed again
+    table.commit(marked)
+    expected = {r[:2]: tuple(r) for r in marked.collect()}
+    fresh = monthly_metrics(fact_with_calendar(fact.where(F.col("order_date") <= day), w.calendar_days))
+    expected |= {r[:2]: tuple(r) for r in fresh.where(f"calendar_year = {day.year} AND calendar_month_number = {day.month}").collect()}
+    for _ in range(2):
+        found = store_monthly_metrics(spark, fact.where(F.col("order_date") <= day), w.calendar_days, name)
+        assert {r[:2]: tuple(r) for r in found.collect()} == expected
+    gone = store_monthly_metrics(spark, fact.where("order_date < '2016-02-01'"), w.calendar_days, name)
+    assert (2016, 2) not in {r[:2] for r in gone.collect()} and gone.count() == len(expected) - 1
