@@ -16,14 +16,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import date_lit
 from martkit.operators.quality import check_primary_key
 from martkit.session import task_count
-from martkit.sources.store import ConstraintError, stage
+from martkit.sources.store import BatchTable, ConstraintError, stage
 
 
 def partition_number(col: Column, boundaries: Sequence[str]) -> Column:
@@ -62,19 +61,16 @@ def year_label(col: Column, years: Sequence[int]) -> Column:
 
 
 class YearlyMembers:
-    """Yearly member tables under one root folder, ``<root>/table_year=<Y>``."""
+    """Yearly members of one stored table, ``name`` being ``database.table``: its partitions by ``table_year``."""
 
-    def __init__(self, spark: SparkSession, root: str, years: Sequence[int], col: str = "order_date",
+    def __init__(self, spark: SparkSession, name: str, years: Sequence[int], col: str = "order_date",
                  key: Sequence[str] = ("order_date", "order_key")):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = BatchTable(spark, name, split_by="table_year")
         self.years = list(years)
         self.col = col
         self.key = list(key)
 
-    def member_path(self, year: int) -> str:
-        return f"{self.root}/table_year={year}"
-
     def unroutable(self, batch: DataFrame) -> DataFrame:
         """Rows no member accepts: a null date or a date outside every member year."""
         return batch.where(year_label(F.col(self.col), self.years).isNull())
@@ -91,47 +87,21 @@ class YearlyMembers:
             F.col("table_year").isNotNull())
         if check_keys and check_primary_key(labelled, ["table_year", *self.key]).limit(1).count():
             raise ConstraintError("repeated (date, key) pair within a member")
-        self._write(labelled, "errorifexists")
+        self._add(labelled)
         return self.union()
 
-    def _write(self, labelled: DataFrame, mode: str) -> None:
-        n = task_count(labelled)
+    def _add(self, labelled: DataFrame) -> None:
+        """Write each member's rows in date order, then show them all in one step."""
         keys = [self.col, *[k for k in self.key if k != self.col]]
-        ordered = labelled.repartitionByRange(n, "table_year", *keys).sortWithinPartitions("table_year", *keys)
-        ordered.write.mode(mode).partitionBy("table_year").parquet(self.root)
-
-    def _member(self, year: int, schema) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(schema).parquet(self.member_path(year))
-        except AnalysisException:
-            return None
-        return df.select(F.lit(year).alias("table_year"), *df.columns)
-
-    def members(self, years: Sequence[int] | None = None) -> list[DataFrame]:
-        """The requested members (all by default); only their folders are listed."""
-        years = list(self.years if years is None else years)
-        schema = self._schema(self.years)
-        out = [self._member(y, schema) for y in years]
-        return [m for m in out if m is not None]
-
-    def _schema(self, years: Sequence[int]):
-        """The members' column schema, read from the first requested member that exists."""
-        for y in years:
-            try:
-                return self.spark.read.parquet(self.member_path(y)).schema
-            except AnalysisException:
-                continue
-        raise FileNotFoundError(f"no member table under {self.root} for {list(years)}")
+        n = task_count(labelled)
+        self.table.add(labelled.repartitionByRange(n, "table_year", *keys).sortWithinPartitions("table_year", *keys))
 
     def union(self, years: Sequence[int] | None = None, view: str | None = None) -> DataFrame:
-        """The members' union with each row's ``table_year``, optionally as a named view."""
-        parts = self.members(years)
-        if not parts:  # members without rows yet have no folder
-            empty = self.spark.createDataFrame([], self._schema(self.years))
-            parts = [empty.select(F.lit(None).cast("int").alias("table_year"), *empty.columns)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        """The rows of the given members, or of all, with each row's ``table_year``; optionally as a named view."""
+        rows = self.table.read()
+        if years is not None:
+            rows = rows.where(F.col("table_year").isin(list(years)))
+        out = rows.select("table_year", *[c for c in rows.columns if c not in ("table_year", self.table.NUMBER)])
         if view:
             out.createOrReplaceTempView(view)
         return out
@@ -143,11 +113,8 @@ class YearlyMembers:
 
     def read_range(self, lo: str, hi: str) -> DataFrame:
         """Rows with ``lo <= date < hi``, reading only the overlapping members."""
-        years = self.overlapping(lo, hi)
-        if not years:
-            return self.spark.createDataFrame([], self._schema(self.years))
-        rows = self.union(years).where((F.col(self.col) >= date_lit(lo)) & (F.col(self.col) < date_lit(hi)))
-        return rows.drop("table_year")
+        rows = self.union(self.overlapping(lo, hi))
+        return rows.where((F.col(self.col) >= date_lit(lo)) & (F.col(self.col) < date_lit(hi))).drop("table_year")
 
     def insert(self, batch: DataFrame) -> DataFrame:
         """Route a batch to its members, or refuse it whole; returns the union after the attempt.
@@ -155,14 +122,15 @@ class YearlyMembers:
         Refused when a row has no member, or a (date, key) pair repeats within the
         batch or already exists in its member. The check reads only the members
         the batch touches, and the batch is staged so the rows checked are the
-        rows appended.
+        rows written. All members show their new rows at once, so a write that stops
+        halfway leaves every member as it was.
         """
         staged = stage(batch.withColumn("table_year", year_label(F.col(self.col), self.years)))
         if staged.where(F.col("table_year").isNull()).limit(1).count():
             raise ConstraintError("batch has rows that no member accepts")
         touched = [r["table_year"] for r in staged.select("table_year").distinct().collect()]
-        existing = self.union(touched).select("table_year", *self.key) if touched else None
+        existing = self.union(touched).select("table_year", *self.key)
         if check_primary_key(staged, ["table_year", *self.key], existing).limit(1).count():
             raise ConstraintError("batch repeats a (date, key) pair or meets an existing one")
-        self._write(staged, "append")
+        self._add(staged)
         return self.union()

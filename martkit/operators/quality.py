@@ -232,7 +232,7 @@ def write_checked(table: StoredTable, df: DataFrame, not_null: Iterable[str] | N
     broken = violations(df, not_null, schema, widths, rules)
     counts, folder = Observation(), table.new_folder()
     counted = df.observe(counts, *[F.count_if(c).alias(name) for name, c in broken.items()]) if broken else df
-    counted.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema]).write.parquet(folder)
+    table.write(counted.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema]), folder)
     problems = {name: n for name, n in (counts.get if broken else {}).items() if n}
     if table.key:
         repeated = check_primary_key(df.sparkSession.read.schema(schema).parquet(folder), table.key).count()

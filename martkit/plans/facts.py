@@ -32,8 +32,15 @@ def extent(df: DataFrame, col: str = "order_date") -> DataFrame:
 
 
 def fact_extent(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and order date extent of the whole fact."""
-    return extent(Warehouse(spark, folder).order_fact)
+    """Row count and order date extent of the whole fact, from the statistics in its files' footers.
+
+    Only Spark's newer file reader pushes aggregates there, so the query runs in a session of its own that uses it.
+    It needs statistics in every file, which a column that is never null has.
+    """
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return extent(Warehouse(footers, folder).order_fact)
 
 
 def rows_per_year_of(fact: DataFrame) -> DataFrame:

@@ -47,10 +47,16 @@ def _as_schema(schema: StructType | str | None) -> StructType | None:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def quoted(path: str) -> str:
+    """A path as it stands between single quotes in SQL."""
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class StoredTable:
     """A table of the catalog, ``name`` being ``database.table``, with its declared schema and key.
 
     Files go to the database's folder. Those of replaced rows stay there until the warehouse's owner deletes them.
+    They carry Bloom filters of the key columns, so looking up a key reads only the files that may hold it.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: StructType | str | None = None, key: tuple[str, ...] = ()):
@@ -59,6 +65,13 @@ class StoredTable:
         self.schema = _as_schema(schema)
         self.key = tuple(key)
 
+    def write(self, df: DataFrame, folder: str) -> None:
+        """Write rows to a folder, with Bloom filters of the key columns."""
+        writer = df.write.option("parquet.bloom.filter.adaptive.enabled", "true")
+        for column in self.key:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer.parquet(folder)
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -79,7 +92,7 @@ class StoredTable:
         if added:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted(folder)}'")
         return self.read()
 
     def create(self) -> StoredTable:
@@ -108,7 +121,7 @@ class StoredTable:
     def commit(self, df: DataFrame) -> DataFrame:
         """Replace all rows by those of ``df``; returns the stored rows."""
         df, folder = self.align(df), self.new_folder()
-        df.write.parquet(folder)
+        self.write(df, folder)
         return self.publish(folder, df.schema)
 
     def append(self, df: DataFrame, by_position: bool = False) -> DataFrame:
@@ -131,32 +144,48 @@ class StoredTable:
 
 
 class BatchTable(StoredTable):
-    """A stored table that keeps its batches apart, each in a partition of its own under a number from 1.
+    """A stored table that keeps its batches apart, each in partitions of its own under a number from 1.
 
-    A batch is written to a new folder and then added to the table in one step, so readers never see a part of it.
+    ``split_by`` also keeps the values of a column apart. A batch is written to a new folder, and then all its
+    partitions are added to the table in one step, so readers never see a part of it.
     """
 
     NUMBER = "batch_number"
 
+    def __init__(self, spark: SparkSession, name: str, schema: StructType | str | None = None, split_by: str | None = None):
+        super().__init__(spark, name, schema)
+        self.split_by = split_by
+
     def numbers(self) -> list[int]:
+        """The numbers of the batches that have rows or, without ``split_by``, of all."""
         if not self.exists():
             return []
-        return sorted(int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted({int(r[0].split("/")[0].split("=")[1]) for r in partitions})
 
     def create(self, schema: StructType | None = None) -> BatchTable:
         schema = schema or self.schema
         if not self.exists():
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            partitions = ", ".join([self.NUMBER, *([self.split_by] if self.split_by else [])])
             self.spark.sql(f"CREATE TABLE {self.name} ({columns}, {self.NUMBER} INT) USING parquet "
-                           f"PARTITIONED BY ({self.NUMBER}) LOCATION '{self.new_folder()}'")
+                           f"PARTITIONED BY ({partitions}) LOCATION '{quoted(self.new_folder())}'")
         return self
 
     def add(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the next batch; returns its rows as stored."""
-        df, folder = self.align(df), self.new_folder()
-        df.write.parquet(folder)
+        """Store ``df`` as the next batch; returns its rows as stored. Values of ``split_by`` must be whole numbers."""
+        df, folder = self.align(df), quoted(self.new_folder())
         number = max(self.create(df.schema).numbers(), default=0) + 1
-        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({self.NUMBER}={number}) LOCATION '{folder}'")
+        own = f"{self.NUMBER}={number}"
+        if self.split_by is None:
+            df.write.parquet(folder)
+            added = [f"PARTITION ({own}) LOCATION '{folder}'"]
+        else:
+            df.write.partitionBy(self.split_by).parquet(folder)
+            values = self.spark.read.schema(df.schema).parquet(folder).select(self.split_by).distinct().collect()
+            added = [f"PARTITION ({own}, {self.split_by}={v}) LOCATION '{folder}/{self.split_by}={v}'" for v, in values]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:

@@ -20,9 +20,9 @@ def test_boundary_goes_right_and_outer_ends_are_open(spark):
     assert got == [1, 2, 4, 1]
 
 
-def test_members_prune_route_and_refuse(spark, scratch):
+def test_members_prune_route_and_refuse(spark, database):
     fact = Warehouse(spark, data_dir("sf0.001")).order_fact
-    members = YearlyMembers(spark, f"{scratch}/years", [2013, 2014, 2015, 2016])
+    members = YearlyMembers(spark, f"{database}.years", [2013, 2014, 2015, 2016])
     union = members.split(fact)
     assert union.count() == fact.count()
     for path in union.inputFiles():
@@ -44,9 +44,22 @@ def test_members_prune_route_and_refuse(spark, scratch):
     assert members.insert(fresh).count() == fact.count() + 1
 
 
-def test_split_refuses_a_repeated_date_and_key(spark, scratch):
+def test_split_refuses_a_repeated_date_and_key(spark, database):
     fact = Warehouse(spark, data_dir("sf0.001")).order_fact
     doubled = fact.unionByName(fact.orderBy("order_key").limit(1))
-    members = YearlyMembers(spark, f"{scratch}/years", [2013, 2014, 2015, 2016])
+    members = YearlyMembers(spark, f"{database}.years", [2013, 2014, 2015, 2016])
     with pytest.raises(ConstraintError):
         members.split(doubled)
+
+
+def test_a_write_that_stops_halfway_leaves_all_members(spark, database, monkeypatch):
+    fact = Warehouse(spark, data_dir("sf0.001")).order_fact
+    members = YearlyMembers(spark, f"{database}.years", [2013, 2014, 2015, 2016])
+    members.split(fact)
+    batch = fact.where("order_key % 10 = 0").withColumn("order_key", F.when(
+        F.col("order_date") < "2016-01-01", F.col("order_key") + 10**9).otherwise(F.raise_error(F.lit("stopped")).cast("long")))
+    monkeypatch.setattr("martkit.operators.partitions.stage", lambda df: df)  # so that it only fails while it is written
+    monkeypatch.setattr("martkit.operators.partitions.check_primary_key", lambda *args: fact.limit(0))
+    with pytest.raises(Exception, match="stopped"):
+        members.insert(batch)
+    assert members.union().count() == fact.count()

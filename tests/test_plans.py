@@ -67,3 +67,10 @@ def test_half_a_load_is_unusual(spark):
         half = fact.where((F.col("order_date") != day) | (F.col("order_key") % 2 == 0))
         assert unusual_row_count(half, day)[0]
     assert not unusual_row_count(fact, dt.date(2013, 1, 8))[0]
+
+
+def test_the_extent_comes_from_footers(spark):
+    from martkit.plans.facts import fact_extent
+
+    text = plan(fact_extent(spark, data_dir("sf0.01")))
+    assert "PushedAggregation: [COUNT(*), MIN(order_date), MAX(order_date)]" in text and "BatchScan" in text

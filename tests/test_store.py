@@ -72,3 +72,16 @@ def test_a_stopped_retirement_is_made_good(spark, database, monkeypatch):
     years.live[2013].commit(fact.limit(1))
     with pytest.raises(ConstraintError):
         years.retire(2015)
+
+
+def test_looking_up_an_absent_key_reads_no_rows(spark, database):
+    table = StoredTable(spark, f"{database}.orders", key=("order_id",))
+    table.commit(spark.range(0, 400_000, 2).select(F.col("id").alias("order_id"), F.hash("id").alias("v")))
+
+    def rows_read(order_id: int) -> int:
+        found = table.read().where(F.col("order_id") == order_id)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan()
+        return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_read(200_000) > 0 and rows_read(200_001) == 0
