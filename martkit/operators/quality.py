@@ -7,10 +7,8 @@ repeated key) back to the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from statistics import median
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -81,24 +79,6 @@ def validate_drift(fact: DataFrame, day: Column, baseline: Column) -> DataFrame:
     return renamed.select(*drift_columns())
 
 
-def unusual_row_count(fact: DataFrame, day: dt.date, weeks: int = 12, spreads: float = 3.0) -> tuple[bool, str]:
-    """Whether a day has far fewer or more rows than the same weekday usually has, and why.
-
-    Usual is the median over earlier weeks; the day may differ by ``spreads`` times the spread, which is the median
-    distance from that median scaled to a standard deviation, and at least a tenth of the median. One odd week, a holiday
-    say, moves neither. With fewer than three earlier days nothing is unusual. Only days of the weekday are counted.
-    """
-    weekdays = [day - dt.timedelta(weeks=k) for k in range(weeks + 1)]
-    counted = fact.where(F.col("order_date").isin(weekdays)).groupBy("order_date").count().collect()  # a row a week
-    rows = {r["order_date"]: r["count"] for r in counted}
-    now, earlier = rows.pop(day, 0), list(rows.values())
-    if len(earlier) < 3:
-        return False, f"{now} rows; too few earlier weeks to compare with"
-    usual = median(earlier)
-    spread = max(1.4826 * median(abs(n - usual) for n in earlier), usual / 10 / spreads)
-    return abs(now - usual) > spreads * spread, f"{now} rows; usually {usual:g}, give or take {spreads * spread:.0f}"
-
-
 def daily_drift(fact: DataFrame, lag_days: int = 7) -> DataFrame:
     """Drift of every order date's control totals against the date ``lag_days`` earlier.
 

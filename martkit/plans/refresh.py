@@ -5,10 +5,10 @@ Steps, in order:
 1. incremental extract of order headers modified since the stored high-water mark;
 2. merge of the landed batch into the current-orders table;
 3. control totals of the day being validated (by default the fact's latest order date);
-4. the day's number of rows against that of the same weekday in earlier weeks;
+4. the day's totals against those of the same weekday in earlier weeks;
 5. refresh of the stored monthly metrics, for the months of days that changed.
 
-Steps 3 and 4 are checks: the day must have rows, and about as many as usual. A failed check stops the run, so the summary is
+Steps 3 and 4 are checks: the day must have rows, and totals about as usual. A failed check stops the run, so the summary is
 not refreshed from a suspect load. The result is the run log, one row per step.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import quality
 from martkit.plans.extract import IncrementalExtract
+from martkit.plans.load_gate import judge_day
 from martkit.plans.orders import current_orders_table
 from martkit.plans.summaries import store_monthly_metrics
 from martkit.session import run_database
@@ -60,9 +61,9 @@ def nightly_run(spark: SparkSession, folder: str, database: str, since: str = "1
 
     ok_drift = False
     if ok_rows:
-        unusual, detail = quality.unusual_row_count(fact, dt.date.fromisoformat(day))
-        ok_drift = not unusual
-        record("drift", "failed" if unusual else "ok", totals["row_count"], detail)
+        verdict, abnormal = judge_day(fact, w.calendar_days, dt.date.fromisoformat(day))
+        ok_drift = verdict != "stop"
+        record("drift", "ok" if ok_drift else "failed", totals["row_count"], f"{verdict}; abnormal: {', '.join(abnormal) or 'none'}")
     else:
         record("drift", "skipped", None, "day validation failed")
 

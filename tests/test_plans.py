@@ -58,15 +58,20 @@ def test_nightly_run_passes_on_a_normal_day(spark, database):
         assert [r["status"] for r in log] == ["ok"] * 5
 
 
-def test_half_a_load_is_unusual(spark):
-    from martkit.operators.quality import unusual_row_count
-
-    fact = Warehouse(spark, data_dir("sf0.1")).order_fact
-    for day in (dt.date(2016, 5, 18), dt.date(2016, 5, 19), dt.date(2016, 5, 23), dt.date(2016, 5, 24)):
-        assert not unusual_row_count(fact, day)[0]
-        half = fact.where((F.col("order_date") != day) | (F.col("order_key") % 2 == 0))
-        assert unusual_row_count(half, day)[0]
-    assert not unusual_row_count(fact, dt.date(2013, 1, 8))[0]
+def test_half_and_doubled_loads_are_stopped(spark):
+    from martkit.operators.quality import daily_control_totals
+    from martkit.plans.load_gate import judge_day, judged_days
+
+    w = Warehouse(spark, data_dir("sf0.1"))
+    fact, calendar = w.order_fact, w.calendar_days
+    judged = {r["order_date"]: tuple(r)[1:] for r in judged_days(daily_control_totals(fact), calendar).collect()}
+    assert sum(v == "stop" for v, _ in judged.values()) < 0.05 * len(judged)
+    day = dt.date(2016, 5, 23)
+    assert judge_day(fact, calendar, day) == judged[day] and judged[day][0] == "pass"
+    own = F.col("order_date") == day
+    for load in (fact.where(~own | (F.col("order_key") % 2 == 0)), fact.unionByName(fact.where(own)), fact.where(~own)):
+        assert judge_day(load, calendar, day)[0] == "stop"
+    assert judge_day(fact, calendar, dt.date(2013, 2, 1)) == ("no_history", [])
 
 
 def test_the_extent_comes_from_footers(spark):
