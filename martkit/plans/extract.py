@@ -9,15 +9,16 @@ The result is staged as a stable Parquet snapshot that later load steps reuse.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import date_lit, ts_lit
 from martkit.operators.joins import join_fanout_by_count
 from martkit.session import run_database, run_folder
 from martkit.sources.remote import FileSource, Source
-from martkit.sources.store import BatchTable, StoredTable, stage
+from martkit.sources.store import BatchTable, ConstraintError, StoredTable, stage
 from martkit.sources.tables import EXTRACT_COLUMNS, schema_of
 
 # The source table of order headers.
@@ -59,6 +60,48 @@ def extract_orders_since(spark: SparkSession, folder: str, since: str = "2016-05
     return extract_since(spark, FileSource(folder), since, run_folder(spark, "orders_since"))
 
 
+def range_bounds(rows: DataFrame, column: str, ranges: int) -> list[int]:
+    """Ids that cut ``rows`` into at most ``ranges`` ranges of similar size, however unevenly the ids are spread.
+
+    A range ends with its bound; the last one is open. They come from quantiles of the ids that the source really has,
+    off by at most a ten-thousandth of all rows. An id with more rows than a range should have ends one range early.
+    """
+    shares = [k / ranges for k in range(1, ranges)]
+    found = rows.select(F.percentile_approx(column, shares, 10_000)).first()[0] if shares else []
+    return sorted(set(found or []))
+
+
+def range_conditions(column: str, bounds: Sequence[int]) -> list[str]:
+    """One SQL condition per range; together they hold every row once, rows without an id in the first."""
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{column} > {a} AND {column} <= {b}" for a, b in zip(bounds, bounds[1:])]
+    return [f"{column} <= {bounds[0]} OR {column} IS NULL", *between, f"{column} > {bounds[-1]}"]
+
+
+def extract_in_ranges(spark: SparkSession, source: Source, table: str, column: str, ranges: int, staging: str) -> DataFrame:
+    """Pull and stage a whole source table in parallel id ranges; one row per range with its ids and number of rows.
+
+    Raises ``ConstraintError`` if the source and the staged copy differ in their number of rows.
+    """
+    rows = source.table(spark, table)
+    bounds = range_bounds(rows, column, ranges)
+    landed = stage(source.parts(spark, table, range_conditions(column, bounds)), staging)
+    if landed.count() != rows.count():
+        raise ConstraintError(f"{table} changed while it was pulled")
+    number = F.lit(1)
+    for bound in bounds:
+        number = number + F.when(F.col(column) > bound, 1).otherwise(0)
+    found = landed.groupBy(number.alias("n")).agg(F.min(column).alias("first"), F.max(column).alias("last"), F.count(F.lit(1)).alias("row_count"))
+    return found.select(F.row_number().over(Window.orderBy("n")).alias("range_number"), F.col("first").alias(f"first_{column}"),
+                        F.col("last").alias(f"last_{column}"), "row_count")  # at most one row per range
+
+
+def extract_lines_in_ranges(spark: SparkSession, folder: str, ranges: int = 16) -> DataFrame:
+    """Pull every order line in ranges of order ids found from the source itself."""
+    return extract_in_ranges(spark, FileSource(folder), "order_lines", "order_id", ranges, run_folder(spark, "order_lines"))
+
+
 class IncrementalExtract:
     """Modified-since pulls that keep a high-water mark.
 

@@ -50,6 +50,13 @@ class JdbcSource:
                                                              for f in schema))
         return reader.load()
 
+    def parts(self, spark: SparkSession, name: str, conditions: list[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of each condition, read by a task and a connection of its own."""
+        properties = {"preferTimestampNTZ": "true"} | {k: str(v) for k, v in self.properties.items()}
+        if schema is not None:
+            properties["customSchema"] = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        return spark.read.jdbc(self.url, name, predicates=conditions, properties=properties)
+
     def query(self, spark: SparkSession, sql: str, tables: dict[str, str] | None = None) -> DataFrame:
         """Run ``sql`` at the source; ``{name}`` placeholders become the table names given."""
         text = sql.format(**(tables or {}))
@@ -74,6 +81,10 @@ class FileSource:
             reader = reader.schema(schema)
         return reader.load(self.path(name))
 
+    def parts(self, spark: SparkSession, name: str, conditions: list[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of all conditions; files are read in parallel without being told where to cut."""
+        return self.table(spark, name, schema).where(" OR ".join(f"({c})" for c in conditions))
+
     def query(self, spark: SparkSession, sql: str, tables: dict[str, str] | None = None) -> DataFrame:
         """Run Spark SQL where ``{name}`` placeholders name this folder's tables."""
         refs = {alias: f"{self.file_format}.`{self.path(name)}`" for alias, name in (tables or {}).items()}

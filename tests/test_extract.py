@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from warehouse import data_dir
-from martkit.plans.extract import IncrementalExtract, source_orders
+from martkit.plans.extract import IncrementalExtract, extract_in_ranges, source_orders
 from martkit.plans.prospects import sample
 from martkit.sources.remote import FileSource
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -28,6 +29,18 @@ def test_incremental_mark_is_inclusive_and_resumes(spark, database):
     assert job.landing.read().count() == first.count() + again.count()
 
 
+@pytest.mark.parametrize("ranges", [1, 4, 16])
+def test_skewed_ids_give_ranges_of_similar_size(spark, scratch, ranges):
+    ids = [k**3 for k in range(900)] + [5] * 400 + [10**12] * 30 + [None] * 3
+    spark.createDataFrame([(i, k) for k, i in enumerate(ids)], "id LONG, v INT").repartition(4).write.parquet(f"{scratch}/skewed.parquet")
+    found = extract_in_ranges(spark, FileSource(scratch), "skewed", "id", ranges, f"{scratch}/landed").orderBy("range_number").collect()
+    assert [r["range_number"] for r in found] == list(range(1, len(found) + 1)) and len(found) <= ranges
+    assert all(a["last_id"] < b["first_id"] for a, b in zip(found, found[1:]))
+    assert max(r["row_count"] for r in found) <= 1.25 * len(ids) / ranges + 401
+    landed = sorted(map(tuple, spark.read.parquet(f"{scratch}/landed").collect()), key=repr)
+    assert landed == sorted(((i, k) for k, i in enumerate(ids)), key=repr) and sum(r["row_count"] for r in found) == len(ids)
+
+
 def test_sample_limit_runs_in_the_source_query(spark):
     rows = sample(FileSource(data_dir("sf0.01")), spark, "prospect_list")
     assert rows.count() == 25
