@@ -14,22 +14,23 @@ RAW_BITS = 8
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in a known language; others have no letters, or no language's model shortens them."""
-    found = language.identify(docs, language.learn(docs), keep={c: F.col(c) for c in docs.columns if c not in ("doc_id", "text")}
-                              | {"text": F.col("text")})
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") < RAW_BITS)).select(docs.columns)
+    kept = {f"own_{c}": F.col(c) for c in docs.columns}  # the model's columns may have the names of theirs
+    found = language.identify(docs, language.learn(docs), keep=kept)
+    found = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") < RAW_BITS))
+    return found.select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])
 
 
 def named_rows(docs: DataFrame) -> DataFrame:
-    """`docs` with row_name, which tells documents apart even where ids are null or repeated, and sorts them by id."""
+    """`docs` with unique_row_name, which tells documents apart even where ids are null or repeated, and sorts them by id."""
     number = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("~")), 20, "0")
-    return docs.withColumn("row_name", F.concat(number, F.lit(":"), F.md5(F.coalesce("text", F.lit("")))))
+    return docs.withColumn("unique_row_name", F.concat(number, F.lit(":"), F.md5(F.coalesce("text", F.lit("")))))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
     rows = named_rows(docs)
-    kept = similar.similar_groups(rows, id="row_name").where("component_id = row_name").select("row_name").distinct()
-    return rows.join(kept, "row_name", "left_semi").dropDuplicates(["row_name"]).select(docs.columns)
+    kept = similar.similar_groups(rows, id="unique_row_name").where("component_id = unique_row_name").select("unique_row_name").distinct()
+    return rows.join(kept, "unique_row_name", "left_semi").dropDuplicates(["unique_row_name"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +42,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     rows, benchmark = named_rows(docs), jobs.table(spark, folder, "benchmark")
     whole = F.size(decontamination.words(F.col("text"))) >= decontamination.WINDOW
     kinds = benchmark.select("text", F.when(whole, "passage").otherwise("short").alias("item_id"))
-    found = decontamination.contamination(rows, kinds, id="row_name").where("contaminated")
+    found = decontamination.contamination(rows, kinds, id="unique_row_name").where("contaminated")
     found = found.where(F.array_contains("items", "passage") | (2 * F.col("n_hit") >= F.col("n_words")))
-    return rows.join(found.select("row_name").distinct(), "row_name", "left_anti").select(docs.columns)
+    return rows.join(found.select("unique_row_name").distinct(), "unique_row_name", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
