@@ -61,6 +61,10 @@ def record(page: str | None, url: str | None, payload: bytes, digest: str, refer
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+#: Records in an archive at most; each archive begins with the dictionary.
+ARCHIVE_RECORDS = 10_000
+
+
 def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url", html: str = "html",
                    least_bytes: int = 0) -> None:
     """Write each row of `pages` as one record into archives in `folder`.
@@ -83,18 +87,21 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
         lead = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary if dictionary else b""
         pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None,
                                         write_checksum=True).compress
+        written = 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 out = []
                 for r in batch.slice(at, 256).to_pylist():
                     payload = r["html"].encode()
                     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                    out.append(lead + pack(record(r["id"], r["url"], payload, digest, r["first"], r["revisit"])))
-                    lead = b""
+                    starts_file = written % ARCHIVE_RECORDS == 0
+                    out.append((lead if starts_file else b"") + pack(record(r["id"], r["url"], payload, digest, r["first"], r["revisit"])))
+                    written += 1
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
 
     (rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
-     .write.option("lineSep", SEPARATOR.decode()).option("compression", "none").text(folder))
+     .write.option("lineSep", SEPARATOR.decode()).option("compression", "none")
+     .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder))
 
 
 def frame_end(data: memoryview, at: int) -> int:
