@@ -103,6 +103,11 @@ def unit(x: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def scaled(x: np.ndarray) -> np.ndarray:
+    """Vectors brought near length 1 by powers of two, which keeps their cosines to the last bit and never overflows."""
+    return np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True))[1])
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k nearest other rows, by cosine, of each row that `queries` selects.
 
@@ -154,6 +159,7 @@ def found(pair: dict, k: int) -> pa.RecordBatch:
     graph = np.frombuffer(pair["graph"], np.int32).reshape(len(x), -1)
     queries = np.array([q["vector"] for q in pair["queries"]], np.float64)
     met = beam_search(unit(x), graph, np.array(pair["entries"]), unit(queries), QUERY_BEAM)
+    x, queries = scaled(x), scaled(queries)
     norms, out = np.linalg.norm(x, axis=1), []
     for q, vector, ids in zip(pair["queries"], queries, met, strict=True):
         ids = ids[ids >= 0]

@@ -36,7 +36,16 @@ def test_nearest_finds_nine_in_ten(spark):
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
-def test_archives_return_every_page(spark, scratch):
+def test_huge_and_tiny_components_have_cosines(spark):
+    rows = [(0, [1e200, 1e200]), (1, [1e200, 0.0]), (2, [3e-200, 3e-200]), (3, [0.0, -2.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    assert [(r["rank"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2), (2, 1), (3, 3)]
+    assert sorted(r["score"] for r in found) == pytest.approx([-0.5**0.5, 0.5**0.5, 1])
+
+
+@pytest.mark.parametrize("most", [10_000, 7])
+def test_archives_return_every_page(spark, scratch, monkeypatch, most):
+    monkeypatch.setattr(warc, "ARCHIVE_RECORDS", most)
     pages = [(k, f"http://a.example/{k} é", "<p>" + "text " * (k % 7) + "</p>") for k in range(60)]
     pages += [(100, None, None), (101, "u", ""), (None, "u", "<p></p>"), pages[3]]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), f"{scratch}/a")
