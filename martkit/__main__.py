@@ -12,11 +12,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from martkit.plans import (dimensions, extract, facts, layouts, orders, prospects, refresh, reports,
-                           summaries, validation)
+from martkit.plans import (backorders, customers_and_items, dimensions, extract, fact_load, fact_repair, facts, layouts, load_gate,
+                           order_mart, orders, prospects, refresh, reports, sales_report, summaries, validation)
 from martkit.session import configure
 
-MODULES = (summaries, reports, orders, validation, dimensions, facts, prospects, extract, layouts, refresh)
+MODULES = (summaries, reports, orders, validation, dimensions, facts, prospects, extract, layouts, refresh, backorders,
+           customers_and_items, fact_load, fact_repair, load_gate, order_mart, sales_report)
 
 
 def jobs() -> dict:
