@@ -1,11 +1,14 @@
 """How much a document reads like a target collection: the cross-entropy difference of two language models.
 
 A target and a background model of the same form, with the same vocabulary and smoothing, are counted over all
-documents. Each word costs bits under both; the mean difference is the document's score.
+documents. Each word, and the end of the text, costs bits under both; the mean difference is the document's score. A
+document's own words are first taken out of the counts of both models, so that its score doesn't say whether it was in the
+target.
 
 Every word and every pair of neighbouring words has a count of its own, so the models grow with the corpus and no task
 holds them whole. Documents lie in blocks. A block asks for the counts of its distinct words and pairs, each of which one
-task sums over all blocks, and gets them back in the order in which it asked.
+task sums over all blocks, and gets them back in the order in which it asked. Blocks are stored by their number, so that
+only keys and counts are shuffled, never the blocks.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.storage import drop_finished_shuffles, saved
+from martkit.llm.storage import drop_finished_shuffles, saved, saved_by
 from martkit.llm.words import chunks, mixed, words
 
 #: Words of a block, about; a longer text has its own. In larger blocks fewer counts are asked for twice, but a task
@@ -26,7 +30,7 @@ from martkit.llm.words import chunks, mixed, words
 BLOCK_WORDS = 1_000_000
 #: Counts that one task sums at once, about.
 SUMMED_COUNTS = 2_000_000
-#: Weight of the pair's estimate against the word's.
+#: Weight of the pair's estimate against the word's, where the model knows the word before.
 PAIR_WEIGHT = 0.5
 
 
@@ -44,7 +48,7 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 def blocks(texts: DataFrame) -> DataFrame:
     """Rows of id and text as blocks: ids, words of each text, names of the distinct words, and each word's place in these.
 
-    The first name, 0, is no word but stands before each text.
+    The first name, 0, is no word but stands at both ends of each text.
     """
 
     def block(number: int, own: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -77,17 +81,19 @@ def blocks(texts: DataFrame) -> DataFrame:
 class Block:
     """A block's words and pairs.
 
-    sizes: words of each text. word, before, pair: for each running word, where its own count, that of the word before it
-    and that of both together are among the counts. order: the counts' places by name. keys: the names in that order.
+    sizes: words of each text. steps: the same and its end, if it has words. word, before, pair: for each step, where its own
+    count, that of the step before it and that of both together are among the counts. order: the counts' places by name.
+    keys: the names in that order.
     """
 
     def __init__(self, row: pa.Table):
         column = {name: row.column(name).combine_chunks() for name in ("sizes", "names", "places")}
         names = column["names"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         self.sizes = column["sizes"].flatten().to_numpy(zero_copy_only=False)
-        self.word = unpacked(column["places"][0].as_py(), np.uint32).astype(np.int64)
+        self.steps = self.sizes + (self.sizes > 0)
+        places = unpacked(column["places"][0].as_py(), np.uint32).astype(np.int64)
+        self.word = np.insert(places, np.cumsum(self.sizes)[self.sizes > 0], 0)
         self.before = np.append(0, self.word[:-1])[:len(self.word)]
-        self.before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = 0
         pairs, at = np.unique(self.before << 32 | self.word, return_inverse=True)
         self.pair = np.add(at, len(names), out=at)
         keys = np.append(names, mixed(mixed(names[pairs >> 32]) + names[pairs & 0xFFFFFFFF]))
@@ -96,15 +102,22 @@ class Block:
 
     def counts(self, some: np.ndarray) -> np.ndarray:
         """How often the texts that `some` marks have each key."""
-        own = np.repeat(some, self.sizes)
+        own = np.repeat(some, self.steps)
         found = np.bincount(self.word[own], minlength=len(self.keys)) + np.bincount(self.pair[own], minlength=len(self.keys))
-        found[0] = np.count_nonzero(self.sizes[some])
         return found[self.order]
 
+    def within_text(self, place: np.ndarray) -> np.ndarray:
+        """How often each step's text has what the step has at `place`."""
+        text = np.repeat(np.arange(len(self.steps)), self.steps)
+        _, at, n = np.unique(text * len(self.keys) + place, return_inverse=True, return_counts=True)
+        return n[at]
+
 
 def summed_counts(stored: DataFrame, wanted: DataFrame, tasks: int) -> DataFrame:
-    """For each block and part of its keys: their counts over the texts in `wanted` (home: the block, place) and over all texts."""
-    edges = np.array([(k << 64) // tasks for k in range(1, tasks)], np.uint64)
+    """For each block and part of its keys: their counts over the texts in `wanted` (home: the block, place) and over all texts.
+
+    A block has a row only for parts in which it has keys, so there are never more rows than keys.
+    """
 
     def ask(own: pa.Table, wanted: pa.Table) -> pa.Table:
         if not own.num_rows:
@@ -112,11 +125,13 @@ def summed_counts(stored: DataFrame, wanted: DataFrame, tasks: int) -> DataFrame
         block = Block(own)
         target = np.zeros(len(block.sizes), bool)
         target[wanted.column("place").to_numpy()] = True
-        ends = [0, *np.searchsorted(block.keys, edges), len(block.keys)]
+        part = ((block.keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.append(starts, len(part))
         values = np.diff(block.keys, prepend=np.uint64(0)), block.counts(target), block.counts(np.ones_like(target))
-        first = block.keys[np.minimum(ends[:-1], len(block.keys) - 1)].view(np.int64)
+        first = block.keys[starts].view(np.int64)
         parts = [[packed(v[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)] for v in values]
-        return pa.table([pa.array(np.arange(tasks)), pa.array(np.repeat(own.column("block").to_numpy(), tasks)), pa.array(first),
+        return pa.table([pa.array(part[starts]), pa.array(np.repeat(own.column("block").to_numpy(), len(starts))), pa.array(first),
                          *(pa.array(p, pa.binary()) for p in parts)], names=list(asked))
 
     def add(rows: pa.Table) -> pa.Table:
@@ -147,31 +162,39 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", te
     more like the target than like the background. A text that is null or has no word has nulls instead. Repeated rows
     score alike; a null id stays null; other columns are ignored.
     """
-    stored = saved(blocks(docs.select(F.col(id).alias("id"), F.col(text).alias("text"))), "word-blocks")
-    members = stored.select("block", F.posexplode(F.arrays_zip("ids", "sizes")).alias("place", "text"))
-    wanted = members.join(target_ids.select(F.col(target_ids.columns[0]).alias("wanted")).distinct(), F.col("text.ids") == F.col("wanted"))
-    in_all = members.agg(F.sum("text.sizes")).first()[0] or 0
-    in_target = wanted.agg(F.sum("text.sizes")).first()[0] or 0
-    distinct = stored.select(F.explode("names").alias("name")).where("name != 0").distinct().count()
+    stored = saved_by(blocks(docs.select(F.col(id).alias("id"), F.col(text).alias("text"))), "word_blocks", "block")
+    members = stored.select(F.col("block").alias("home"), F.posexplode(F.arrays_zip("ids", "sizes")).alias("place", "text"))
+    targets = target_ids.select(F.col(target_ids.columns[0]).alias("wanted")).distinct()
+    wanted = saved(members.join(targets, F.col("text.ids") == F.col("wanted")).select("home", F.col("place").cast("long"), "text.sizes"), "targets")
+    steps = F.coalesce(F.sum(F.col("sizes") + F.when(F.col("sizes") > 0, 1).otherwise(0)), F.lit(0))
+    in_all, in_target = (df.agg(steps).first()[0] for df in (members.select("text.sizes"), wanted))
+    distinct = stored.select(F.explode("names").alias("name")).distinct().count()
     drop_finished_shuffles(docs.sparkSession)
-    counts = summed_counts(stored, wanted.select(F.col("block").alias("home"), F.col("place").cast("long")), 1 + in_all // SUMMED_COUNTS)
-
-    def judge(own: pa.Table, counts: pa.Table) -> pa.Table:
-        block, counts = Block(own), counts.sort_by("part")
-        n, bits = block.sizes, []
-        text = np.repeat(np.arange(len(n)), n)
-        for name, running in (("target", in_target), ("background", in_all)):
+    counts = summed_counts(stored, wanted, 1 + in_all // SUMMED_COUNTS)
+    answers = counts.unionByName(wanted.select(F.col("home").alias("block"), "place"), allowMissingColumns=True)
+
+    def judge(own: pa.Table, answers: pa.Table) -> pa.Table:
+        block, counts = Block(own), answers.filter(pc.is_valid(answers.column("part"))).sort_by("part")
+        n, steps, bits = block.sizes, block.steps, []
+        text = np.repeat(np.arange(len(n)), steps)
+        in_text = [block.within_text(block.word), block.within_text(block.pair)]
+        in_text.append(np.append(1, in_text[0][:-1])[:len(text)])  # of the step before; before a first word, the text's one end
+        target = np.zeros(len(n), np.int64)
+        target[answers.column("place").drop_null().to_numpy()] = 1
+        for name, running, counted in (("target", in_target, target), ("background", in_all, np.ones_like(target))):
             count = np.empty(len(block.keys))
             count[block.order] = np.concatenate([unpacked(x, np.int64) for x in counts.column(name).to_pylist()])
-            alone = (count[block.word] + 1) / (running + distinct)
-            after = count[block.pair] / np.maximum(count[block.before], 1)
+            own_part = counted[text]
+            word, pair, before = (count[at] - own_part * m for at, m in zip((block.word, block.pair, block.before), in_text, strict=True))
+            alone = (word + 1) / (running - (counted * steps)[text] + distinct)
+            after = np.where(before > 0, pair / np.maximum(before, 1), alone)
             each = -np.log2((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after)
-            bits.append(pa.array(np.bincount(text, each, len(n)) / np.maximum(n, 1), mask=n == 0))
+            bits.append(pa.array(np.bincount(text, each, len(n)) / np.maximum(steps, 1), mask=n == 0))
         return pa.table([own.column("ids").combine_chunks().flatten(), pa.array(n), *bits],
                         names=["id", "n_words", "target_bits", "background_bits"])
 
     kind = docs.schema[id].dataType.simpleString()
-    judged = stored.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+    judged = stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         judge, f"id {kind}, n_words long, target_bits double, background_bits double")
     return judged.select(F.col("id").alias(id), "n_words", "target_bits", "background_bits",
                          (F.col("background_bits") - F.col("target_bits")).alias("score"))

@@ -30,6 +30,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def saved_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """`df` written once as a table that grouping by `key` reads without a shuffle."""
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    table = folder.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", folder).saveAsTable(table)
+    return spark.table(table)
+
+
 def text_md5(column: Column) -> Column:
     """Names a whole text by its content; a null text has its own name."""
     return F.coalesce(F.md5(column), F.lit(""))

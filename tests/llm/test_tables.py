@@ -80,6 +80,22 @@ def test_scores_tell_target_texts_apart(spark):
     assert all(r.score is None for r in found if r.doc_id in (900, 901))
 
 
+def test_scores_do_not_tell_who_was_in_the_target(spark):
+    draw = random.Random(5)
+    docs = [(k, " ".join(f"w{int(draw.paretovariate(0.5)) % 5000}" for _ in range(80))) for k in range(400)]
+    labels = spark.createDataFrame([(k,) for k in range(0, 400, 2)], "doc_id long")
+    found = domain_scores.domain_scores(spark.createDataFrame(docs, "doc_id long, text string"), labels).collect()
+    mean = [sum(r.score for r in found if r.doc_id % 2 == k) / 200 for k in (0, 1)]
+    assert abs(mean[0] - mean[1]) < 0.1
+
+
+def test_scores_of_no_documents(spark):
+    docs, labels = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long")
+    assert domain_scores.domain_scores(docs, labels).count() == 0
+    some = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert {r.doc_id: r.score is None for r in domain_scores.domain_scores(some, labels).collect()} == {1: False, 2: True}
+
+
 def test_scores_count_every_word_and_pair(spark, monkeypatch):
     monkeypatch.setattr(domain_scores, "BLOCK_WORDS", 9_000)
     monkeypatch.setattr(domain_scores, "SUMMED_COUNTS", 20_000)
@@ -89,15 +105,22 @@ def test_scores_count_every_word_and_pair(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = domain_scores.domain_scores(docs, spark.createDataFrame([(k,) for k in range(0, 300, 3)], "doc_id long"))
     split = [(t or "").split() for t in texts]
-    pairs = [list(zip([None, *words], words)) for words in split]
-    distinct = len({w for words in split for w in words})
+    steps = [[*words, None] if words else [] for words in split]  # None: the end of a text, and what is before it
+    pairs = [list(zip([None, *own], own)) for own in steps]
+    distinct = len({w for own in steps for w in own})
     assert distinct > 16_384
     bits = []
     for some in (range(0, 300, 3), range(len(texts))):
-        word = Counter(w for k in some for w in split[k]) + Counter({None: sum(bool(split[k]) for k in some)})
-        pair = Counter(p for k in some for p in pairs[k])
-        size = sum(len(split[k]) for k in some) + distinct
-        bits.append([sum(-log2((word[b] + 1) / size / 2 + pair[a, b] / max(word[a], 1) / 2) for a, b in own) / max(len(own), 1) for own in pairs])
+        all_words, all_pairs = Counter(w for k in some for w in steps[k]), Counter(p for k in some for p in pairs[k])
+        bits.append([])
+        for k, own in enumerate(pairs):
+            minus = k in some
+            words, both = Counter(steps[k] * minus), Counter(own * minus)
+            size, total = all_words.total() - words.total() + distinct, 0
+            for b, a in own:
+                alone, before = (all_words[a] - words[a] + 1) / size, all_words[b] - words[b]
+                total -= log2(alone / 2 + ((all_pairs[b, a] - both[b, a]) / before if before else alone) / 2)
+            bits[-1].append(total / max(len(own), 1))
     rows = found.collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:
