@@ -30,8 +30,10 @@ from martkit.llm.words import chunks, mixed, words
 BLOCK_WORDS = 1_000_000
 #: Counts that one task sums at once, about.
 SUMMED_COUNTS = 2_000_000
-#: Weight of the pair's estimate against the word's, where the model knows the word before.
-PAIR_WEIGHT = 0.5
+#: Share of probability spread evenly over all words, so that a word new to both models costs the same under both.
+EVEN_SHARE = 0.05
+#: The estimate for a word alone counts as much as this many sightings of the word before it.
+ALONE_WEIGHT = 50
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -186,9 +188,9 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", te
             count[block.order] = np.concatenate([unpacked(x, np.int64) for x in counts.column(name).to_pylist()])
             own_part = counted[text]
             word, pair, before = (count[at] - own_part * m for at, m in zip((block.word, block.pair, block.before), in_text, strict=True))
-            alone = (word + 1) / (running - (counted * steps)[text] + distinct)
-            after = np.where(before > 0, pair / np.maximum(before, 1), alone)
-            each = -np.log2((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after)
+            others = running - (counted * steps)[text]
+            alone = np.where(others > 0, (1 - EVEN_SHARE) * word / np.maximum(others, 1) + EVEN_SHARE / distinct, 1 / distinct)
+            each = -np.log2((pair + ALONE_WEIGHT * alone) / (before + ALONE_WEIGHT))
             bits.append(pa.array(np.bincount(text, each, len(n)) / np.maximum(steps, 1), mask=n == 0))
         return pa.table([own.column("ids").combine_chunks().flatten(), pa.array(n), *bits],
                         names=["id", "n_words", "target_bits", "background_bits"])

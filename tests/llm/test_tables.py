@@ -116,10 +116,10 @@ def test_scores_count_every_word_and_pair(spark, monkeypatch):
         for k, own in enumerate(pairs):
             minus = k in some
             words, both = Counter(steps[k] * minus), Counter(own * minus)
-            size, total = all_words.total() - words.total() + distinct, 0
+            size, total = all_words.total() - words.total(), 0
             for b, a in own:
-                alone, before = (all_words[a] - words[a] + 1) / size, all_words[b] - words[b]
-                total -= log2(alone / 2 + ((all_pairs[b, a] - both[b, a]) / before if before else alone) / 2)
+                alone = 0.95 * (all_words[a] - words[a]) / size + 0.05 / distinct
+                total -= log2((all_pairs[b, a] - both[b, a] + 50 * alone) / (all_words[b] - words[b] + 50))
             bits[-1].append(total / max(len(own), 1))
     rows = found.collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
