@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 ORDER = 3
 #: Training texts for each language at most; they are drawn evenly from all of its texts.
 TEXTS_PER_LANGUAGE = 300
+#: Classes of hashes in which a language's texts are ranked before all together.
+HASH_CLASSES = 64
 #: Contexts seen less often than this are left to the shorter ones.
 LEAST_SEEN = 4
 
@@ -113,9 +115,10 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = T
     """Trees from at most `most` different texts of each language, those with the smallest hashes; null texts and labels don't count."""
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and length(text) > 0")
     known = known.withColumn("hash", F.xxhash64("text"))
-    order = Window.partitionBy("lang").orderBy("hash")
-    texts = known.select("lang", "hash").distinct()  # copies of a text take one place
-    chosen = texts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("lang", "hash")
+    chosen = known.select("lang", "hash").distinct()  # copies of a text take one place
+    for group in (["lang", F.pmod("hash", F.lit(HASH_CLASSES))], ["lang"]):  # by hash first, so that no task ranks a whole language
+        order = Window.partitionBy(*group).orderBy("hash")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("lang", "hash")
     rows = known.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
     return train([tuple(r) for r in rows.sort("lang", "hash").collect()])
 

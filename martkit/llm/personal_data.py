@@ -3,15 +3,16 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers in their regular forms. The random field looks
 at runs of numbers, and at words around a written-out @: it scores whole candidate spans by features such as their digits,
 grouping, check digit and the word before, and chooses boundaries and kinds together, each span at most MOST_GROUPS pieces
-long. It learns from what the patterns find in a sample, and from the same texts with each find in a form that the patterns
-miss, such as a phone number without its country code. What it adds never replaces a pattern's span.
+long. It learns from what the patterns find in a sample, from the same texts with each find in forms that the patterns
+miss, such as a phone number without its country code, and from the same texts with each find spoiled, so that it is personal
+data no more. What it adds never replaces a pattern's span.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp, log
 
 import pyarrow as pa
@@ -36,10 +37,15 @@ NUMBER = re.compile(r"[+(]?[0-9]+")
 AT = re.compile(r"[\[(](?:at|AT|@)[\])]")
 NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*")
 NAMES_BESIDE, NAMES_WITHIN = 2, 100
+LETTER = re.compile("[A-Za-z]")
+#: A span that goes on in more digits is most likely part of a longer number.
+JOINED_BEFORE, JOINED_AFTER = re.compile("[0-9][.-]?$"), re.compile("[.-]?[0-9]")
 MOST_GROUPS = 6
 #: How likely a span must be to be added, and texts, steps and passes of the training.
 SURE = 0.9
 TRAINING_TEXTS, PASSES, STEP = 400, 6, 0.2
+#: Characters that a text has less than if it is learned from.
+TRAINING_CHARACTERS = 20_000
 
 Span = tuple[str, int, int]
 
@@ -55,24 +61,37 @@ def runs(text: str) -> Iterator[list[tuple[int, int]]]:
             yield [*before[-NAMES_BESIDE:], at.span(), *after[:NAMES_BESIDE]]
 
 
-def irregular(kind: str, span: str) -> str:
-    """The same personal data in a form that the patterns miss; a phone number without separators stays as it is."""
+def irregular(kind: str, span: str, form: int) -> str:
+    """The same personal data in one of two forms that the patterns miss; a phone number without separators stays as it is."""
     if kind == "email":
-        return span.replace("@", "[at]")
+        return span.replace("@", ("[at]", " (at) ")[form])
     if kind == "ip":
-        return span.replace(".", "[.]")
+        return span.replace(".", ("[.]", "(.)")[form])
     if kind == "card":
         digits = re.sub("[^0-9]", "", span)
-        return ".".join(digits[k:k + 4] for k in range(0, len(digits), 4))
-    return re.sub(r"^\+[0-9]{1,3}[\x20.-]+(?=[(0-9])", "", span)
+        return ("." if form == 0 else " - ").join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    national = re.sub(r"^\+[0-9]{1,3}[\x20.-]+(?=[(0-9])", "", span)
+    return national if form == 0 or national == span else "-".join(re.findall("[0-9]+", national))
 
 
-def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
-    """The text with each of `spans` in its irregular form, and where those are; of overlapping ones only the first."""
+def spoiled(kind: str, span: str) -> str:
+    """Something that looks alike but is no personal data: a number too long or too short, or with a wrong check digit."""
+    if kind == "email":
+        return span.split("@")[0]
+    if kind == "ip":
+        return span.replace(".", "-")
+    if kind == "card":
+        return span[:-1] + str((int(span[-1]) + 1) % 10)
+    groups = re.findall("[0-9]+", span)[1:]
+    return "-".join([*groups, groups[-1][:2]] if len(span) % 2 else groups[:-1]) if len(groups) > 1 else "0"
+
+
+def rewritten(text: str, spans: list[Span], rewrite: Callable[[str, str], str]) -> tuple[str, list[Span]]:
+    """The text with each of `spans` (by kind and text) rewritten, and where those are; of overlapping ones only the first."""
     out, size, past, places = [], 0, 0, []
     for kind, start, end in sorted(spans, key=lambda s: s[1]):
         if start >= past:
-            new = irregular(kind, text[start:end])
+            new = rewrite(kind, text[start:end])
             size += start - past
             places.append((kind, size, size + len(new)))
             out += [text[past:start], new]
@@ -123,15 +142,18 @@ class SpanField:
 
     def features(self, text: str, start: int, end: int) -> list[str]:
         span = text[start:end]
+        if at := AT.search(span):
+            return ["address", f"names {len(NAME.findall(span[:at.start()]))} {len(NAME.findall(span[at.end():]))}"]
+        if LETTER.search(span):
+            return ["words"]
         groups = re.findall("[0-9]+", span)
         digits = "".join(groups)
         before = text[max(0, start - 24):start].split()
-        at = AT.search(span)
-        names = f"{len(NAME.findall(span[:at.start()]))} {len(NAME.findall(span[at.end():]))}" if at else "none"
         return ["any", f"digits {min(len(digits), 20)}", f"groups {len(groups)}", f"shape {'-'.join(str(min(len(g), 9)) for g in groups)}",
-                f"first {span[0] if span[0] in '+(' else 'digit'}", f"marks {''.join(sorted(set(re.sub('[A-Za-z0-9]', '', span[1:]))))}",
-                f"names {names}", f"octets {len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)}",
-                f"check {len(digits) >= 13 and luhn(digits)} {span[0] == '+'}", f"after {before[-1].lower().strip(':.') if before else ''}"]
+                f"first {span[0] if span[0] in '+(' else 'digit'}", f"marks {''.join(sorted(set(re.sub('[0-9]', '', span[1:]))))}",
+                f"octets {len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)}",
+                f"check {len(digits) >= 13 and luhn(digits)} {span[0] == '+'}", f"after {before[-1].lower().strip(':.') if before else ''}",
+                f"joined {bool(JOINED_BEFORE.search(text[max(0, start - 2):start]))} {bool(JOINED_AFTER.match(text, end))}"]
 
     def spans(self, text: str, pieces: list[tuple[int, int]]) -> list[tuple[int, int, int, int, list[str]]]:
         """Candidates in a run: first and past-last piece, start and end in the text, features."""
@@ -154,12 +176,27 @@ class SpanField:
             behind[i] = log_sum([behind[j] + s for j, s in starting[i]])
         return {key: exp(min(0.0, ahead[key[0]] + s + behind[key[1]] - ahead[n])) for key, s in score.items()}
 
+    def best_cut(self, spans: list) -> list[tuple[int, int, str]]:
+        """The spans and labels that together score most."""
+        best = {0: (0.0, None)}  # by past-last piece; spans come by first piece, so what ends there is settled
+        for i, j, _, _, features in spans:
+            for label in self.LABELS if j == i + 1 else KINDS:
+                score = best[i][0] + sum(self.weight[label, f] for f in features)
+                if j not in best or score > best[j][0]:
+                    best[j] = score, (i, j, label)
+        cut, at = [], max(best)
+        while at:
+            cut.append(best[at][1])
+            at = cut[-1][0]
+        return cut
+
     def learn(self, texts: list[str]) -> SpanField:
-        """Raise the likelihood of the spans that the patterns find, in the form found and in an irregular one."""
+        """Raise the likelihood of the spans that the patterns find, as found and in irregular forms, and lower that of spoiled ones."""
         examples = []
         for text in texts:
             found = pattern_spans(text)
-            for version, right in ((text, found), rewritten(text, found)):
+            versions = [(text, found), *(rewritten(text, found, lambda kind, span: irregular(kind, span, form)) for form in (0, 1))]
+            for version, right in (*versions, (rewritten(text, found, spoiled)[0], [])):
                 known = {(a, b): kind for kind, a, b in right}
                 for pieces in runs(version):
                     spans = self.spans(version, pieces)
@@ -177,15 +214,13 @@ class SpanField:
         return self
 
     def more_spans(self, text: str, known: list[Span]) -> list[Span]:
-        """Likely spans that touch none of `known`, from the best way to cut each run."""
+        """Spans that touch none of `known`, from the best way to cut each run into spans, if they are likely too."""
         found = []
         for pieces in runs(text):
-            run = text[pieces[0][0]:pieces[-1][1]]
-            if sum(map(str.isdigit, run)) < 8 and "[" not in run and "(" not in run:
-                continue
             spans = self.spans(text, pieces)
             place = {(i, j): (s, e) for i, j, s, e, _ in spans}
-            found += [(label, *place[i, j]) for (i, j, label), p in self.likelihoods(spans).items() if label != "other" and p > SURE]
+            likely = self.likelihoods(spans)
+            found += [(label, *place[i, j]) for i, j, label in self.best_cut(spans) if label != "other" and likely[i, j, label] > SURE]
         return [(kind, a, b) for kind, a, b in found if not any(s < b and a < e for _, s, e in known)]
 
 
@@ -197,9 +232,10 @@ def log_sum(values: list[float]) -> float:
 def train(docs: DataFrame, text: str = "text") -> SpanField:
     """A random field from at most TRAINING_TEXTS texts with long numbers or addresses: the smallest hash of each of so many hash classes.
 
+    Texts of TRAINING_CHARACTERS or more are not learned from, to bound what the driver holds; they are searched like all others.
     Tasks send the driver nothing but those texts, however many tasks there are.
     """
-    some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9][0-9 ().+-]{7,}[0-9]|[0-9]@|[A-Za-z]@[A-Za-z]") & (F.length("text") < 20_000))
+    some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9][0-9 ().+-]{7,}[0-9]|[0-9]@|[A-Za-z]@[A-Za-z]") & (F.length("text") < TRAINING_CHARACTERS))
     some = some.withColumn("hash", F.xxhash64("text")).groupBy(F.pmod("hash", F.lit(TRAINING_TEXTS)).alias("class"))
     chosen = some.agg(F.min(F.struct("hash", "text"))["text"].alias("text"), F.min("hash").alias("hash")).collect()
     field = SpanField().learn([r["text"] for r in sorted(chosen, key=lambda r: r["hash"])])

@@ -167,6 +167,29 @@ def test_copies_take_one_place_in_training(spark, monkeypatch):
     assert len(set(language.learn(copies, most=2))) == 2
 
 
+def made_up_text(draw, form):
+    """A made-up text with a number and an address, written as `form` says, and what in it is personal data."""
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    name = draw.choice(["jane", "ali.r", "kim_7", "o.berg"])
+    phone, order = form["phone"].format(digits(3), digits(3), digits(4)), f"{digits(3)}-{digits(3)}-{digits(4)}-{digits(2)}"
+    email = form["email"].format(name, draw.choice(["mail.example.org", "example.net"]))
+    text = f"On {draw.randrange(2000, 2030)}-0{draw.randrange(1, 10)}-1{digits(1)} order {order} left. Call {phone} or write to {email} before noon."
+    return text, {phone, email}
+
+
+def test_personal_data_in_forms_not_learned_from():
+    draw = random.Random(8)
+    regular = {"phone": "+1 ({}) {}-{}", "email": "{}@{}"}
+    field = personal_data.SpanField().learn([made_up_text(draw, regular)[0] for _ in range(200)])
+    found = right = wanted = 0
+    for phone, email in [("{}.{}.{}", "{} [at] {}"), ("({}) {} {}", "{}(at){}"), ("{} {} {}", "{} (AT) {}")] * 60:
+        text, expected = made_up_text(draw, {"phone": phone, "email": email})
+        spans = {text[a:b] for _, a, b, _ in personal_data.all_spans(text, field)}
+        found, right, wanted = found + len(spans), right + len(spans & expected), wanted + len(expected)
+    assert right / found > 0.95  # precision
+    assert right / wanted > 0.8  # recall
+
+
 def test_personal_data(spark):
     # addresses and numbers made up for the test
     text = "é write to a.b@c.example.org, or 10.0.0.1 (not 300.1.1.1); card 4539 1488 0343 6467, call +1 (555) 010-9999."
