@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from martkit.functions import date_lit, edit_stamp, is_current
 from martkit.operators.changes import assign_keys, latest_versions
-from martkit.session import run_database
+from martkit.session import run_database, task_count
 from martkit.operators.edited import EditedTable
 from martkit.sources.store import ConstraintError
 from martkit.sources.tables import Warehouse, schema_of
@@ -145,8 +145,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def assign_line_keys(spark: SparkSession, folder: str, start: int = 1, step: int = 1) -> DataFrame:
     """Dense surrogate keys for the distinct order lines, ranked by (last edit, line id)."""
-    lines = distinct_lines(Warehouse(spark, folder).order_lines)
-    return assign_keys(lines, ["last_edited_when", "order_line_id"], start, step, name="line_key")
+    lines = Warehouse(spark, folder).order_lines
+    return assign_keys(distinct_lines(lines), ["last_edited_when", "order_line_id"], start, step, name="line_key",
+                       partitions=task_count(lines))
 
 
 def try_insert(table: EditedTable, batch: DataFrame, now: dt.datetime | str) -> tuple[DataFrame, str | None]:
