@@ -30,13 +30,16 @@ def beam_search(x: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries:
     n, each = len(queries), np.arange(len(queries))[:, None]
     ids, far = np.full((n, width), -1), np.full((n, width), np.inf, np.float32)
     ids[:, :len(entries)], far[:, :len(entries)] = entries, 1 - queries @ x[entries].T
+    seen = np.zeros((n, len(x) + 1), bool)  # the last place is that of no row, -1
+    seen[:, entries] = True
     done = ids < 0
     while not done.all():
         at = (~done).argmax(1)[:, None]
         node = np.where(done[each, at], -1, ids[each, at])[:, 0]
         done[each, at] = True
         new = np.where(node[:, None] >= 0, graph[node], -1)
-        new = np.where((new[:, :, None] == ids[:, None, :]).any(2), -1, new)
+        new = np.where(seen[each, new], -1, new)
+        seen[each, new] = True
         away = np.where(new >= 0, 1 - np.einsum("bd,brd->br", queries, x[new]), np.inf).astype(np.float32)
         ids, far = np.concatenate([ids, new], 1), np.concatenate([far, away], 1)
         done = np.concatenate([done, new < 0], 1)
@@ -142,29 +145,45 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id: str = "vec_id",
     blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
         for batch in batches:
             for at in range(batch.num_rows):
-                yield found(batch.slice(at, 1).to_pylist()[0], k)
-
-    pairs = graphs.join(blocks, ["size", "shard"]).repartition("shard", "block")
-    near = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
+                row = batch.slice(at, 1).to_pylist()[0]
+                if row["queries"] is None:
+                    shard = Shard(row)
+                elif shard and shard.key == (row["size"], row["shard"]):
+                    yield shard.found(row["queries"], k)
+
+    # Each graph is sent once and comes before the queries for it. A join could send every copy of the queries to all tasks,
+    # as the planner knows only their size before they are repeated for each shard.
+    both = graphs.unionByName(blocks, allowMissingColumns=True).repartition(shards, "size", "shard")
+    near = (both.sortWithinPartitions("size", "shard", F.col("block").asc_nulls_first())
+            .mapInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("vec_id").alias(id), "score"))
 
 
-def found(pair: dict, k: int) -> pa.RecordBatch:
-    """The best of one shard for one block of queries."""
-    x = np.frombuffer(pair["vectors"], np.float64).reshape(-1, pair["size"])
-    graph = np.frombuffer(pair["graph"], np.int32).reshape(len(x), -1)
-    queries = np.array([q["vector"] for q in pair["queries"]], np.float64)
-    met = beam_search(unit(x), graph, np.array(pair["entries"]), unit(queries), QUERY_BEAM)
-    x, queries = scaled(x), scaled(queries)
-    norms, out = np.linalg.norm(x, axis=1), []
-    for q, vector, ids in zip(pair["queries"], queries, met, strict=True):
-        ids = ids[ids >= 0]
-        scores = np.array([vector @ x[i] for i in ids]) / (np.linalg.norm(vector) * norms[ids])
-        own = sorted(((-s, i) for s, at in zip(scores.tolist(), ids, strict=True) for i in pair["ids"][at] if i != q["id"]))
-        out += [(q["id"], i, -s) for s, i in own[:k]]
-    return pa.RecordBatch.from_arrays([pa.array([r[c] for r in out], kind) for c, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-                                      names=["query_id", "vec_id", "score"])
+class Shard:
+    """One shard's vectors and graph, ready for searches."""
+
+    def __init__(self, row: dict):
+        self.key, self.ids, self.entries = (row["size"], row["shard"]), row["ids"], np.array(row["entries"])
+        x = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["size"])
+        self.graph = np.frombuffer(row["graph"], np.int32).reshape(len(x), -1)
+        self.unit, self.scaled = unit(x), scaled(x)
+        self.norms = np.linalg.norm(self.scaled, axis=1)
+
+    def found(self, asked: list[dict], k: int) -> pa.RecordBatch:
+        """The best of this shard for one block of queries."""
+        queries = np.array([q["vector"] for q in asked], np.float64)
+        met = beam_search(self.unit, self.graph, self.entries, unit(queries), QUERY_BEAM)
+        out = []
+        for q, vector, ids in zip(asked, scaled(queries), met, strict=True):
+            ids = ids[ids >= 0]
+            scores = np.array([vector @ self.scaled[i] for i in ids]) / (np.linalg.norm(vector) * self.norms[ids])
+            own = sorted(((-s, i) for s, at in zip(scores.tolist(), ids, strict=True) for i in self.ids[at] if i != q["id"]))
+            out += [(q["id"], i, -s) for s, i in own[:k]]
+        kinds = (pa.int64(), pa.int64(), pa.float64())
+        return pa.RecordBatch.from_arrays([pa.array([r[c] for r in out], kind) for c, kind in enumerate(kinds)],
+                                          names=["query_id", "vec_id", "score"])

@@ -36,6 +36,18 @@ def test_nearest_finds_nine_in_ten(spark):
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_queries_for_many_shards_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    x = np.random.default_rng(4).normal(size=(400, 8))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = {(q, r, int(i)) for q in range(0, 400, 50) for r, i in enumerate(np.argsort(-(unit @ unit[q]))[1:6], 1)}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()} == expected
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_huge_and_tiny_components_have_cosines(spark):
     rows = [(0, [1e200, 1e200]), (1, [1e200, 0.0]), (2, [3e-200, 3e-200]), (3, [0.0, -2.0])]
     found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
