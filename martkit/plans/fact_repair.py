@@ -40,6 +40,19 @@ def with_known_members(w: Warehouse, fact: DataFrame) -> DataFrame:
                          F.col("customer_key").alias("old_customer_key"), F.col("city_key").alias("old_city_key"))
 
 
+def line_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many current lines each of ``orders`` has of each item and quantity.
+
+    Only lines with a version in one of these orders are reduced to their latest versions, of which some are in other orders.
+    """
+    lines = lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "last_edited_when")
+    orders = orders.distinct()
+    asked = lines.join(orders, "order_id", "left_semi").select(F.col("order_line_id").alias("__line")).distinct()
+    versions = lines.join(asked, F.col("order_line_id").eqNullSafe(F.col("__line")), "left_semi")
+    current = current_lines(versions).join(orders, "order_id", "left_semi")
+    return current.groupBy("order_id", "stock_item_id", "quantity").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def with_repeats_marked(w: Warehouse, fact: DataFrame) -> DataFrame:
     """The fact with ``is_repeat`` for rows that a load repeated.
 
@@ -47,10 +60,10 @@ def with_repeats_marked(w: Warehouse, fact: DataFrame) -> DataFrame:
     at least one; the smallest keys stay. Equal rows share an order, so rows meet by order and are shuffled once.
     """
     items = w.stock_item_versions.groupBy("stock_item_key").agg(F.max("stock_item_id").alias("stock_item_id"))
-    lines = current_lines(w.order_lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "last_edited_when"))
-    counts = lines.groupBy("order_id", "stock_item_id", "quantity").agg(F.count(F.lit(1)).alias("lines"))
     rows = fact.repartition("order_id").withColumn("place", F.row_number().over(Window.partitionBy(*CONTENT).orderBy("order_key")))
-    again = rows.where("place > 1").join(items, "stock_item_key", "left").join(counts, ["order_id", "stock_item_id", "quantity"], "left")
+    again = stage(rows.where("place > 1").select("order_key", "order_id", "stock_item_key", "quantity", "place"))
+    counts = line_counts(w.order_lines, again.select("order_id"))
+    again = again.join(items, "stock_item_key", "left").join(counts, ["order_id", "stock_item_id", "quantity"], "left")
     repeats = again.where(F.col("place") > F.coalesce("lines", F.lit(1))).select(F.col("order_key").alias("__key")).distinct()
     return fact.join(repeats, fact["order_key"] == repeats["__key"], "left").withColumn("is_repeat", F.col("__key").isNotNull()).drop("__key")
 
