@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from martkit import session
 from martkit.operators.changes import assign_keys, delete_where, insert_rows, latest_versions, update_where
 from martkit.sources.store import ConstraintError
 from martkit.sources.tables import schema_of
@@ -55,3 +56,9 @@ def test_insert_rows_stamps_the_batch_and_refuses_a_known_key(spark):
     with pytest.raises(ConstraintError):
         insert_rows(current, spark.createDataFrame([(1, "c")], "k INT, v STRING"), ["k"],
                     {"at": F.lit(None).cast("timestamp_ntz")})
+
+
+def test_many_rows_in_one_partition_are_sorted_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 30)
+    assert session.task_count(spark.range(100).coalesce(1)) == 4
+    assert session.task_count(spark.range(10).coalesce(1)) == 1
